@@ -1,0 +1,8 @@
+-- uses: silver gold
+SELECT attack_vector_primary, COUNT(DISTINCT incident_id) AS incidents,
+  CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd,
+  CAST(SUM(total_loss_usd) AS DOUBLE) / NULLIF(COUNT(total_loss_usd), 0) AS avg_loss_usd,
+  AVG(CASE WHEN NOT isnan(downtime_hours) THEN downtime_hours END) AS avg_downtime_hours,
+  COUNT(DISTINCT CASE WHEN is_ransom_case THEN incident_id END) AS ransom_cases,
+  COUNT(DISTINCT CASE WHEN is_data_breach THEN incident_id END) AS breaches
+FROM reporting_view GROUP BY attack_vector_primary

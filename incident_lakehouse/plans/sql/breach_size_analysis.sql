@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT record_breach_band, COUNT(DISTINCT incident_id) AS incidents,
+  CAST(SUM(data_compromised_records) AS BIGINT) AS total_records, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd,
+  CAST(SUM(total_loss_usd) AS DOUBLE) / NULLIF(COUNT(total_loss_usd), 0) AS avg_loss_usd
+FROM reporting_view GROUP BY record_breach_band

@@ -1,0 +1,6 @@
+-- uses: silver gold
+SELECT country_hq, COUNT(DISTINCT incident_id) AS incidents,
+  CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd,
+  CAST(SUM(total_loss_usd) AS DOUBLE) / NULLIF(COUNT(total_loss_usd), 0) AS avg_loss_usd,
+  AVG(CASE WHEN NOT isnan(downtime_hours) THEN downtime_hours END) AS avg_downtime_hours
+FROM reporting_view GROUP BY country_hq

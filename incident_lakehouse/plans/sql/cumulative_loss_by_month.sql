@@ -1,0 +1,6 @@
+-- uses: silver gold
+SELECT incident_year, incident_month, incidents, month_loss_usd,
+  CAST(SUM(COALESCE(month_loss_usd, 0)) OVER (ORDER BY incident_year, incident_month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,9)) AS cumulative_loss_usd
+FROM (SELECT incident_year, incident_month, COUNT(DISTINCT incident_id) AS incidents,
+        CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS month_loss_usd
+      FROM reporting_view WHERE incident_year IS NOT NULL AND incident_month IS NOT NULL GROUP BY 1, 2)

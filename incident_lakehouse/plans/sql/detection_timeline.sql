@@ -1,0 +1,4 @@
+-- uses: silver gold
+SELECT industry_primary, COUNT(*) AS rows, AVG(days_to_discovery) AS mean_days,
+  CAST(quantile_cont(days_to_discovery, 0.5) AS DOUBLE) AS median_days, MIN(days_to_discovery) AS min_days, MAX(days_to_discovery) AS max_days
+FROM reporting_view WHERE days_to_discovery IS NOT NULL GROUP BY industry_primary

@@ -1,0 +1,2 @@
+-- uses: silver gold
+SELECT * FROM dim_attack

@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT incident_year, COUNT(*) AS rows, AVG(gap) AS avg_gap_days, MAX(gap) AS max_gap_days,
+  COUNT(CASE WHEN gap < 0 THEN 1 END) AS disclosed_first
+FROM (SELECT incident_year, CAST(disclosure_date - discovery_date AS BIGINT) AS gap FROM reporting_view
+      WHERE discovery_date IS NOT NULL AND disclosure_date IS NOT NULL) GROUP BY incident_year

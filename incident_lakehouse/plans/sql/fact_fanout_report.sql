@@ -1,0 +1,6 @@
+-- uses: silver gold
+SELECT f.incident_id, f.fact_rows, COALESCE(i.n, 0) AS incident_rows, COALESCE(l.n, 0) AS loss_rows, COALESCE(m.n, 0) AS market_rows
+FROM (SELECT incident_id, COUNT(*) AS fact_rows FROM fact_cyber_incident WHERE incident_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) f
+LEFT JOIN (SELECT incident_id, COUNT(*) AS n FROM silver_incidents GROUP BY 1) i ON f.incident_id = i.incident_id
+LEFT JOIN (SELECT incident_id, COUNT(*) AS n FROM silver_losses GROUP BY 1) l ON f.incident_id = l.incident_id
+LEFT JOIN (SELECT incident_id, COUNT(*) AS n FROM silver_market GROUP BY 1) m ON f.incident_id = m.incident_id

@@ -1,0 +1,3 @@
+-- uses: silver gold
+-- runtime: gold_loaded_at
+SELECT * FROM fact_cyber_incident

@@ -1,0 +1,16 @@
+-- uses: silver gold
+SELECT 'incident_date_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(incident_date_key) AS null_keys, COUNT(CASE WHEN incident_date_key IS NOT NULL AND incident_date_key NOT IN (SELECT date_key FROM dim_date) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'discovery_date_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(discovery_date_key) AS null_keys, COUNT(CASE WHEN discovery_date_key IS NOT NULL AND discovery_date_key NOT IN (SELECT date_key FROM dim_date) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'disclosure_date_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(disclosure_date_key) AS null_keys, COUNT(CASE WHEN disclosure_date_key IS NOT NULL AND disclosure_date_key NOT IN (SELECT date_key FROM dim_date) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'company_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(company_key) AS null_keys, COUNT(CASE WHEN company_key IS NOT NULL AND company_key NOT IN (SELECT company_key FROM dim_company) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'industry_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(industry_key) AS null_keys, COUNT(CASE WHEN industry_key IS NOT NULL AND industry_key NOT IN (SELECT industry_key FROM dim_industry) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'country_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(country_key) AS null_keys, COUNT(CASE WHEN country_key IS NOT NULL AND country_key NOT IN (SELECT country_key FROM dim_country) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'attack_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(attack_key) AS null_keys, COUNT(CASE WHEN attack_key IS NOT NULL AND attack_key NOT IN (SELECT attack_key FROM dim_attack) THEN 1 END) AS unresolved FROM fact_cyber_incident
+UNION ALL
+SELECT 'source_quality_key' AS key_column, COUNT(*) AS fact_rows, COUNT(*) - COUNT(source_quality_key) AS null_keys, COUNT(CASE WHEN source_quality_key IS NOT NULL AND source_quality_key NOT IN (SELECT source_quality_key FROM dim_source_quality) THEN 1 END) AS unresolved FROM fact_cyber_incident

@@ -1,0 +1,3 @@
+-- uses: silver gold
+SELECT incident_year, incident_month, COUNT(DISTINCT incident_id) AS incidents, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view GROUP BY incident_year, incident_month

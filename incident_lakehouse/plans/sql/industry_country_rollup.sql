@@ -1,0 +1,4 @@
+-- uses: silver gold
+SELECT CASE GROUPING(industry_primary, country_hq) WHEN 0 THEN 'industry_country' WHEN 1 THEN 'industry' ELSE 'total' END AS level,
+  industry_primary, country_hq, COUNT(DISTINCT incident_id) AS incidents, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view GROUP BY ROLLUP (industry_primary, country_hq)

@@ -1,0 +1,6 @@
+-- uses: silver gold
+SELECT incident_year, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd,
+  CAST(SUM(inflation_adjusted_usd) AS DECIMAL(38,9)) AS inflation_adjusted_usd,
+  CAST(SUM(CASE WHEN total_loss_usd IS NOT NULL THEN inflation_adjusted_usd END) AS DOUBLE)
+    / CAST(NULLIF(SUM(CASE WHEN inflation_adjusted_usd IS NOT NULL THEN total_loss_usd END), 0) AS DOUBLE) AS adjustment_factor
+FROM reporting_view GROUP BY incident_year

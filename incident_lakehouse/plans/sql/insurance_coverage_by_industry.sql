@@ -1,0 +1,9 @@
+-- uses: silver gold
+SELECT industry_primary,
+  COUNT(CASE WHEN insurance_payout_usd IS NOT NULL AND total_loss_usd IS NOT NULL THEN 1 END) AS covered_rows,
+  CAST(SUM(CASE WHEN insurance_payout_usd IS NOT NULL AND total_loss_usd IS NOT NULL THEN insurance_payout_usd END) AS DECIMAL(38,9)) AS insured_usd,
+  CAST(SUM(CASE WHEN insurance_payout_usd IS NOT NULL AND total_loss_usd IS NOT NULL THEN total_loss_usd END) AS DECIMAL(38,9)) AS loss_usd,
+  CAST(SUM(CASE WHEN insurance_payout_usd IS NOT NULL AND total_loss_usd IS NOT NULL THEN insurance_payout_usd END) AS DOUBLE)
+    / CAST(NULLIF(SUM(CASE WHEN insurance_payout_usd IS NOT NULL AND total_loss_usd IS NOT NULL THEN total_loss_usd END), 0) AS DOUBLE) AS coverage_ratio,
+  COUNT(DISTINCT CASE WHEN insurance_payout_usd IS NOT NULL THEN incident_id END) AS insured_incidents
+FROM reporting_view GROUP BY industry_primary

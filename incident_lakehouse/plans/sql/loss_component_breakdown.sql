@@ -1,0 +1,3 @@
+-- uses: silver gold
+SELECT industry_primary, CAST(SUM(direct_loss_usd) AS DECIMAL(38,9)) AS direct_loss_usd, CAST(SUM(ransom_paid_usd) AS DECIMAL(38,9)) AS ransom_paid_usd, CAST(SUM(recovery_cost_usd) AS DECIMAL(38,9)) AS recovery_cost_usd, CAST(SUM(legal_fees_usd) AS DECIMAL(38,9)) AS legal_fees_usd, CAST(SUM(regulatory_fine_usd) AS DECIMAL(38,9)) AS regulatory_fine_usd, CAST(SUM(insurance_payout_usd) AS DECIMAL(38,9)) AS insurance_payout_usd, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view GROUP BY industry_primary

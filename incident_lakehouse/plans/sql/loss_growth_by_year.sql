@@ -1,0 +1,8 @@
+-- uses: silver gold
+SELECT t.industry_primary, t.incident_year, t.total_loss_usd, p.total_loss_usd AS prev_total_loss_usd,
+  CAST(t.total_loss_usd - p.total_loss_usd AS DOUBLE) / CAST(NULLIF(p.total_loss_usd, 0) AS DOUBLE) AS growth
+FROM (SELECT industry_primary, incident_year, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+      FROM reporting_view WHERE incident_year IS NOT NULL GROUP BY 1, 2) t
+LEFT JOIN (SELECT industry_primary, incident_year, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+      FROM reporting_view WHERE incident_year IS NOT NULL GROUP BY 1, 2) p
+  ON t.industry_primary IS NOT DISTINCT FROM p.industry_primary AND p.incident_year = t.incident_year - 1

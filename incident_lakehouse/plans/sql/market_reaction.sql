@@ -1,0 +1,4 @@
+-- uses: silver gold
+SELECT industry_primary, COUNT(*) AS rows, AVG(pct_change_disclosure_to_1d) AS avg_pct_change_1d,
+  AVG(abnormal_return_1d) AS avg_abnormal_return_1d, AVG(days_to_price_recovery) AS avg_days_to_price_recovery
+FROM reporting_view WHERE has_market_impact GROUP BY industry_primary

@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT bucket, COUNT(*) AS rows, COUNT(DISTINCT incident_id) AS incidents, AVG(abnormal_return_30d) AS avg_abnormal_return_30d
+FROM (SELECT *, CASE WHEN days_to_price_recovery <= 7 THEN '0-7' WHEN days_to_price_recovery <= 30 THEN '8-30'
+        WHEN days_to_price_recovery <= 90 THEN '31-90' ELSE '91+' END AS bucket
+      FROM reporting_view WHERE has_market_impact AND days_to_price_recovery IS NOT NULL) GROUP BY bucket

@@ -1,0 +1,7 @@
+-- uses: silver gold
+SELECT company_type, COUNT(DISTINCT incident_id) AS incidents,
+  CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd,
+  CAST(SUM(total_loss_usd) AS DOUBLE) / NULLIF(COUNT(total_loss_usd), 0) AS avg_loss_usd,
+  AVG(CASE WHEN NOT isnan(downtime_hours) THEN downtime_hours END) AS avg_downtime_hours
+FROM (SELECT *, CASE WHEN company_is_public_company THEN 'public' WHEN NOT company_is_public_company THEN 'private'
+      ELSE 'unknown' END AS company_type FROM reporting_view) GROUP BY company_type

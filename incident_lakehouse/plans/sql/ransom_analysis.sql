@@ -1,0 +1,6 @@
+-- uses: silver gold
+SELECT incident_year, COUNT(DISTINCT incident_id) AS ransom_cases,
+  COUNT(DISTINCT CASE WHEN ransom_paid_usd > 0 THEN incident_id END) AS paid_cases,
+  CAST(SUM(ransom_demanded_usd) AS DECIMAL(38,9)) AS total_demanded_usd, CAST(SUM(ransom_paid_usd) AS DECIMAL(38,9)) AS total_paid_usd,
+  COUNT(CASE WHEN ransom_paid_usd > ransom_demanded_usd THEN 1 END) AS overpaid_rows
+FROM reporting_view WHERE is_ransom_case GROUP BY incident_year

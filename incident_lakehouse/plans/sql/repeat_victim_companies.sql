@@ -1,0 +1,4 @@
+-- uses: silver gold
+SELECT company_name, COUNT(DISTINCT incident_id) AS incidents, MIN(incident_date) AS first_incident_date,
+  MAX(incident_date) AS last_incident_date, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view WHERE company_name IS NOT NULL GROUP BY company_name HAVING COUNT(DISTINCT incident_id) >= 2

@@ -1,0 +1,14 @@
+-- uses: silver gold
+SELECT 'abnormal_return_1d' AS horizon, COUNT(abnormal_return_1d) AS n, AVG(abnormal_return_1d) AS mean_return, AVG(CASE WHEN abnormal_return_1d < 0 THEN 1.0 WHEN abnormal_return_1d IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'abnormal_return_7d' AS horizon, COUNT(abnormal_return_7d) AS n, AVG(abnormal_return_7d) AS mean_return, AVG(CASE WHEN abnormal_return_7d < 0 THEN 1.0 WHEN abnormal_return_7d IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'abnormal_return_30d' AS horizon, COUNT(abnormal_return_30d) AS n, AVG(abnormal_return_30d) AS mean_return, AVG(CASE WHEN abnormal_return_30d < 0 THEN 1.0 WHEN abnormal_return_30d IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'car_neg1_to_pos1' AS horizon, COUNT(car_neg1_to_pos1) AS n, AVG(car_neg1_to_pos1) AS mean_return, AVG(CASE WHEN car_neg1_to_pos1 < 0 THEN 1.0 WHEN car_neg1_to_pos1 IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'car_0_to_7' AS horizon, COUNT(car_0_to_7) AS n, AVG(car_0_to_7) AS mean_return, AVG(CASE WHEN car_0_to_7 < 0 THEN 1.0 WHEN car_0_to_7 IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'car_0_to_30' AS horizon, COUNT(car_0_to_30) AS n, AVG(car_0_to_30) AS mean_return, AVG(CASE WHEN car_0_to_30 < 0 THEN 1.0 WHEN car_0_to_30 IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact
+UNION ALL
+SELECT 'car_0_to_90' AS horizon, COUNT(car_0_to_90) AS n, AVG(car_0_to_90) AS mean_return, AVG(CASE WHEN car_0_to_90 < 0 THEN 1.0 WHEN car_0_to_90 IS NOT NULL THEN 0.0 END) AS negative_share FROM reporting_view WHERE has_market_impact

@@ -1,0 +1,8 @@
+-- uses: silver gold
+SELECT attack_vector_primary,
+  COUNT(DISTINCT CASE WHEN severity_band = 'Critical' THEN incident_id END) AS critical,
+  COUNT(DISTINCT CASE WHEN severity_band = 'High' THEN incident_id END) AS high,
+  COUNT(DISTINCT CASE WHEN severity_band = 'Medium' THEN incident_id END) AS medium,
+  COUNT(DISTINCT CASE WHEN severity_band = 'Low' THEN incident_id END) AS low,
+  COUNT(DISTINCT incident_id) AS total
+FROM reporting_view GROUP BY attack_vector_primary

@@ -1,0 +1,4 @@
+-- uses: silver gold
+SELECT quality_grade, confidence_tier, COUNT(DISTINCT incident_id) AS incidents,
+  AVG(quality_score) AS avg_quality_score, COUNT(DISTINCT CASE WHEN review_flag IS NOT NULL THEN incident_id END) AS needs_review
+FROM reporting_view GROUP BY quality_grade, confidence_tier

@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT attributed_group, incident_year, COUNT(DISTINCT incident_id) AS incidents,
+  COUNT(DISTINCT CASE WHEN attribution_confidence = 'confirmed' THEN incident_id END) AS confirmed,
+  CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view WHERE attributed_group IS NOT NULL GROUP BY attributed_group, incident_year

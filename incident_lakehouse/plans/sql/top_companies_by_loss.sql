@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_loss_usd DESC NULLS LAST, company_name ASC) AS BIGINT) AS rank,
+  company_name, total_loss_usd, incidents
+FROM (SELECT company_name, COUNT(DISTINCT incident_id) AS incidents, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd FROM reporting_view WHERE company_name IS NOT NULL GROUP BY company_name)
+QUALIFY rank <= 20

@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_loss_usd DESC NULLS LAST, industry_primary ASC NULLS FIRST) AS BIGINT) AS rank,
+  industry_primary, total_loss_usd, incidents
+FROM (SELECT industry_primary, COUNT(DISTINCT incident_id) AS incidents, CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd FROM reporting_view GROUP BY industry_primary)
+QUALIFY rank <= 10

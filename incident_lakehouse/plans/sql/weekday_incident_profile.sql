@@ -1,0 +1,5 @@
+-- uses: silver gold
+SELECT incident_day_name, COUNT(DISTINCT incident_id) AS incidents,
+  CAST(COUNT(DISTINCT incident_id) AS DOUBLE) / (SELECT COUNT(DISTINCT incident_id) FROM reporting_view) AS share,
+  CAST(SUM(total_loss_usd) AS DECIMAL(38,9)) AS total_loss_usd
+FROM reporting_view GROUP BY incident_day_name
