@@ -1,11 +1,16 @@
 """Column expressions that clean raw feed text into typed values.
 
-Every function takes and returns a :class:`~pyspark.sql.Column` and is built
-only from Spark's native functions, so whole Silver projections stay inside
-whole-stage code generation.  Each parser first checks the trimmed text against
-a strict pattern and then casts, so the result does not depend on how lenient
-Spark's own casts are (for example ``'2024'`` is not a timestamp here and
-``'12.0'`` is not an integer).
+Every rule is a Spark SQL expression built from native functions, so whole
+Silver projections stay inside whole-stage code generation, and each column's
+rule reaches the JVM in one call (a projection of dozens of columns is planned
+in milliseconds).  Each parser first checks the trimmed text against a strict
+pattern and then casts, so the result does not depend on how lenient Spark's
+own casts are (for example ``'2024'`` is not a timestamp here and ``'12.0'``
+is not an integer).
+
+The public functions take a column name and return a
+:class:`~pyspark.sql.Column`; the ``*_sql`` functions take and return SQL
+expression text, for composing rules.
 """
 
 from __future__ import annotations
@@ -36,108 +41,158 @@ TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-DATETIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-)
+NON_LETTER = r"([^\p{L}])"
+WHITESPACE_RUN = r"(?U)\s+"
 
 MONEY_TYPE = "decimal(38,9)"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal; non-ASCII and control characters escaped."""
+    out = []
+    for ch in text:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20 or ord(ch) > 0x7E:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def ref(name: str) -> str:
+    """SQL reference to a column by name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_WS = literal(UNICODE_WHITESPACE)
+
+
+def clean_text_sql(x: str) -> str:
+    return f"nullif(btrim(CAST({x} AS STRING), {_WS}), '')"
+
+
+def clean_upper_sql(x: str) -> str:
+    return f"upper({clean_text_sql(x)})"
+
+
+def clean_lower_sql(x: str) -> str:
+    return f"lower({clean_text_sql(x)})"
+
+
+def clean_title_sql(x: str) -> str:
+    # initcap only starts words after a space: mark every non-letter with a
+    # following space, title-case, then remove the marks.
+    marked = f"regexp_replace({clean_lower_sql(x)}, {literal(NON_LETTER)}, '$1 ')"
+    return f"regexp_replace(initcap({marked}), {literal(NON_LETTER + ' ')}, '$1')"
+
 
+def normalize_chain_sql(x: str) -> str:
+    text = f"replace(CAST({x} AS STRING), {literal(MISDECODED_ARROW)}, {literal(CHAIN_SEPARATOR)})"
+    text = f"replace({text}, {literal(ARROW)}, {literal(CHAIN_SEPARATOR)})"
+    return clean_text_sql(f"regexp_replace({text}, {literal(WHITESPACE_RUN)}, ' ')")
 
-def strip_ws(c: Column | str) -> Column:
-    """Trim every Unicode whitespace character from both ends of the text."""
-    return F.btrim(_col(c).cast("string"), F.lit(UNICODE_WHITESPACE))
 
+def parse_decimal_sql(x: str, dtype: str = MONEY_TYPE) -> str:
+    t = clean_text_sql(x)
+    return f"CASE WHEN {t} RLIKE {literal(DECIMAL_PATTERN)} THEN try_cast({t} AS {dtype}) END"
 
-def clean_text(c: Column | str) -> Column:
+
+def parse_long_sql(x: str) -> str:
+    t = clean_text_sql(x)
+    return f"CASE WHEN {t} RLIKE {literal(INTEGER_PATTERN)} THEN try_cast({t} AS BIGINT) END"
+
+
+def parse_double_sql(x: str) -> str:
+    t = clean_text_sql(x)
+    return (f"CASE WHEN {t} RLIKE {literal(DECIMAL_PATTERN)} OR {t} RLIKE {literal(SPECIAL_DOUBLE_PATTERN)} "
+            f"THEN try_cast({t} AS DOUBLE) END")
+
+
+def parse_bool_sql(x: str) -> str:
+    t = f"lower({clean_text_sql(x)})"
+    return f"CASE WHEN {t} = 'true' THEN true WHEN {t} = 'false' THEN false END"
+
+
+def parse_timestamp_sql(x: str) -> str:
+    t = clean_text_sql(x)
+    return f"CASE WHEN {t} RLIKE {literal(TIMESTAMP_PATTERN)} THEN try_cast({t} AS TIMESTAMP) END"
+
+
+def parse_date_sql(x: str) -> str:
+    return f"to_date({parse_timestamp_sql(x)})"
+
+
+def _column(sql_rule, name: str) -> Column:
+    return F.expr(sql_rule(ref(name)))
+
+
+def clean_text(name: str) -> Column:
     """Text as string, trimmed of all Unicode whitespace, blank as NULL."""
-    return F.nullif(strip_ws(c), F.lit(""))
+    return _column(clean_text_sql, name)
 
 
-def clean_upper(c: Column | str) -> Column:
-    return F.upper(clean_text(c))
+def clean_upper(name: str) -> Column:
+    return _column(clean_upper_sql, name)
 
 
-def clean_lower(c: Column | str) -> Column:
-    return F.lower(clean_text(c))
+def clean_lower(name: str) -> Column:
+    return _column(clean_lower_sql, name)
 
 
-def clean_title(c: Column | str) -> Column:
+def clean_title(name: str) -> Column:
     """Lower case, then upper-case each letter at the start or after a non-letter.
 
-    ``'gold-plus'`` gives ``'Gold-Plus'``.  ``initcap`` only starts words after
-    a space, so a marker space is put after every non-letter, the text is
-    title-cased, and each marker is removed again.
+    ``'gold-plus'`` gives ``'Gold-Plus'``.
     """
-    lowered = clean_lower(c)
-    marked = F.regexp_replace(lowered, r"([^\p{L}])", "$1 ")
-    return F.regexp_replace(F.initcap(marked), r"([^\p{L}]) ", "$1")
+    return _column(clean_title_sql, name)
 
 
-def normalize_chain(c: Column | str) -> Column:
+def normalize_chain(name: str) -> Column:
     """Attack chain: both arrow forms become ``' -> '``, whitespace runs one space."""
-    text = _col(c).cast("string")
-    text = F.replace(text, F.lit(MISDECODED_ARROW), F.lit(CHAIN_SEPARATOR))
-    text = F.replace(text, F.lit(ARROW), F.lit(CHAIN_SEPARATOR))
-    text = F.regexp_replace(text, r"(?U)\s+", " ")
-    return clean_text(text)
+    return _column(normalize_chain_sql, name)
 
 
-def parse_decimal(c: Column | str, dtype: str = MONEY_TYPE) -> Column:
-    """Plain or exponent number to decimal; anything else (``$1,234``, ``N/A``) NULL."""
-    t = clean_text(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
+def parse_decimal(name: str) -> Column:
+    """Plain or exponent number to decimal(38,9); anything else (``$1,234``, ``N/A``) NULL."""
+    return _column(parse_decimal_sql, name)
 
 
-def parse_long(c: Column | str) -> Column:
+def parse_long(name: str) -> Column:
     """Optional sign and digits to bigint; ``'12.0'`` and overflow give NULL."""
-    t = clean_text(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    return _column(parse_long_sql, name)
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_double(name: str) -> Column:
     """Numbers, NaN and Infinity to double; anything else NULL."""
-    t = clean_text(c)
-    return F.when(
-        t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_DOUBLE_PATTERN), t.try_cast("double")
-    )
+    return _column(parse_double_sql, name)
 
 
-def parse_bool(c: Column | str) -> Column:
+def parse_bool(name: str) -> Column:
     """``true``/``false`` in any case; ``yes``, ``1`` and the rest give NULL."""
-    t = F.lower(clean_text(c))
-    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+    return _column(parse_bool_sql, name)
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(name: str) -> Column:
     """ISO-8601 date or date-time text to a timestamp, offsets converted to UTC.
 
     A bare date is midnight in the session zone (UTC in every job).  Impossible
     calendar dates such as ``2019-02-30`` and any other text give NULL.
     """
-    t = clean_text(c)
-    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp"))
-
-
-def is_iso_datetime(c: Column | str) -> Column:
-    """True when the text is a valid ISO-8601 date or date-time."""
-    return parse_timestamp(c).isNotNull()
+    return _column(parse_timestamp_sql, name)
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(name: str) -> Column:
     """The UTC calendar date of :func:`parse_timestamp`."""
-    return F.to_date(parse_timestamp(c))
+    return _column(parse_date_sql, name)
 
 
-def present(c: Column | str) -> Column:
+def present(name: str) -> Column:
     """True when the trimmed text is not blank."""
-    return clean_text(c).isNotNull()
+    return F.expr(f"{clean_text_sql(ref(name))} IS NOT NULL")
 
 
 def empty_as_null(c: Column | str) -> Column:
     """Field text kept exactly, an empty field as NULL."""
-    return F.nullif(_col(c).cast("string"), F.lit(""))
+    col = F.col(c) if isinstance(c, str) else c
+    return F.nullif(col.cast("string"), F.lit(""))

@@ -45,7 +45,7 @@ def to_bronze(raw: DataFrame, feed: str, lossy_repair: bool = False) -> DataFram
     for c in FEED_COLUMNS[feed]:
         text = empty_as_null(F.col(c))
         if c in times:
-            out.append(parse_timestamp(text).alias(c))
+            out.append(parse_timestamp(c).alias(c))
         elif c in repaired:
             out.append(repair(text).alias(c))
         else:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..functions import cleaning as C
 
-Rule = Callable[[Column], Column]
+Rule = Callable[[str], Column]
 
 # Rule per incidents column, in output order.
 INCIDENT_RULES: list[tuple[str, Rule]] = [
@@ -116,7 +116,7 @@ MARKET_RULES: list[tuple[str, Rule]] = [
 
 def clean(df: DataFrame, rules: list[tuple[str, Rule]]) -> DataFrame:
     """Apply one rule per column, keeping the rule table's order."""
-    return df.select(*[rule(F.col(name)).alias(name) for name, rule in rules])
+    return df.select(*[rule(name).alias(name) for name, rule in rules])
 
 
 def loaded_at(at: Column | None = None) -> Column:

@@ -27,20 +27,30 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, table)))
+    path = table_path(root, table)
+    return spread(spark.read.parquet(path), path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many tasks as the cluster has cores.
+# Inputs below this many bytes per core are spread over all cores.
+SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Give a small scan as many tasks as the cluster has cores.
 
     A small feed can be one Parquet row group, which Spark reads in a single
-    task, and then all per-row cleaning runs on one core.  Such a scan is
-    redistributed round-robin (after column pruning, so only the columns in use
-    move).  A large input already has a split per row group and is left alone,
-    so this adds no shuffle at scale.
+    task, and then all per-row cleaning runs on one core.  An input smaller
+    than ``SPREAD_BYTES_PER_CORE`` per core is redistributed round-robin (after
+    column pruning, so only the columns in use move).  A large input already
+    has a split per row group and is left alone, so this adds no shuffle at
+    scale.  The size comes from the file system, without planning the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    if size < cores * SPREAD_BYTES_PER_CORE:
         return df.repartition(cores)
     return df
 

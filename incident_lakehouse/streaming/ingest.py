@@ -76,8 +76,7 @@ def _bronze_rows(records: DataFrame, feed: str) -> DataFrame:
     times = set(FEED_TIME_COLUMNS[feed])
     cols = []
     for c in FEED_COLUMNS[feed]:
-        text = empty_as_null(F.col(c))
-        cols.append((parse_timestamp(text) if c in times else text).alias(c))
+        cols.append((parse_timestamp(c) if c in times else empty_as_null(c)).alias(c))
     return records.select(*cols, F.col(FILE))
 
 

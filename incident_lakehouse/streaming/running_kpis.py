@@ -70,9 +70,9 @@ def _impact_parts(kind: str, cleaned: DataFrame) -> DataFrame:
 
 def contribution_stream(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> DataFrame:
     """Union of the three feed streams mapped onto one contribution layout."""
-    loss_clean = losses.select(clean_text(F.col("incident_id")).alias("incident_id"),
-                               parse_decimal(F.col("total_loss_usd")).alias("total_loss_usd"))
-    market_clean = market.select(clean_text(F.col("incident_id")).alias("incident_id"))
+    loss_clean = losses.select(clean_text("incident_id").alias("incident_id"),
+                               parse_decimal("total_loss_usd").alias("total_loss_usd"))
+    market_clean = market.select(clean_text("incident_id").alias("incident_id"))
     return (_incident_parts(incidents)
             .unionByName(_impact_parts("l", loss_clean))
             .unionByName(_impact_parts("m", market_clean)))

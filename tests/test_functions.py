@@ -16,7 +16,7 @@ from incident_lakehouse.functions.encoding import repair_text, repair_text_lossy
 
 def one(spark, value, expr, dtype="string"):
     df = spark.createDataFrame([(value,)], f"v {dtype}")
-    return df.select(expr(F.col("v")).alias("r")).first().r
+    return df.select(expr("v").alias("r")).first().r
 
 
 @pytest.mark.parametrize("raw, expected", [
@@ -55,7 +55,8 @@ def test_parse_long(spark, raw, expected):
 
 
 def test_parse_double_special_values(spark):
-    assert one(spark, "NaN", C.parse_double) != one(spark, "NaN", C.parse_double)  # NaN
+    nan = one(spark, "NaN", C.parse_double)
+    assert nan != nan
     assert one(spark, "Infinity", C.parse_double) == float("inf")
     assert one(spark, "1.75", C.parse_double) == 1.75
     assert one(spark, "unknown", C.parse_double) is None
@@ -90,14 +91,14 @@ def test_offset_moves_the_utc_date(spark):
     (9_999_999, "< 10M"), (10_000_000, "10M - <100M"), (100_000_000, "100M - <1B"), (1_000_000_000, "1B+"), (None, "Unknown"),
 ])
 def test_revenue_band(spark, value, expected):
-    assert one(spark, value, bands.revenue_band, "bigint") == expected
+    assert one(spark, value, lambda v: bands.revenue_band(F.col(v)), "bigint") == expected
 
 
 @pytest.mark.parametrize("value, expected", [
     (99, "< 100"), (100, "100 - 999"), (1000, "1,000 - 9,999"), (10000, "10,000+"), (None, "Unknown"),
 ])
 def test_employee_band(spark, value, expected):
-    assert one(spark, value, bands.employee_size_band, "bigint") == expected
+    assert one(spark, value, lambda v: bands.employee_size_band(F.col(v)), "bigint") == expected
 
 
 @pytest.mark.parametrize("loss, records, hours, expected", [
@@ -148,5 +149,5 @@ def test_calendar_of_an_iso_week_53_sunday(spark):
     (None, None, None),
 ])
 def test_encoding_repair(spark, raw, lossless, lossy):
-    assert one(spark, raw, repair_text) == lossless
-    assert one(spark, raw, repair_text_lossy) == lossy
+    assert one(spark, raw, lambda v: repair_text(F.col(v))) == lossless
+    assert one(spark, raw, lambda v: repair_text_lossy(F.col(v))) == lossy
