@@ -35,7 +35,7 @@ def repair_text(c: Column) -> Column:
 
 
 def repair_text_lossy(c: Column) -> Column:
-    """The original loader's repair: drop what fails either step.
+    """Lossy repair: drop whatever fails either step.
 
     Characters above U+00FF are dropped before encoding, and byte sequences
     that are not valid UTF-8 are dropped after decoding, so ``'café'`` gives

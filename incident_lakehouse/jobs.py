@@ -346,7 +346,7 @@ def stable_key_dimensions(spark: SparkSession, root: str, cutoff: str = "2020-01
 # Bronze text repair ----------------------------------------------------------------
 
 def repair_text_lossy(spark: SparkSession, root: str) -> DataFrame:
-    """Attack chains before and after the original loader's lossy encoding repair."""
+    """Attack chains before and after the lossy encoding repair."""
     return bronze.lossy_repair_report(read_feeds(spark, root).incidents)
 
 

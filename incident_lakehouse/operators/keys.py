@@ -10,8 +10,11 @@ That is only acceptable for a member set of proven small size, so
   is numbered locally, and per-range offsets (one row per range, a proven
   bound) are added.  Range bounds come from sampling and could change if the
   ranges were recomputed after a lost executor, so the ranged members are
-  checkpointed to the shared checkpoint folder first; every later use then
-  reads the same ranges and the keys never depend on how the input was split.
+  written to the shared checkpoint folder first; every later use then reads
+  the same ranges and the keys never depend on how the input was split.
+
+The distinct members are written once as well, so a dimension used by several
+plans (the fact's lookups, the view, integrity checks) is computed one time.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 # Largest member count numbered in a single task.
 SINGLE_TASK_LIMIT = 1_000_000
@@ -56,18 +59,17 @@ def dense_key(
     the key first, then the order columns.
     """
     cols = list(order_columns)
+    members = materialize(members.select(*cols), "dimension_members")
     rows = members.count()
     if rows <= single_task_limit:
         window = Window.orderBy(*_order(cols))
         keyed = members.select(F.row_number().over(window).cast("long").alias(key), *cols)
         return Keyed(keyed, rows)
 
-    checkpoint_root(members.sparkSession)
     ranges = max(1, math.ceil(rows / rows_per_range))
-    ranged = (
-        members.repartitionByRange(ranges, *_order(cols))
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        members.repartitionByRange(ranges, *_order(cols)).withColumn("_range", F.spark_partition_id()),
+        "dimension_ranges",
     )
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*_order(cols)))

@@ -66,7 +66,7 @@ def bulk_load(spark: SparkSession, path: str, feed: str, warehouse: Warehouse |
 
 
 def lossy_repair_report(incidents: DataFrame) -> DataFrame:
-    """Attack chains before and after the original loader's lossy repair."""
+    """Attack chains before and after the lossy encoding repair."""
     raw = empty_as_null(F.col("attack_chain"))
     return incidents.select(
         empty_as_null(F.col("incident_id")).alias("incident_id"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..functions.dates import calendar_columns
 from ..operators.keys import dense_key
+from ..session import materialize
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def dim_date(silver_incidents: DataFrame) -> Dimension:
         .where(F.col("d").isNotNull())
         .distinct()
     )
-    df = dates.select(*[v.alias(k) for k, v in calendar_columns(F.col("d")).items()])
+    df = materialize(dates.select(*[v.alias(k) for k, v in calendar_columns(F.col("d")).items()]), "dim_date")
     return Dimension("dim_date", df, "date_key", ("full_date",), df.count())
 
 

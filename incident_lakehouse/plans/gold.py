@@ -140,8 +140,8 @@ def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None)
     """Left-join each row to every company member it matches.
 
     A row's NULL public flag reads as false on both sides, so a company with
-    both NULL and false members matches twice and the row doubles, as in the
-    original model.  The matched member's attributes (and key, when keyed) are
+    both NULL and false members matches twice and the row doubles, as the
+    lookup rule implies.  The matched member's attributes (and key, when keyed) are
     kept as ``member_*`` columns.
     """
     left = _company_match(rows, "_l_", derive_bands=True)
