@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_key_sql(d: str) -> str:
+    """``yyyymmdd`` of a SQL date expression as a bigint; NULL stays NULL."""
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS BIGINT)"
+
+
 def date_key(d: Column) -> Column:
     """``yyyymmdd`` as a bigint; NULL stays NULL."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("long")

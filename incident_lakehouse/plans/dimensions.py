@@ -58,8 +58,8 @@ def company_members(silver_incidents: DataFrame) -> DataFrame:
         silver_incidents.where(F.col("company_name").isNotNull())
         .select(
             "company_name", "stock_ticker", "is_public_company",
-            bands.revenue_band(F.col("company_revenue_usd")).alias("revenue_band"),
-            bands.employee_size_band(F.col("employee_count")).alias("employee_size_band"),
+            bands.revenue_band("company_revenue_usd").alias("revenue_band"),
+            bands.employee_size_band("employee_count").alias("employee_size_band"),
         )
         .distinct()
     )

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bands
-from ..functions.dates import date_key, day_name, days_between, iso_week, month_name
+from ..functions.cleaning import ref
+from ..functions.dates import date_key_sql
 from ..operators.lookup import lookup_key, sized_broadcast
 from .dimensions import (
     ATTACK_ATTRIBUTES,
@@ -122,8 +123,8 @@ def impact_rows(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> D
 
 def _company_match(df: DataFrame, prefix: str, derive_bands: bool) -> DataFrame:
     """Add the company lookup columns: name, ticker NULL as '', flag NULL as false, bands."""
-    rev = bands.revenue_band(F.col("company_revenue_usd")) if derive_bands else F.col("revenue_band")
-    emp = bands.employee_size_band(F.col("employee_count")) if derive_bands else F.col("employee_size_band")
+    rev = bands.revenue_band("company_revenue_usd") if derive_bands else F.col("revenue_band")
+    emp = bands.employee_size_band("employee_count") if derive_bands else F.col("employee_size_band")
     return df.withColumns({
         f"{prefix}name": F.col("company_name"),
         f"{prefix}ticker": F.coalesce(F.col("stock_ticker"), F.lit("")),
@@ -166,21 +167,23 @@ def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None)
 
 
 def _derived(rows: DataFrame, at: Column | None) -> DataFrame:
-    loss, records, hours = F.col("total_loss_usd"), F.col("data_compromised_records"), F.col("downtime_hours")
-    return rows.withColumns({
-        "incident_date_key": date_key(F.col("incident_date")),
-        "discovery_date_key": date_key(F.col("discovery_date")),
-        "disclosure_date_key": date_key(F.col("disclosure_date")),
-        "days_to_discovery": days_between(F.col("incident_date"), F.col("discovery_date")),
-        "days_to_disclosure": days_between(F.col("incident_date"), F.col("disclosure_date")),
-        "is_ransom_case": bands.is_ransom_case(F.col("ransom_demanded_usd"), F.col("ransom_paid_usd")),
-        "is_data_breach": bands.is_data_breach(records),
-        "is_operational_disruption": bands.is_operational_disruption(hours),
-        "loss_severity_band": bands.loss_severity_band(loss),
-        "record_breach_band": bands.record_breach_band(records),
-        "severity_band": bands.severity_band(loss, records, hours),
-        "gold_loaded_at": loaded_at(at),
-    })
+    loss, records, hours = ref("total_loss_usd"), ref("data_compromised_records"), ref("downtime_hours")
+    d_inc, d_dis, d_dcl = ref("incident_date"), ref("discovery_date"), ref("disclosure_date")
+    sql = {
+        "incident_date_key": date_key_sql(d_inc),
+        "discovery_date_key": date_key_sql(d_dis),
+        "disclosure_date_key": date_key_sql(d_dcl),
+        "days_to_discovery": f"CAST(datediff({d_dis}, {d_inc}) AS BIGINT)",
+        "days_to_disclosure": f"CAST(datediff({d_dcl}, {d_inc}) AS BIGINT)",
+        "is_ransom_case": bands.is_ransom_case_sql(ref("ransom_demanded_usd"), ref("ransom_paid_usd")),
+        "is_data_breach": bands.is_data_breach_sql(records),
+        "is_operational_disruption": bands.is_operational_disruption_sql(hours),
+        "loss_severity_band": bands.loss_severity_band_sql(loss),
+        "record_breach_band": bands.record_breach_band_sql(records),
+        "severity_band": bands.severity_band_sql(loss, records, hours),
+    }
+    return rows.selectExpr("*", *[f"{expr} AS {name}" for name, expr in sql.items()]) \
+        .withColumn("gold_loaded_at", loaded_at(at))
 
 
 def gold_rows(
@@ -209,30 +212,31 @@ def fact_cyber_incident(rows: DataFrame) -> DataFrame:
     return rows.select(*FACT_COLUMNS)
 
 
-def _view_descriptive(rows: DataFrame) -> list[Column]:
-    d = F.col("incident_date")
-    score = F.col("quality_score")
-    renamed = {
-        "company_name": F.col("member_company_name"),
-        "stock_ticker": F.col("member_stock_ticker"),
-        "company_is_public_company": F.col("member_is_public_company"),
-        "revenue_band": F.col("member_revenue_band"),
-        "employee_size_band": F.col("member_employee_size_band"),
-        "incident_year": F.year(d).cast("long"),
-        "incident_quarter": F.quarter(d).cast("long"),
-        "incident_month": F.month(d).cast("long"),
-        "incident_month_name": month_name(d),
-        "incident_week_of_year": iso_week(d),
-        "incident_day_name": day_name(d),
-        # A dimension stores one zero for 0.0 and -0.0.
-        "quality_score": F.when(score == F.lit(0.0), F.lit(0.0)).otherwise(score),
-    }
-    return [renamed.get(c, F.col(c)).alias(c) for c in VIEW_DESCRIPTIVE_COLUMNS]
+# Reporting view columns that are not copied as they are, as SQL over the gold rows.
+_VIEW_SQL = {
+    "company_name": "member_company_name",
+    "stock_ticker": "member_stock_ticker",
+    "company_is_public_company": "member_is_public_company",
+    "revenue_band": "member_revenue_band",
+    "employee_size_band": "member_employee_size_band",
+    "incident_year": "CAST(year(incident_date) AS BIGINT)",
+    "incident_quarter": "CAST(quarter(incident_date) AS BIGINT)",
+    "incident_month": "CAST(month(incident_date) AS BIGINT)",
+    "incident_month_name": "date_format(incident_date, 'MMMM')",
+    "incident_week_of_year": "CAST(weekofyear(incident_date) AS BIGINT)",
+    "incident_day_name": "date_format(incident_date, 'EEEE')",
+    # A dimension stores one zero for 0.0 and -0.0.
+    "quality_score": "CASE WHEN quality_score = 0.0D THEN 0.0D ELSE quality_score END",
+}
+
+
+def _view_descriptive() -> list[str]:
+    return [f"{_VIEW_SQL.get(c, ref(c))} AS {c}" for c in VIEW_DESCRIPTIVE_COLUMNS]
 
 
 def reporting_view(rows: DataFrame) -> DataFrame:
     """The 76-column reporting view from :func:`gold_rows` built with dimensions."""
-    return rows.select(*_view_descriptive(rows), *KEY_COLUMNS, "gold_loaded_at")
+    return rows.selectExpr(*_view_descriptive(), *KEY_COLUMNS, "gold_loaded_at")
 
 
 def reporting_rows(
@@ -245,7 +249,7 @@ def reporting_rows(
     :func:`reporting_view`.
     """
     rows = gold_rows(incidents, losses, market, None, at)
-    return rows.select(*_view_descriptive(rows), "gold_loaded_at")
+    return rows.selectExpr(*_view_descriptive(), "gold_loaded_at")
 
 
 def star_reporting_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -285,14 +289,13 @@ def severity_rows(incidents: DataFrame, losses: DataFrame) -> DataFrame:
     f = (losses.where(F.col("incident_id").isNotNull())
          .select("incident_id", "total_loss_usd", "ransom_demanded_usd", "ransom_paid_usd"))
     rows = i.join(f, "incident_id", "left")
-    loss, records, hours = F.col("total_loss_usd"), F.col("data_compromised_records"), F.col("downtime_hours")
     return rows.select(
         "incident_id", "total_loss_usd", "ransom_demanded_usd", "ransom_paid_usd",
         "data_compromised_records", "downtime_hours",
-        bands.is_ransom_case(F.col("ransom_demanded_usd"), F.col("ransom_paid_usd")).alias("is_ransom_case"),
-        bands.is_data_breach(records).alias("is_data_breach"),
-        bands.is_operational_disruption(hours).alias("is_operational_disruption"),
-        bands.loss_severity_band(loss).alias("loss_severity_band"),
-        bands.record_breach_band(records).alias("record_breach_band"),
-        bands.severity_band(loss, records, hours).alias("severity_band"),
+        bands.is_ransom_case("ransom_demanded_usd", "ransom_paid_usd").alias("is_ransom_case"),
+        bands.is_data_breach("data_compromised_records").alias("is_data_breach"),
+        bands.is_operational_disruption("downtime_hours").alias("is_operational_disruption"),
+        bands.loss_severity_band("total_loss_usd").alias("loss_severity_band"),
+        bands.record_breach_band("data_compromised_records").alias("record_breach_band"),
+        bands.severity_band("total_loss_usd", "data_compromised_records", "downtime_hours").alias("severity_band"),
     )

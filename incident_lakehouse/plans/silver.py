@@ -134,9 +134,9 @@ def silver_losses(bronze: DataFrame, at: Column | None = None) -> DataFrame:
     cleaned = clean(bronze, FINANCIAL_RULES)
     return cleaned.withColumns({
         "is_loss_range_valid": bands.is_loss_range_valid(
-            F.col("total_loss_lower_bound"), F.col("total_loss_upper_bound")),
+            "total_loss_lower_bound", "total_loss_upper_bound"),
         "is_ransom_paid_gt_demanded": bands.is_ransom_paid_gt_demanded(
-            F.col("ransom_paid_usd"), F.col("ransom_demanded_usd")),
+            "ransom_paid_usd", "ransom_demanded_usd"),
         "silver_loaded_at": loaded_at(at),
     })
 
@@ -146,7 +146,7 @@ def silver_market(bronze: DataFrame, at: Column | None = None) -> DataFrame:
     cleaned = clean(bronze, MARKET_RULES)
     return cleaned.withColumns({
         "pct_change_disclosure_to_1d": bands.pct_change(
-            F.col("price_disclosure_day"), F.col("price_1d_after")),
+            "price_disclosure_day", "price_1d_after"),
         "silver_loaded_at": loaded_at(at),
     })
 

@@ -44,8 +44,8 @@ def _incident_parts(incidents: DataFrame) -> DataFrame:
         F.lit("i").alias("kind"), "incident_id",
         F.col("company_name").alias("c_name"),
         F.when(named, F.coalesce(F.col("stock_ticker"), F.lit(""))).alias("c_ticker"),
-        F.when(named, bands.revenue_band(F.col("company_revenue_usd"))).alias("c_rev"),
-        F.when(named, bands.employee_size_band(F.col("employee_count"))).alias("c_emp"),
+        F.when(named, bands.revenue_band("company_revenue_usd")).alias("c_rev"),
+        F.when(named, bands.employee_size_band("employee_count")).alias("c_emp"),
         F.when(~named, F.lit("none")).when(flag, F.lit("true")).when(~flag, F.lit("false"))
         .otherwise(F.lit("null")).alias("c_flag"),
         F.lit(1).cast("long").alias("rows"),

@@ -91,14 +91,14 @@ def test_offset_moves_the_utc_date(spark):
     (9_999_999, "< 10M"), (10_000_000, "10M - <100M"), (100_000_000, "100M - <1B"), (1_000_000_000, "1B+"), (None, "Unknown"),
 ])
 def test_revenue_band(spark, value, expected):
-    assert one(spark, value, lambda v: bands.revenue_band(F.col(v)), "bigint") == expected
+    assert one(spark, value, bands.revenue_band, "bigint") == expected
 
 
 @pytest.mark.parametrize("value, expected", [
     (99, "< 100"), (100, "100 - 999"), (1000, "1,000 - 9,999"), (10000, "10,000+"), (None, "Unknown"),
 ])
 def test_employee_band(spark, value, expected):
-    assert one(spark, value, lambda v: bands.employee_size_band(F.col(v)), "bigint") == expected
+    assert one(spark, value, bands.employee_size_band, "bigint") == expected
 
 
 @pytest.mark.parametrize("loss, records, hours, expected", [
@@ -107,17 +107,18 @@ def test_employee_band(spark, value, expected):
     (9_999_999, 99_999, 23.9, "Medium"),
 ])
 def test_severity_band(spark, loss, records, hours, expected):
-    df = spark.createDataFrame([(loss, records, hours)], "l bigint, r bigint, h double")
-    got = df.select(bands.severity_band(F.col("l").cast("decimal(38,9)"), F.col("r"), F.col("h"))).first()[0]
+    df = spark.createDataFrame([(loss, records, hours)], "l bigint, r bigint, h double") \
+        .withColumn("l", F.col("l").cast("decimal(38,9)"))
+    got = df.select(bands.severity_band("l", "r", "h")).first()[0]
     assert got == expected
 
 
 def test_flags(spark):
     df = spark.createDataFrame([(0.0, 0, None, 0.0)], "paid double, records bigint, demanded double, hours double")
     row = df.select(
-        bands.is_ransom_case(F.col("demanded"), F.col("paid")).alias("ransom"),
-        bands.is_data_breach(F.col("records")).alias("breach"),
-        bands.is_operational_disruption(F.col("hours")).alias("disruption"),
+        bands.is_ransom_case("demanded", "paid").alias("ransom"),
+        bands.is_data_breach("records").alias("breach"),
+        bands.is_operational_disruption("hours").alias("disruption"),
     ).first()
     assert (row.ransom, row.breach, row.disruption) == (True, True, False)
 
@@ -125,13 +126,13 @@ def test_flags(spark):
 @pytest.mark.parametrize("lower, upper, expected", [(1, 2, True), (2, 2, True), (3, 2, False), (None, 2, False)])
 def test_loss_range_valid(spark, lower, upper, expected):
     df = spark.createDataFrame([(lower, upper)], "a bigint, b bigint")
-    assert df.select(bands.is_loss_range_valid(F.col("a"), F.col("b"))).first()[0] is expected
+    assert df.select(bands.is_loss_range_valid("a", "b")).first()[0] is expected
 
 
 @pytest.mark.parametrize("base, later, expected", [(100.0, 95.0, -0.05), (3.0, 4.0, 0.333333), (0.0, 5.0, None), (5.0, None, None)])
 def test_pct_change(spark, base, later, expected):
     df = spark.createDataFrame([(base, later)], "b double, l double")
-    assert df.select(bands.pct_change(F.col("b"), F.col("l"))).first()[0] == expected
+    assert df.select(bands.pct_change("b", "l")).first()[0] == expected
 
 
 def test_calendar_of_an_iso_week_53_sunday(spark):
