@@ -40,7 +40,7 @@ LOSS_COMPONENTS = [
 RECOVERY_BUCKETS = [("0-7", None, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None)]
 
 SIGNIFICANCE_LEVEL = 0.05
-LATE_PERCENTILES = [0.5, 0.9, 0.99]
+PERCENTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
@@ -428,7 +428,7 @@ def price_recovery_distribution(view: DataFrame) -> DataFrame:
 
 def _approx_quantiles(view: DataFrame, col: str, out_type: str) -> DataFrame:
     rows = view.where(F.col(col).isNotNull())
-    q = F.percentile_approx(F.col(col).cast("double"), LATE_PERCENTILES, QUANTILE_ACCURACY)
+    q = F.percentile_approx(F.col(col).cast("double"), PERCENTILES, QUANTILE_ACCURACY)
     out = rows.groupBy("industry_primary").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(
         "industry_primary", "n",

@@ -10,7 +10,7 @@ order, NULLs first, strings by code point.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,26 +113,52 @@ def dim_date(silver_incidents: DataFrame) -> Dimension:
     return Dimension("dim_date", df, "date_key", ("full_date",), df.count())
 
 
-@dataclass(frozen=True)
 class Dimensions:
-    date: Dimension
-    company: Dimension
-    country: Dimension
-    industry: Dimension
-    attack: Dimension
-    source_quality: Dimension
+    """The six dimensions of one build, each keyed (and written) on first use.
+
+    A job that needs one dimension builds only that one; every later use in the
+    same build reads the same stored members, so all tables of a build agree
+    on the keys.
+    """
+
+    def __init__(self, silver_incidents: DataFrame | None):
+        self._silver = silver_incidents
+
+    @classmethod
+    def of(cls, **built: Dimension) -> Dimensions:
+        """Dimensions that are already built, for example read back from storage."""
+        dims = cls(None)
+        dims.__dict__.update(built)
+        return dims
+
+    @cached_property
+    def date(self) -> Dimension:
+        return dim_date(self._silver)
+
+    @cached_property
+    def company(self) -> Dimension:
+        return dim_company(self._silver)
+
+    @cached_property
+    def country(self) -> Dimension:
+        return dim_country(self._silver)
+
+    @cached_property
+    def industry(self) -> Dimension:
+        return dim_industry(self._silver)
+
+    @cached_property
+    def attack(self) -> Dimension:
+        return dim_attack(self._silver)
+
+    @cached_property
+    def source_quality(self) -> Dimension:
+        return dim_source_quality(self._silver)
 
     def all(self) -> list[Dimension]:
         return [self.date, self.company, self.country, self.industry, self.attack, self.source_quality]
 
 
 def build_dimensions(silver_incidents: DataFrame) -> Dimensions:
-    """All six dimensions of one build, keyed consistently with each other."""
-    return Dimensions(
-        date=dim_date(silver_incidents),
-        company=dim_company(silver_incidents),
-        country=dim_country(silver_incidents),
-        industry=dim_industry(silver_incidents),
-        attack=dim_attack(silver_incidents),
-        source_quality=dim_source_quality(silver_incidents),
-    )
+    """The six dimensions of one build, keyed consistently with each other."""
+    return Dimensions(silver_incidents)

@@ -107,13 +107,23 @@ def _null_id_salt(columns: list[str]) -> Column:
     )
 
 
+def _matching_salt() -> Column:
+    """0 for every row with an id, written so the optimizer cannot fold it to a literal.
+
+    A literal salt on this side would be propagated into the join condition,
+    leaving ``incident_id`` as the only hash key and the NULL-id rows in one
+    partition again.
+    """
+    return (F.length(F.col("incident_id")) * F.lit(0)).cast("int")
+
+
 def impact_rows(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> DataFrame:
     """Every incident row with each financial and market row of its id (left outer)."""
     i = incidents.select(*INCIDENT_INPUT).withColumn("_salt", _null_id_salt(INCIDENT_INPUT))
     f = (losses.where(F.col("incident_id").isNotNull())
-         .select("incident_id", *LOSS_MEASURES, F.lit(0).alias("_salt"), F.lit(True).alias("_has_f")))
+         .select("incident_id", *LOSS_MEASURES, _matching_salt().alias("_salt"), F.lit(True).alias("_has_f")))
     m = (market.where(F.col("incident_id").isNotNull())
-         .select("incident_id", *MARKET_MEASURES, F.lit(0).alias("_salt"), F.lit(True).alias("_has_m")))
+         .select("incident_id", *MARKET_MEASURES, _matching_salt().alias("_salt"), F.lit(True).alias("_has_m")))
     joined = i.join(f, ["incident_id", "_salt"], "left").join(m, ["incident_id", "_salt"], "left")
     return joined.drop("_salt").withColumns({
         "has_financial_impact": F.coalesce(F.col("_has_f"), F.lit(False)),
@@ -145,10 +155,15 @@ def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None)
     lookup rule implies.  The matched member's attributes (and key, when keyed) are
     kept as ``member_*`` columns.
     """
-    left = _company_match(rows, "_l_", derive_bands=True)
+    # Rows without a company name never match; a content-hash salt spreads them.
+    name_salt = (F.when(F.col("company_name").isNull(),
+                        F.pmod(F.xxhash64(*[F.col(c) for c in INCIDENT_INPUT]), F.lit(NULL_ID_SPREAD)))
+                 .otherwise(F.lit(0)).cast("int"))
+    left = _company_match(rows, "_l_", derive_bands=True).withColumn("_l_salt", name_salt)
     keep = [c for c in ("company_key",) if c in members.columns]
     right = _company_match(members, "_r_", derive_bands=False).select(
         *[F.col(f"_r_{c}") for c in _MATCH],
+        (F.length(F.col("company_name")) * F.lit(0)).cast("int").alias("_r_salt"),
         *keep,
         F.col("company_name").alias("member_company_name"),
         F.col("stock_ticker").alias("member_stock_ticker"),
@@ -159,11 +174,11 @@ def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None)
     if member_rows is not None:
         right = sized_broadcast(right, member_rows)
     cond = None
-    for c in _MATCH:
+    for c in (*_MATCH, "salt"):
         term = F.col(f"_l_{c}") == F.col(f"_r_{c}")
         cond = term if cond is None else cond & term
     joined = left.join(right, cond, "left")
-    return joined.drop(*[f"_l_{c}" for c in _MATCH], *[f"_r_{c}" for c in _MATCH])
+    return joined.drop(*[f"_l_{c}" for c in (*_MATCH, "salt")], *[f"_r_{c}" for c in (*_MATCH, "salt")])
 
 
 def _derived(rows: DataFrame, at: Column | None) -> DataFrame:
@@ -285,10 +300,12 @@ def star_reporting_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
 
 def severity_rows(incidents: DataFrame, losses: DataFrame) -> DataFrame:
     """Incident flags and bands from each incident row and its matching loss rows."""
-    i = incidents.select("incident_id", "data_compromised_records", "downtime_hours")
+    measures = ["incident_id", "data_compromised_records", "downtime_hours"]
+    i = incidents.select(*measures).withColumn("_salt", _null_id_salt(measures))
     f = (losses.where(F.col("incident_id").isNotNull())
-         .select("incident_id", "total_loss_usd", "ransom_demanded_usd", "ransom_paid_usd"))
-    rows = i.join(f, "incident_id", "left")
+         .select("incident_id", "total_loss_usd", "ransom_demanded_usd", "ransom_paid_usd",
+                 _matching_salt().alias("_salt")))
+    rows = i.join(f, ["incident_id", "_salt"], "left")
     return rows.select(
         "incident_id", "total_loss_usd", "ransom_demanded_usd", "ransom_paid_usd",
         "data_compromised_records", "downtime_hours",

@@ -60,11 +60,11 @@ def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> Sto
 
 def stored_dimensions(warehouse: Warehouse, layer: str, dims: Dimensions) -> Dimensions:
     """Write each dimension of a build and return the stored versions."""
-    def store(d: Dimension) -> Dimension:
-        df = warehouse.publish(d.df, layer, d.name)
-        return Dimension(d.name, df, d.key, d.attributes, d.rows)
-
-    return Dimensions(*[store(d) for d in dims.all()])
+    stored = {}
+    for attr in ("date", "company", "country", "industry", "attack", "source_quality"):
+        d = getattr(dims, attr)
+        stored[attr] = Dimension(d.name, warehouse.publish(d.df, layer, d.name), d.key, d.attributes, d.rows)
+    return Dimensions.of(**stored)
 
 
 def extend_dimension(existing: DataFrame, members: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

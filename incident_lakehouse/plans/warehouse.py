@@ -10,25 +10,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from ..sources.feeds import Feeds
 from . import gold, silver
-from .dimensions import (
-    ATTACK_ATTRIBUTES,
-    DATE_ROLES,
-    INDUSTRY_ATTRIBUTES,
-    SOURCE_QUALITY_ATTRIBUTES,
-    Dimensions,
-    build_dimensions,
-)
-
-# Silver incident columns that the dimensions read.
-DIMENSION_INPUT = [
-    "company_name", "stock_ticker", "is_public_company", "company_revenue_usd", "employee_count",
-    "country_hq", *DATE_ROLES, *INDUSTRY_ATTRIBUTES, *ATTACK_ATTRIBUTES, *SOURCE_QUALITY_ATTRIBUTES,
-]
+from .dimensions import Dimensions, build_dimensions
 
 
 class Build:
@@ -50,16 +36,8 @@ class Build:
 
     @cached_property
     def dimensions(self) -> Dimensions:
-        """The six keyed dimensions, each written once to the shared checkpoint folder.
-
-        The Silver columns they read are cleaned once and kept (memory, then
-        disk) only while the six member sets are extracted.
-        """
-        base = self.silver_incidents.select(*DIMENSION_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return build_dimensions(base)
-        finally:
-            base.unpersist()
+        """The six keyed dimensions; each is built and written on first use."""
+        return build_dimensions(self.silver_incidents)
 
     @cached_property
     def gold_rows(self) -> DataFrame:

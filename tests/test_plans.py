@@ -39,3 +39,16 @@ def test_dimension_lookups_of_small_dimensions_are_broadcast(spark, small_root):
     assert "Scan" in text
     build_plan = plan_text(jobs.reporting_view_build(spark, small_root))
     assert "BroadcastHashJoin" in build_plan
+
+
+def test_shuffled_incident_joins_hash_on_the_salt(spark, small_root):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.kpi_overview(spark, small_root)
+        text = df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    joins = [line for line in text.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert joins
+    assert all("_salt" in line for line in joins), joins
