@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import prepare_session
 
@@ -40,8 +41,8 @@ def spread(df: DataFrame, path: str) -> DataFrame:
 
     A small feed can be one Parquet row group, which Spark reads in a single
     task, and then all per-row cleaning runs on one core.  An input smaller
-    than ``SPREAD_BYTES_PER_CORE`` per core is redistributed round-robin (after
-    column pruning, so only the columns in use move).  A large input already
+    than ``SPREAD_BYTES_PER_CORE`` per core is redistributed over the cores
+    (after column pruning, so only the columns in use move).  A large input already
     has a split per row group and is left alone, so this adds no shuffle at
     scale.  The size comes from the file system, without planning the scan.
     """
@@ -51,7 +52,9 @@ def spread(df: DataFrame, path: str) -> DataFrame:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
     if size < cores * SPREAD_BYTES_PER_CORE:
-        return df.repartition(cores)
+        # Hash partitioning on the first column is deterministic on a retry
+        # without the sort that round-robin partitioning needs.
+        return df.repartition(cores, F.col(df.columns[0]))
     return df
 
 
