@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..operators.measures import (
     avg_money,
-    avg_skip_nan,
     incidents,
     kpi_measures,
     money_sum,

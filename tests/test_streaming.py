@@ -6,8 +6,6 @@ The CSV files and notices below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
