@@ -20,9 +20,9 @@ def test_query_matches_reference_sql(spark, small_root, name):
     assert diff(result, small_root, ref.sql, ref.runtime_columns) is None
 
 
-@pytest.mark.parametrize("name", ["kpi_overview", "fact_key_integrity", "industry_country_rollup",
-                                  "loss_growth_by_year", "severity_by_attack_vector"])
+@pytest.mark.parametrize("name", sorted(REFERENCES))
 def test_odd_rows_match_reference_sql(spark, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd-row tables")
