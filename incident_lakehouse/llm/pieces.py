@@ -37,8 +37,13 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 BYTES, DEAD = -1, -2
 UNKNOWN_PENALTY = 10.0
 MARKED_WORD = re.compile(" *[^ ]+| +")
+#: Where no piece goes on from a Latin letter to an ASCII mark, words of such letters end there too.
+MARKS = r"!-/:-@\[-`{-~"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+PLAIN_WORD = re.compile(rf" *[{LETTERS}]++(?=[ {MARKS}])| *[^ ]+| +")
 CHARS_AT_ONCE = 1 << 21
 WORDS_KEPT = 1 << 19
+PAIRS_KEPT = 1 << 19
 
 
 class Pieces:
@@ -56,7 +61,12 @@ class Pieces:
         self.text = [p.piece.replace("▁", " ") for p in proto.pieces]
         self.score = [p.score for p in proto.pieces]
         self.ids = {t: i for i, (t, p) in enumerate(zip(self.text, proto.pieces)) if p.type in (NORMAL, USER_DEFINED)}
-        self.longest = max(map(len, self.ids))
+        self.trie: dict = {}  # a place holds the places after it by character, and its piece's id under ""
+        for text, i in self.ids.items():
+            place = self.trie
+            for char in text:
+                place = place.setdefault(char, {})
+            place[""] = i
         of_byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         if len(of_byte) != 256:
             raise ValueError("the model has no pieces for single bytes, so unknown characters would be lost")
@@ -65,6 +75,7 @@ class Pieces:
         raw = {i: bytes([b]) for b, i in of_byte.items()}
         self.raw = [raw.get(i, t.encode() if t in self.ids else b"") for i, t in enumerate(self.text)]
         self.apart: dict[int, bool] = {}
+        self.words = MARKED_WORD if any(re.search(f"[{LETTERS}][{MARKS}]", t) for t in self.ids) else PLAIN_WORD
 
     def merged(self, word: str) -> list[str]:
         """Parts of a word after merging: always the best-scored neighbours first, the leftmost of equals."""
@@ -89,50 +100,60 @@ class Pieces:
         key = (left + 1) << 32 | right
         known = self.apart.get(key)
         if known is None:
+            if len(self.apart) >= PAIRS_KEPT:
+                self.apart.clear()
             parts = [self.text[i] for i in (left, right) if i >= 0]
             known = self.apart[key] = self.merged("".join(parts)) == parts
         return known
 
     def encode(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of each of the sorted words."""
-        best, start, last = [0.0], [0], [BYTES]
+        """Ids of each of the sorted words.
+
+        For each prefix of the current word four things are kept: its score,
+        the start and the id of its last piece, and the places in the trie of
+        pieces of all pieces that may go on.
+        """
+        best, start, last, going = [0.0], [0], [BYTES], [[]]
         previous = ""
         for word in words:
             if self.merges and word.startswith("  "):  # pieces of spaces have equal scores, so pairs don't settle them
                 yield self.spelled([(p, self.ids.get(p, BYTES)) for p in self.merged(word)])
                 continue
             shared = len(os.path.commonprefix((previous, word)))
-            del best[shared + 1:], start[shared + 1:], last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                self.extend(word, end, best, start, last)
+            del best[shared + 1:], start[shared + 1:], last[shared + 1:], going[shared + 1:]
+            for end in range(shared, len(word)):
+                self.extend(word[end], end, best, start, last, going)
+            parts, end = [], len(word)
             if last[-1] == DEAD:
                 parts, end = [(p, self.ids.get(p, BYTES)) for p in self.merged(word)][::-1], 0
-            else:
-                parts, end = [], len(word)
             while end:
                 parts.append((word[start[end]:end], last[end]))
                 end = start[end]
             yield self.spelled(parts[::-1])
             previous = word
 
-    def extend(self, word: str, end: int, best: list[float], start: list[int], last: list[int]) -> None:
-        """Add the forward state of ``word[:end]``: its score, and the start and id of its last piece."""
-        top, begin, piece = float("-inf"), end - 1, DEAD
-        for at in range(max(0, end - self.longest), end):
-            found = self.ids.get(word[at:end])
-            if found is None or last[at] == DEAD:
+    def extend(self, char: str, at: int, best: list, start: list, last: list, going: list) -> None:
+        """Add the forward state after one more character."""
+        top, begin, piece, on = float("-inf"), at, DEAD, []
+        for first, place in (*going[at], (at, self.trie)) if last[at] != DEAD else going[at]:
+            place = place.get(char)
+            if place is None:
+                continue
+            on.append((first, place))
+            found = place.get("")
+            if found is None:
                 continue
             if not self.merges:
-                if best[at] + self.score[found] > top:
-                    top, begin, piece = best[at] + self.score[found], at, found
-            elif self.stay_apart(last[at], found):
-                top, begin, piece = 0.0, at, found
-                break
-        if word[end - 1] not in self.ids and last[end - 1] != DEAD and best[end - 1] + self.unknown_score > top:
-            top, begin, piece = best[end - 1] + self.unknown_score, end - 1, BYTES
+                if best[first] + self.score[found] > top:
+                    top, begin, piece = best[first] + self.score[found], first, found
+            elif piece == DEAD and self.stay_apart(last[first], found):
+                top, begin, piece = 0.0, first, found
+        if char not in self.ids and last[at] != DEAD and best[at] + self.unknown_score > top:
+            top, begin, piece = best[at] + self.unknown_score, at, BYTES
         best.append(top)
         start.append(begin)
         last.append(piece)
+        going.append(on)
 
     def spelled(self, parts: list[tuple[str, int]]) -> list[int]:
         """Ids of the parts; characters without a piece give one id a byte."""
@@ -161,14 +182,14 @@ def _pieces(model: bytes) -> Pieces:
 
 
 class _Words:
-    """Encoded words of one task: the ids of all words in a row, and where each word's ids are."""
+    """Encoded words: the ids of all words in a row, and where each word's ids are."""
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.place, self.ids, self.ends = pieces, {}, array("i"), array("q", [0])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
-        found = [MARKED_WORD.findall(f" {t}") if t else [] for t in texts]
+        found = [self.pieces.words.findall(f" {t}") if t else [] for t in texts]
         if len(self.place) > WORDS_KEPT:
             self.__init__(self.pieces)
         new = sorted({w for text in found for w in text}.difference(self.place))
@@ -185,6 +206,12 @@ class _Words:
         return np.array(self.ids)[at], np.diff(total[np.r_[0, np.cumsum(counts)]])
 
 
+@lru_cache(maxsize=2)
+def _words(model: bytes) -> _Words:
+    """Encoded words of a model, kept by a Python worker from task to task."""
+    return _Words(_pieces(model))
+
+
 def _blocks(texts: pa.Array) -> Iterator[list[str | None]]:
     """The texts in blocks of about CHARS_AT_ONCE characters."""
     block, size = [], 0
@@ -208,7 +235,7 @@ def encode(texts: DataFrame, model_file: str) -> DataFrame:
     others = [c for c in texts.columns if c not in ("text", "pieces")]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(_pieces(model.value))
+        known = _words(model.value)
         for batch in rows:
             at = 0
             for block in _blocks(batch.column(len(others))):

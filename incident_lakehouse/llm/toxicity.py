@@ -45,7 +45,7 @@ BIAS = -3.0
 #: Sentence marks end a clause; other ASCII marks but the apostrophe and hyphen part words.
 MARKS = bytes(46 if chr(i) in ".!?;:\n" else 32 if i < 128 and not chr(i).isalnum() and chr(i) not in "'-" else i for i in range(256))
 STEMS = (4, 5, 6)
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 17
 
 
 @dataclass(frozen=True)
