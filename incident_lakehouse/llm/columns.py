@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def fold(key: Column, folds: int) -> Column:
 def text_key(text: Column) -> Column:
     """A 64-bit key that tells apart texts which share a document id."""
     return F.xxhash64(text)
+
+
+def usable(vector: Column) -> Column:
+    """True for vectors that have a direction: not null or zero, and every component a finite number."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def rows_of(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows of a matrix in double precision."""
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
