@@ -42,8 +42,8 @@ MARKS = r"!-/:-@\[-`{-~"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN_WORD = re.compile(rf" *[{LETTERS}]++(?=[ {MARKS}])| *[^ ]+| +")
 CHARS_AT_ONCE = 1 << 21
-WORDS_KEPT = 1 << 19
-PAIRS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 18
+PAIRS_KEPT = 1 << 18
 
 
 class Pieces:
