@@ -35,6 +35,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def some_of(key: Column, most: int, total: int) -> Column:
+    """True for about ``most`` of ``total`` rows, chosen by a hash; for all if there are no more."""
+    return F.pmod(key, F.lit(1 << 40)) < int(min(1.0, most / max(1, total)) * (1 << 40))
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit key that tells apart texts which share a document id."""
     return F.xxhash64(text)

@@ -25,18 +25,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incident_lakehouse.llm.columns import fold, table, words
+from incident_lakehouse.llm.columns import fold, some_of, table, words
 from incident_lakehouse.llm.recurrent import Network
 from incident_lakehouse.session import materialize
 
 END = b"\n"  # no word can hold it
 SMOOTHING = 0.1
 KNOWN_SHARE = 1e-6
-HEAD_WORDS = 2048
-HEAD_CLASSES = 48
-SPELLINGS = 64
+HEAD_WORDS = 1024
+HEAD_CLASSES = 32
+SPELLINGS = 48
 TRAINING_DOCUMENTS = 4000
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 21
 
 
 def spelling(word: bytes) -> int:
@@ -135,12 +135,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train(docs: DataFrame, vocab: Vocabulary, most: int = TRAINING_DOCUMENTS) -> Network:
-    """Fit a network to at most ``most`` texts, chosen by a hash of their id and text."""
+    """Fit a network to about ``most`` texts (all, if there are fewer), chosen by a hash of their id and text."""
     head = vocab.counts[:HEAD_WORDS] if len(vocab.counts) else np.ones(1)
     shares = np.cumsum(head) / head.sum()
     ends = np.unique(np.searchsorted(shares, np.linspace(0, 1, HEAD_CLASSES + 1)[1:-1]) + 1)
     network = Network.new(np.r_[head, vocab.rest[:, 0]], np.unique(np.r_[ends[ends < len(head)], len(head)]))
-    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).orderBy(F.xxhash64("doc_id", "text")).limit(most).select("text").toArrow()
+    total = vocab.counts[vocab.place[END]] if END in vocab.place else 0
+    sample = docs.where(some_of(F.xxhash64("doc_id", "text"), most, total)).select(F.col("text").cast("binary")).toArrow()
     texts = [vocab.numbered(*vocab.read(t.as_py())) for t in sample.column(0)]
     if texts:
         network.train(texts)
@@ -163,7 +164,7 @@ def _scored(sent):
                 there = places[places >= 0]
                 rare = Counter(found[i] for i in np.flatnonzero(places < 0).tolist())
                 texts.append(vocab.numbered(places, found))
-                out.append([row.as_py(), doc_id.as_py(), len(found), len(there), float(vocab.base[there].sum()), float(vocab.within[there].sum()), [{"word": w, "n": n} for w, n in rare.items()]])
+                out.append((row.as_py(), doc_id.as_py(), len(found), len(there), float(vocab.base[there].sum()), float(vocab.within[there].sum()), rare))
                 at += len(found)
                 if at >= TOKENS_AT_ONCE:
                     yield _finished(out, network.score(texts))
@@ -174,11 +175,15 @@ def _scored(sent):
     return score
 
 
-def _finished(out: list[list], logs: np.ndarray) -> pa.RecordBatch:
-    columns = [list(c) for c in zip(*out)]
-    columns[5] = [own + log / np.log(10) for own, log in zip(columns[5], logs.tolist())]
-    types = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], SCORED.names)
+def _finished(out: list[tuple], logs: np.ndarray) -> pa.RecordBatch:
+    """The rows of some texts, with the network's log probabilities added."""
+    *columns, rare = zip(*out)
+    columns[5] = np.array(columns[5]) + logs / np.log(10)
+    found = pa.StructArray.from_arrays([
+        pa.array([w for words_ in rare for w in words_], pa.binary()), pa.array([n for words_ in rare for n in words_.values()], pa.int64())], ["word", "n"])
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), found)
+    types = [pa.int64()] * 4 + [pa.float64()] * 2
+    return pa.record_batch([*(pa.array(c, t) for c, t in zip(columns, types)), lists], SCORED.names)
 
 
 def likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
