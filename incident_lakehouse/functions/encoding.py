@@ -11,9 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character of the text is at most U+00FF, i.e. representable in Latin-1.
-LATIN1_ONLY = r"^[\x{0}-\x{FF}]*$"
+LATIN1_ONLY = r"\A[\x{0}-\x{FF}]*\z"
 ABOVE_LATIN1 = r"[^\x{0}-\x{FF}]"
 REPLACEMENT_CHARACTER = "\ufffd"
+# Its UTF-8 bytes read as Latin-1, and control characters that stand for it meanwhile.
+SPELT_REPLACEMENT = REPLACEMENT_CHARACTER.encode().decode("latin-1")
+SET_ASIDE = "\x00\x01\x00"
 
 
 def _latin1_bytes_as_utf8(text: Column) -> Column:
@@ -42,5 +45,7 @@ def repair_text_lossy(c: Column) -> Column:
     ``'caf'`` and both arrow forms vanish.  NULL stays NULL.
     """
     text = F.regexp_replace(c.cast("string"), ABOVE_LATIN1, "")
-    decoded = F.make_valid_utf8(_latin1_bytes_as_utf8(text))
-    return F.replace(decoded, F.lit(REPLACEMENT_CHARACTER), F.lit(""))
+    # A replacement character that the bytes really spell is set aside while invalid bytes turn into new ones.
+    bytes_ = F.replace(text, F.lit(SPELT_REPLACEMENT), F.lit(SET_ASIDE))
+    decoded = F.replace(F.make_valid_utf8(_latin1_bytes_as_utf8(bytes_)), F.lit(REPLACEMENT_CHARACTER), F.lit(""))
+    return F.replace(decoded, F.lit(SET_ASIDE), F.lit(REPLACEMENT_CHARACTER))

@@ -29,6 +29,7 @@ from .sources.feeds import (
     MARKET_FEED,
     read_feeds,
     read_table,
+    table_path,
 )
 from .streaming import running_kpis, silver_stream
 
@@ -373,7 +374,7 @@ def late_notice_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _feed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     schema = read_table(spark, root, table).schema
-    return silver_stream.read_table_stream(spark, root, f"{table}.parquet", schema)
+    return silver_stream.read_table_stream(spark, table_path(root, table), schema)
 
 
 def stream_silver_incidents(spark: SparkSession, root: str) -> DataFrame:

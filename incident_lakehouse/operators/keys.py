@@ -1,85 +1,35 @@
 """Dense surrogate keys 1..N over a total order, at any size.
 
-``ROW_NUMBER() OVER (ORDER BY ...)`` without a partition runs in a single task.
-That is only acceptable for a member set of proven small size, so
-:func:`dense_key` counts the members first and chooses:
-
-* up to ``single_task_limit`` members: one global window, deterministic because
-  the members are distinct and the order covers every column;
-* above it: the members are range-partitioned on the order columns, each range
-  is numbered locally, and per-range offsets (one row per range, a proven
-  bound) are added.  Range bounds come from sampling and could change if the
-  ranges were recomputed after a lost executor, so the ranged members are
-  written to the shared checkpoint folder first; every later use then reads
-  the same ranges and the keys never depend on how the input was split.
-
-The distinct members are written once as well, so a dimension used by several
-plans (the fact's lookups, the view, integrity checks) is computed one time.
+The members are range-partitioned on the order columns and written once to the
+shared checkpoint folder.  Each range is numbered by itself, and the number of
+members in the ranges before it is added.  Range bounds come from sampling and
+could change if they were computed again after a lost executor; the written
+ranges can't, so every plan that uses the keys sees the same ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
-# Largest member count numbered in a single task.
-SINGLE_TASK_LIMIT = 1_000_000
-# Target members per range when numbering in parallel.
-ROWS_PER_RANGE = 1_000_000
-
-
-@dataclass(frozen=True)
-class Keyed:
-    """Members with their dense key, and how many members there are."""
-
-    df: DataFrame
-    rows: int
 
-
-def _order(columns: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in columns]
-
-
-def dense_key(
-    members: DataFrame,
-    key: str,
-    order_columns: Sequence[str],
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> Keyed:
+def dense_key(members: DataFrame, key: str, order_columns: Sequence[str]) -> DataFrame:
     """Number distinct ``members`` 1..N by ascending ``order_columns``, NULLs first.
 
     ``members`` must already be distinct on ``order_columns``.  The result has
     the key first, then the order columns.
     """
     cols = list(order_columns)
-    members = materialize(members.select(*cols), "dimension_members")
-    rows = members.count()
-    if rows <= single_task_limit:
-        window = Window.orderBy(*_order(cols))
-        keyed = members.select(F.row_number().over(window).cast("long").alias(key), *cols)
-        return Keyed(keyed, rows)
-
-    ranges = max(1, math.ceil(rows / rows_per_range))
+    order = [F.col(c).asc_nulls_first() for c in cols]
     ranged = materialize(
-        members.repartitionByRange(ranges, *_order(cols)).withColumn("_range", F.spark_partition_id()),
-        "dimension_ranges",
-    )
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*_order(cols)))
-    )
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-        .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    )
-    keyed = local.join(F.broadcast(offsets), "_range").select(
-        (F.col("_pos") + F.col("_offset")).cast("long").alias(key), *cols
-    )
-    return Keyed(keyed, rows)
+        members.select(*cols).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "dimension_members")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn("_pos", place).join(offsets, "_range").select(
+        (F.col("_pos") + F.col("_offset")).cast("long").alias(key), *cols)

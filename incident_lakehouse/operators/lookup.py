@@ -1,10 +1,8 @@
-"""Left lookups of dimension members with a size-checked broadcast.
+"""Left lookups of dimension members.
 
-A dimension is broadcast only when its counted member total is within
-``broadcast_limit``; a larger one is joined by shuffle, where adaptive
-execution can still switch to a broadcast once it has measured the side, and
-splits skewed partitions (for example one company holding a large share of
-all incidents).
+Spark picks the join: it broadcasts a dimension whose measured size in bytes is
+small, and otherwise shuffles and splits skewed partitions (for example one
+company holding a large share of all incidents).
 """
 
 from __future__ import annotations
@@ -15,14 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest member count broadcast to every executor.
-BROADCAST_LIMIT = 200_000
-
-
-def sized_broadcast(dim: DataFrame, rows: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is known to be small."""
-    return F.broadcast(dim) if rows <= limit else dim
-
 
 def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """AND of ``left.c <=> right.c``: NULL matches NULL, still a hash-join key."""
@@ -32,17 +22,15 @@ def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
 def lookup_key(
     facts: DataFrame,
     dim: DataFrame,
-    rows: int,
     key: str,
     columns: Sequence[str],
     null_safe: bool = True,
-    limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Attach ``dim[key]`` to ``facts`` where all ``columns`` agree (left outer).
 
     With ``null_safe`` NULL equals NULL; otherwise a NULL never matches.
     """
-    side = sized_broadcast(dim.select(key, *columns), rows, limit).alias("_dim")
+    side = dim.select(key, *columns).alias("_dim")
     f = facts.alias("_fact")
     if null_safe:
         cond = reduce(lambda a, b: a & b, [F.col(f"_fact.{c}").eqNullSafe(F.col(f"_dim.{c}")) for c in columns])

@@ -23,13 +23,12 @@ from ..session import materialize
 
 @dataclass(frozen=True)
 class Dimension:
-    """A keyed dimension: its rows, key column, attributes and member count."""
+    """A keyed dimension: its rows, key column and attributes."""
 
     name: str
     df: DataFrame
     key: str
     attributes: tuple[str, ...]
-    rows: int
 
 
 # Attribute order of each keyed dimension; the key numbers members in this order.
@@ -66,8 +65,7 @@ def company_members(silver_incidents: DataFrame) -> DataFrame:
 
 
 def _keyed(name: str, key: str, members: DataFrame, attributes: tuple[str, ...]) -> Dimension:
-    keyed = dense_key(members, key, attributes)
-    return Dimension(name, keyed.df, key, attributes, keyed.rows)
+    return Dimension(name, dense_key(members, key, attributes), key, attributes)
 
 
 def dim_company(silver_incidents: DataFrame) -> Dimension:
@@ -110,7 +108,7 @@ def dim_date(silver_incidents: DataFrame) -> Dimension:
         .distinct()
     )
     df = materialize(dates.select(*[v.alias(k) for k, v in calendar_columns(F.col("d")).items()]), "dim_date")
-    return Dimension("dim_date", df, "date_key", ("full_date",), df.count())
+    return Dimension("dim_date", df, "date_key", ("full_date",))
 
 
 class Dimensions:

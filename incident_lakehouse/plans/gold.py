@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..functions.cleaning import ref
 from ..functions.dates import date_key_sql
-from ..operators.lookup import lookup_key, sized_broadcast
+from ..operators.lookup import lookup_key
 from .dimensions import (
     ATTACK_ATTRIBUTES,
+    DATE_ROLES,
     INDUSTRY_ATTRIBUTES,
     SOURCE_QUALITY_ATTRIBUTES,
     Dimensions,
@@ -147,7 +148,7 @@ def _company_match(df: DataFrame, prefix: str, derive_bands: bool) -> DataFrame:
 _MATCH = ["name", "ticker", "public", "rev", "emp"]
 
 
-def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None) -> DataFrame:
+def attach_company(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Left-join each row to every company member it matches.
 
     A row's NULL public flag reads as false on both sides, so a company with
@@ -171,8 +172,6 @@ def attach_company(rows: DataFrame, members: DataFrame, member_rows: int | None)
         F.col("revenue_band").alias("member_revenue_band"),
         F.col("employee_size_band").alias("member_employee_size_band"),
     )
-    if member_rows is not None:
-        right = sized_broadcast(right, member_rows)
     cond = None
     for c in (*_MATCH, "salt"):
         term = F.col(f"_l_{c}") == F.col(f"_r_{c}")
@@ -211,14 +210,13 @@ def gold_rows(
     """Rows at fact grain with Silver attributes, matched company and, given dims, keys."""
     rows = impact_rows(incidents, losses, market)
     if dims is None:
-        rows = attach_company(rows, company_members(incidents), None)
+        rows = attach_company(rows, company_members(incidents))
     else:
-        rows = attach_company(rows, dims.company.df, dims.company.rows)
-        rows = lookup_key(rows, dims.country.df, dims.country.rows, "country_key", ["country_hq"], null_safe=False)
-        rows = lookup_key(rows, dims.industry.df, dims.industry.rows, "industry_key", list(INDUSTRY_ATTRIBUTES))
-        rows = lookup_key(rows, dims.attack.df, dims.attack.rows, "attack_key", list(ATTACK_ATTRIBUTES))
-        rows = lookup_key(rows, dims.source_quality.df, dims.source_quality.rows, "source_quality_key",
-                          list(SOURCE_QUALITY_ATTRIBUTES))
+        rows = attach_company(rows, dims.company.df)
+        rows = lookup_key(rows, dims.country.df, "country_key", ["country_hq"], null_safe=False)
+        rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
+        rows = lookup_key(rows, dims.attack.df, "attack_key", list(ATTACK_ATTRIBUTES))
+        rows = lookup_key(rows, dims.source_quality.df, "source_quality_key", list(SOURCE_QUALITY_ATTRIBUTES))
     return _derived(rows, at)
 
 
@@ -268,34 +266,31 @@ def reporting_rows(
 
 
 def star_reporting_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    """The reporting view as the literal star join of the fact and six dimensions."""
-    date = dims.date.df
-    f = fact.alias("f")
-    roles = {"d_inc": "incident_date_key", "d_dis": "discovery_date_key", "d_dcl": "disclosure_date_key"}
-    out = f
-    for alias, key in roles.items():
-        side = sized_broadcast(date, dims.date.rows).alias(alias)
-        out = out.join(side, F.col(f"f.{key}") == F.col(f"{alias}.date_key"), "left")
-    for dim, alias in ((dims.company, "c"), (dims.country, "co"), (dims.industry, "ind"),
-                       (dims.attack, "a"), (dims.source_quality, "sq")):
-        side = sized_broadcast(dim.df, dim.rows).alias(alias)
-        out = out.join(side, F.col(f"f.{dim.key}") == F.col(f"{alias}.{dim.key}"), "left")
-    source = {
-        "company_name": "c.company_name", "stock_ticker": "c.stock_ticker", "country_hq": "co.country_hq",
-        "industry_primary": "ind.industry_primary", "industry_secondary": "ind.industry_secondary",
-        "attack_vector_primary": "a.attack_vector_primary", "attack_vector_secondary": "a.attack_vector_secondary",
-        "attributed_group": "a.attributed_group", "attribution_confidence": "a.attribution_confidence",
-        "incident_date": "d_inc.full_date", "incident_year": "d_inc.year_num",
-        "incident_quarter": "d_inc.quarter_num", "incident_month": "d_inc.month_num",
-        "incident_month_name": "d_inc.month_name", "incident_week_of_year": "d_inc.week_of_year",
-        "incident_day_name": "d_inc.day_name", "discovery_date": "d_dis.full_date",
-        "disclosure_date": "d_dcl.full_date", "company_is_public_company": "c.is_public_company",
-        "revenue_band": "c.revenue_band", "employee_size_band": "c.employee_size_band",
-        "attack_chain": "a.attack_chain", "data_source_type": "sq.data_source_type",
-        "confidence_tier": "sq.confidence_tier", "quality_score": "sq.quality_score",
-        "quality_grade": "sq.quality_grade", "review_flag": "sq.review_flag",
-    }
-    return out.select(*[F.col(source.get(c, f"f.{c}")).alias(c) for c in VIEW_COLUMNS])
+    """The reporting view read back from a stored fact: each key is replaced by its member's attributes.
+
+    Every dimension says itself which key and attributes it has.  The fact's own
+    copy of an attribute gives way to the member's; dates take part three times.
+    """
+    rows = fact
+    for role in DATE_ROLES:
+        names = _DATE_NAMES if role == "incident_date" else {"full_date": role}
+        member = dims.date.df.select(F.col("date_key").alias(f"{role}_key"), *[F.col(c).alias(name) for c, name in names.items()])
+        rows = _replace(rows, member, f"{role}_key")
+    for dim in (dims.company, dims.country, dims.industry, dims.attack, dims.source_quality):
+        renamed = [F.col(c).alias(_MEMBER_NAMES.get(c, c)) for c in dim.attributes]
+        rows = _replace(rows, dim.df.select(dim.key, *renamed), dim.key)
+    return rows.select(*VIEW_COLUMNS)
+
+
+#: View names of attributes that are called otherwise in their dimension.
+_MEMBER_NAMES = {"is_public_company": "company_is_public_company"}
+_DATE_NAMES = {"full_date": "incident_date", "year_num": "incident_year", "quarter_num": "incident_quarter", "month_num": "incident_month",
+               "month_name": "incident_month_name", "week_of_year": "incident_week_of_year", "day_name": "incident_day_name"}
+
+
+def _replace(rows: DataFrame, member: DataFrame, key: str) -> DataFrame:
+    """Left-join the member of ``key``; its columns take the place of those with the same name."""
+    return rows.drop(*[c for c in member.columns if c != key]).join(member, key, "left")
 
 
 def severity_rows(incidents: DataFrame, losses: DataFrame) -> DataFrame:

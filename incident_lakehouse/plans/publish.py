@@ -33,7 +33,9 @@ class Warehouse:
         """
         root = spark.conf.get(WAREHOUSE_SETTING, None)
         if not root:
-            root = checkpoint_root(spark).rstrip("/") + "/incident_lakehouse_warehouse"
+            # The configured folder stays the same from session to session; Spark adds a new one below it each time.
+            shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+            root = shared.rstrip("/") + "/incident_lakehouse_warehouse"
         return cls(spark, root)
 
     def path(self, layer: str, table: str) -> str:
@@ -52,10 +54,12 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         name = f"{layer}.{table}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
+        # The table is external: dropping its entry leaves all files alone, and the new
+        # entry points at this root, whatever an earlier session's root was.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
         return self.spark.read.parquet(path)
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -63,7 +63,7 @@ def stored_dimensions(warehouse: Warehouse, layer: str, dims: Dimensions) -> Dim
     stored = {}
     for attr in ("date", "company", "country", "industry", "attack", "source_quality"):
         d = getattr(dims, attr)
-        stored[attr] = Dimension(d.name, warehouse.publish(d.df, layer, d.name), d.key, d.attributes, d.rows)
+        stored[attr] = Dimension(d.name, warehouse.publish(d.df, layer, d.name), d.key, d.attributes)
     return Dimensions.of(**stored)
 
 
@@ -79,7 +79,7 @@ def extend_dimension(existing: DataFrame, members: DataFrame, key: str, attribut
     fresh = members.select(*attrs).distinct().alias("n").join(
         existing.select(*attrs).alias("e"), on=_null_safe(attrs), how="left_anti")
     top = existing.agg(F.max(key)).first()[0] or 0
-    added = dense_key(fresh, "_n", attrs).df.select((F.col("_n") + F.lit(top)).cast("long").alias(key), *attrs)
+    added = dense_key(fresh, "_n", attrs).select((F.col("_n") + F.lit(top)).cast("long").alias(key), *attrs)
     return existing.select(key, *attrs).unionByName(added)
 
 

@@ -23,6 +23,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     # across the joins above them multiplies those trees without adding any
     # filter the plans need, so constraint propagation is switched off.
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    # A notice may repeat a member; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
@@ -72,3 +74,13 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """Name of a micro-batch that no other stream uses.
+
+    Spark keeps a stream's id with its checkpoint, so a replayed batch gets its
+    old name, and a stream with a new checkpoint never writes over an older one.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id:012d}"

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import prepare_session
 
@@ -28,34 +27,7 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    path = table_path(root, table)
-    return spread(spark.read.parquet(path), path)
-
-
-# Inputs below this many bytes per core are spread over all cores.
-SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Give a small scan as many tasks as the cluster has cores.
-
-    A small feed can be one Parquet row group, which Spark reads in a single
-    task, and then all per-row cleaning runs on one core.  An input smaller
-    than ``SPREAD_BYTES_PER_CORE`` per core is redistributed over the cores
-    (after column pruning, so only the columns in use move).  A large input already
-    has a split per row group and is left alone, so this adds no shuffle at
-    scale.  The size comes from the file system, without planning the scan.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    if size < cores * SPREAD_BYTES_PER_CORE:
-        # Hash partitioning on the first column is deterministic on a retry
-        # without the sort that round-robin partitioning needs.
-        return df.repartition(cores, F.col(df.columns[0]))
-    return df
+    return spark.read.parquet(table_path(root, table))
 
 
 @dataclass(frozen=True)

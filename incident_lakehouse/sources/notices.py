@@ -25,8 +25,11 @@ def decoded_name(payload: Column) -> tuple[Column, Column]:
     JSON object, ``missing_name`` when the member is absent, null, not a string
     or empty.
     """
-    v = F.try_parse_json(payload)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Within brackets, text after the object can't be overlooked: it breaks the list or adds to it.
+    values = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    v = F.variant_get(values, "$[0]", "variant")
+    alone = F.variant_get(values, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
     member = F.variant_get(v, "$.name", "variant")
     is_string = F.coalesce(F.schema_of_variant(member) == F.lit("STRING"), F.lit(False))
     text = F.variant_get(member, "$", "string")

@@ -32,7 +32,7 @@ from ..functions.cleaning import empty_as_null, parse_timestamp
 from ..plans.bronze import LOAD_COLUMN
 from ..plans.publish import BRONZE, Warehouse
 from ..schemas import FEED_COLUMNS, FEED_TIME_COLUMNS, INGESTION_LOG_SCHEMA
-from ..session import prepare_session
+from ..session import batch_name, prepare_session
 from ..sources.notices import decode_notices, target_table
 from .landing import FILE, check_files
 
@@ -56,8 +56,8 @@ class IngestionTarget:
         return self.warehouse.path(BRONZE, feed)
 
 
-def _partition(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}=stream-{batch_id:012d}"
+def _partition(spark: SparkSession, path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_name(spark, batch_id)}"
 
 
 def logged_message_ids(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame | None:
@@ -68,7 +68,7 @@ def logged_message_ids(spark: SparkSession, log_path: str, batch_id: int) -> Dat
     if not fs.exists(path):
         return None
     log = spark.read.schema(STORED_LOG_SCHEMA).parquet(log_path)
-    return log.where(F.col(BATCH_COLUMN) != F.lit(f"stream-{batch_id:012d}")).select("message_id").distinct()
+    return log.where(F.col(BATCH_COLUMN) != F.lit(batch_name(spark, batch_id))).select("message_id").distinct()
 
 
 def _bronze_rows(records: DataFrame, feed: str) -> DataFrame:
@@ -104,9 +104,9 @@ def process_batch(spark: SparkSession, notices: DataFrame, batch_id: int, target
             # One copy of a file's rows per notice that names it.
             copies = per_message.where(F.col("target_table") == feed).select(F.col("file_name").alias(FILE))
             rows = rows.join(copies, FILE, "inner").drop(FILE)
-            rows.write.mode("overwrite").parquet(_partition(target.bronze_path(feed), batch_id))
+            rows.write.mode("overwrite").parquet(_partition(spark, target.bronze_path(feed), batch_id))
         audit = _audit_rows(per_message, outcomes, target, batch_id)
-        audit.write.mode("overwrite").parquet(_partition(target.log_path, batch_id))
+        audit.write.mode("overwrite").parquet(_partition(spark, target.log_path, batch_id))
         outcomes.unpersist()
     finally:
         per_message.unpersist()

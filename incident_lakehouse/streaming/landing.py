@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, landing_root: str, feed: str | None, names
            .option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(paths))
     prefix = qualified_root(spark, landing_root)
     bad_time = reduce(lambda a, b: a | b, [
-        clean_text(c).isNotNull() & parse_timestamp(c).isNull()
+        (F.length(c) > 0) & parse_timestamp(c).isNull()
         for c in ("created_at", "updated_at")
     ])
     return raw.withColumns({

@@ -12,21 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import silver
 from ..plans.bronze import LOAD_COLUMN
-from ..session import prepare_session
+from ..session import batch_name, prepare_session
 
 
-def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
-    """A folder's Parquet files matching ``file_glob`` as an append-only stream."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A table's Parquet files, one file or a folder of them, as an append-only stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark takes a plain path for a folder, but a pattern for either; this one matches the path alone.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _write_silver_batch(batch: DataFrame, batch_id: int, silver_path: str) -> None:
     prepare_session(batch.sparkSession)
     cleaned = silver.silver_incidents(batch)
-    cleaned.write.mode("overwrite").parquet(f"{silver_path.rstrip('/')}/{LOAD_COLUMN}=stream-{batch_id:012d}")
+    cleaned.write.mode("overwrite").parquet(f"{silver_path.rstrip('/')}/{LOAD_COLUMN}={batch_name(batch.sparkSession, batch_id)}")
 
 
 def start_silver_incidents(bronze_stream: DataFrame, silver_path: str, checkpoint_location: str,

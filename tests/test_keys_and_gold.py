@@ -21,14 +21,11 @@ def test_parallel_numbering_equals_global_row_number(spark):
     rows = [(f"k{i % 37}", None if i % 5 == 0 else i % 11, float(i % 7)) for i in range(500)]
     df = spark.createDataFrame(rows, "a string, b int, c double").distinct().repartition(7)
     cols = ["a", "b", "c"]
-    parallel = dense_key(df, "k", cols, single_task_limit=10, rows_per_range=40)
-    single = dense_key(df, "k", cols)
-    assert parallel.rows == single.rows == df.count()
-    assert sorted(parallel.df.collect()) == sorted(single.df.collect())
-    keys = [r.k for r in parallel.df.collect()]
+    parallel = dense_key(df, "k", cols)
+    keys = [r.k for r in parallel.collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
     expected = df.select(F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])).alias("k"), *cols)
-    assert sorted(expected.collect()) == sorted(parallel.df.collect())
+    assert sorted(expected.collect()) == sorted(parallel.collect())
 
 
 def _incident(**values):
@@ -87,7 +84,7 @@ def test_null_and_false_flags_double_the_rows(spark):
     empty_m = spark.createDataFrame([], text_schema(MARKET_COLUMNS))
     i = silver_incidents(inc)
     dims = build_dimensions(i)
-    assert dims.company.rows == 2
+    assert dims.company.df.count() == 2
     rows = gold.gold_rows(i, silver_losses(empty_l), silver_market(empty_m), dims)
     fact = gold.fact_cyber_incident(rows)
     assert fact.count() == 5
@@ -115,7 +112,7 @@ def test_reporting_rows_equal_view_without_keys(spark, small_root):
 
 def test_extended_dimension_keeps_existing_keys(spark):
     first = spark.createDataFrame([("b",), ("d",)], "x string")
-    old = dense_key(first, "k", ["x"]).df
+    old = dense_key(first, "k", ["x"])
     later = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), (None,)], "x string")
     new = {r.x: r.k for r in extend_dimension(old, later, "k", ["x"]).collect()}
     assert new["b"] == 1 and new["d"] == 2

@@ -137,7 +137,7 @@ def test_stream_restarts_from_checkpoint(spark, landing, tmp_path):
 
 def test_stream_silver_equals_batch_silver(spark, small_root, tmp_path):
     feeds = read_feeds(spark, small_root)
-    stream = silver_stream.read_table_stream(spark, small_root, "incident_feed.parquet", feeds.incidents.schema)
+    stream = silver_stream.read_table_stream(spark, f"{small_root}/incident_feed.parquet", feeds.incidents.schema)
     out = str(tmp_path / "silver")
     silver_stream.start_silver_incidents(stream, out, str(tmp_path / "ck")).awaitTermination()
     got = silver_stream.read_silver(spark, out).drop("silver_loaded_at")
@@ -149,7 +149,7 @@ def test_running_kpis_equal_batch_kpis(spark, small_root, tmp_path):
     feeds = read_feeds(spark, small_root)
 
     def stream(table, schema):
-        return silver_stream.read_table_stream(spark, small_root, f"{table}.parquet", schema)
+        return silver_stream.read_table_stream(spark, f"{small_root}/{table}.parquet", schema)
 
     running_kpis.start_running_kpis(
         stream("incident_feed", feeds.incidents.schema), stream("loss_feed", feeds.losses.schema),
