@@ -41,7 +41,7 @@ MARKED_WORD = re.compile(" *[^ ]+| +")
 MARKS = r"!-/:-@\[-`{-~"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 PLAIN_WORD = re.compile(rf" *[{LETTERS}]++(?=[ {MARKS}])| *[^ ]+| +")
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 WORDS_KEPT = 1 << 18
 PAIRS_KEPT = 1 << 18
 
