@@ -32,5 +32,5 @@ def test_odd_rows_match_reference_sql(spark, name):
 
 def test_oracles_leave_out_run_time_columns():
     exact = oracle_queries()
-    assert "kpi_overview" in exact
+    assert "orphan_impact_rows" in exact
     assert "silver_incidents" not in exact and "fact_incident_build" not in exact
