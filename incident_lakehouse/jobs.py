@@ -14,16 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, bronze, gold, quality, refresh
+from .plans import analytics, bronze, gold, quality, refresh, silver
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
 from .schemas import FINANCIAL, INCIDENTS, MARKET
-from .session import prepare_session, scratch_path
+from .session import materialize, prepare_session, scratch_path
 from .sources import notices
 from .sources.feeds import (
     FILE_NOTICES,
     INCIDENT_FEED,
+    INCIDENT_UPDATES,
     LANDED_FILES,
     LOSS_FEED,
     MARKET_FEED,
@@ -31,7 +32,7 @@ from .sources.feeds import (
     read_table,
     table_path,
 )
-from .streaming import running_kpis, silver_stream
+from .streaming import ingest, landing, running_kpis, silver_stream
 
 
 def _build(spark: SparkSession, root: str) -> Build:
@@ -311,6 +312,16 @@ def incident_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse.of(spark).publish(latest, SILVER, "incidents_current")
 
 
+def incident_merge_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the later delivery of incident records into the stored current state; say what changed."""
+    warehouse = Warehouse.of(spark)
+    current = incident_latest_version(spark, root)
+    delivered = silver.silver_incidents(read_table(spark, root, INCIDENT_UPDATES))
+    merged = materialize(quality.merge_latest(current, quality.latest_versions(delivered)), "merged")
+    warehouse.publish(merged.drop("change"), SILVER, "incidents_current")
+    return merged.drop("versions")
+
+
 # Full refresh and stable keys ---------------------------------------------------
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -370,6 +381,54 @@ def late_notice_report(spark: SparkSession, root: str) -> DataFrame:
     return notices.late_notices(_notices(spark, root), read_table(spark, root, LANDED_FILES))
 
 
+# Landed files ----------------------------------------------------------------------
+
+def validate_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Check every landed CSV file against its feed's layout."""
+    prepare_session(spark)
+    return landing.validate_landed(read_table(spark, root, LANDED_FILES))
+
+
+def _landing_target(spark: SparkSession, root: str, warehouse: Warehouse) -> ingest.IngestionTarget:
+    return ingest.IngestionTarget(lambda: read_table(spark, root, LANDED_FILES), table_path(root, LANDED_FILES), warehouse)
+
+
+def ingest_announced(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    """Drain the stream of notices once, loading the files they announce into the Bronze tables."""
+    prepare_session(spark)
+    stream = _feed_stream(spark, root, FILE_NOTICES)
+    target = _landing_target(spark, root, warehouse)
+    ingest.start_ingestion(stream, target, scratch_path(spark, "ingest_checkpoint")).awaitTermination()
+
+
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse of this run alone: its tables start empty and take over the layer's names."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def stream_ingest_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load each announced file into its Bronze table, all or nothing; return the ingestion log."""
+    ingest_announced(spark, root, _fresh_warehouse(spark))
+    return ingest.read_ingestion_log(spark)
+
+
+def ingestion_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of incremental loading per target table and status."""
+    return ingest.ingestion_summary(stream_ingest_files(spark, root))
+
+
+def bronze_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Check that Bronze holds exactly the records that the ingestion log reports as loaded."""
+    ingest_announced(spark, root, _fresh_warehouse(spark))
+    return ingest.reconcile(read_table(spark, root, LANDED_FILES))
+
+
+def landing_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed files that no notice ever announced."""
+    prepare_session(spark)
+    return ingest.backfill(read_table(spark, root, FILE_NOTICES), _landing_target(spark, root, _fresh_warehouse(spark)))
+
+
 # Streaming -------------------------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:

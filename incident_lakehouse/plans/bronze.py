@@ -3,8 +3,8 @@
 A bulk load reads a whole feed file set with its header row (quoted fields may
 span lines), keeps every field's text exactly (an empty field is NULL; tokens
 such as ``NA`` or ``null`` stay text), parses the record times, repairs
-mis-decoded attack chains and replaces the Bronze table.  Columns bind by
-position to the feed's declared order.  A multi-line CSV file is read by one
+mis-decoded attack chains and replaces the Bronze table.  Columns bind by their
+names in the header.  A multi-line CSV file is read by one
 task, so large feeds should arrive as many files; files load in parallel.
 """
 
@@ -32,8 +32,17 @@ REPAIRED_COLUMNS = {INCIDENTS: ["attack_chain"], FINANCIAL: [], MARKET: []}
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read feed CSV files as text, one column per feed column in order."""
-    return spark.read.options(**CSV_OPTIONS).schema(text_schema(FEED_COLUMNS[feed])).csv(path)
+    """Read feed CSV files as text, columns found by their names in the header.
+
+    Raises when the header lacks a feed column or names another one, and when
+    the files of one load order their columns differently.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    named = reader.csv(path).columns
+    if sorted(named) != sorted(FEED_COLUMNS[feed]):
+        raise ValueError(f"the header of {path} does not name the columns of {feed}: {named}")
+    # The other files' headers are compared with the first one's as they are read.
+    return reader.option("enforceSchema", "false").schema(text_schema(named)).csv(path).select(*FEED_COLUMNS[feed])
 
 
 def to_bronze(raw: DataFrame, feed: str, lossy_repair: bool = False) -> DataFrame:

@@ -24,6 +24,8 @@ Plan shape:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ from .dimensions import (
     SOURCE_QUALITY_ATTRIBUTES,
     Dimensions,
     company_members,
+    Dimension,
 )
 from .silver import loaded_at
 
@@ -265,32 +268,37 @@ def reporting_rows(
     return rows.selectExpr(*_view_descriptive(), "gold_loaded_at")
 
 
-def star_reporting_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    """The reporting view read back from a stored fact: each key is replaced by its member's attributes.
-
-    Every dimension says itself which key and attributes it has.  The fact's own
-    copy of an attribute gives way to the member's; dates take part three times.
-    """
-    rows = fact
-    for role in DATE_ROLES:
-        names = _DATE_NAMES if role == "incident_date" else {"full_date": role}
-        member = dims.date.df.select(F.col("date_key").alias(f"{role}_key"), *[F.col(c).alias(name) for c, name in names.items()])
-        rows = _replace(rows, member, f"{role}_key")
-    for dim in (dims.company, dims.country, dims.industry, dims.attack, dims.source_quality):
-        renamed = [F.col(c).alias(_MEMBER_NAMES.get(c, c)) for c in dim.attributes]
-        rows = _replace(rows, dim.df.select(dim.key, *renamed), dim.key)
-    return rows.select(*VIEW_COLUMNS)
-
-
 #: View names of attributes that are called otherwise in their dimension.
 _MEMBER_NAMES = {"is_public_company": "company_is_public_company"}
 _DATE_NAMES = {"full_date": "incident_date", "year_num": "incident_year", "quarter_num": "incident_quarter", "month_num": "incident_month",
                "month_name": "incident_month_name", "week_of_year": "incident_week_of_year", "day_name": "incident_day_name"}
 
 
-def _replace(rows: DataFrame, member: DataFrame, key: str) -> DataFrame:
-    """Left-join the member of ``key``; its columns take the place of those with the same name."""
-    return rows.drop(*[c for c in member.columns if c != key]).join(member, key, "left")
+def star_view_sql(fact: str, dims: Dimensions, table: Callable[[Dimension], str]) -> str:
+    """SQL of the reporting view over a stored fact: each key is replaced by its member's attributes.
+
+    ``fact`` and ``table(dimension)`` name the relations.  Every dimension says
+    itself which key and attributes it has.  The fact's own copy of an attribute
+    gives way to the member's; dates take part three times.
+    """
+    source = {c: f"fact.{ref(c)}" for c in FACT_COLUMNS}
+    roles = [(dims.date, f"{role}_key", _DATE_NAMES if role == "incident_date" else {"full_date": role})
+             for role in DATE_ROLES]
+    roles += [(dim, dim.key, {c: _MEMBER_NAMES.get(c, c) for c in dim.attributes})
+              for dim in (dims.company, dims.country, dims.industry, dims.attack, dims.source_quality)]
+    joins = []
+    for dim, key, names in roles:
+        member = f"by_{key}"
+        joins.append(f"LEFT JOIN {table(dim)} AS {member} ON fact.{key} = {member}.{dim.key}")
+        source |= {name: f"{member}.{ref(c)}" for c, name in names.items()}
+    columns = ", ".join(f"{source[c]} AS {ref(c)}" for c in VIEW_COLUMNS)
+    return " ".join([f"SELECT {columns} FROM {fact} AS fact", *joins])
+
+
+def star_reporting_view(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """The reporting view over a fact and its dimensions, see :func:`star_view_sql`."""
+    members = {dim.name: dim.df for dim in dims.all()}
+    return fact.sparkSession.sql(star_view_sql("{fact_rows}", dims, lambda dim: f"{{{dim.name}}}"), fact_rows=fact, **members)
 
 
 def severity_rows(incidents: DataFrame, losses: DataFrame) -> DataFrame:

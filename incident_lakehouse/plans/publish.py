@@ -9,6 +9,7 @@ external catalog table, so it can be queried by name with SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import checkpoint_root
 
@@ -62,5 +63,26 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         return self.spark.read.parquet(path)
 
+    def open_table(self, layer: str, table: str, schema: StructType, partition: str) -> None:
+        """Make a table of loads known by name, creating it empty from ``schema`` where it has no files yet.
+
+        Each load is a partition of its own; loads that are already stored stay.
+        """
+        self.create_layer(layer)
+        name, path = f"{layer}.{table}", self.path(layer, table)
+        stored = StructType([*schema.fields, StructField(partition, StringType(), True)])
+        self.spark.createDataFrame([], stored).write.mode("ignore").partitionBy(partition).parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'")
+        self.spark.catalog.recoverPartitions(name)
+
+    def write_load(self, df: DataFrame, layer: str, table: str, partition: str, load: str) -> None:
+        """Store one load of an opened table; the same load written again replaces itself."""
+        name = f"{layer}.{table}"
+        df.write.mode("overwrite").parquet(f"{self.path(layer, table)}/{partition}={load}")
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition}` = '{load}')")
+        self.spark.catalog.refreshTable(name)
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))

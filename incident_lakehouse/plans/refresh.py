@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import dense_key
+from ..schemas import FINANCIAL, INCIDENTS, MARKET
 from ..sources.feeds import Feeds
 from . import gold
+from .bronze import LOAD_COLUMN
 from .dimensions import Dimension, Dimensions, build_dimensions
-from .publish import GOLD, SILVER, Warehouse
+from .publish import BRONZE, GOLD, SILVER, Warehouse
 from .warehouse import Build
 
 VIEW_NAME = "incident_360_reporting_v"
@@ -41,6 +43,8 @@ class StoredBuild:
 def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> StoredBuild:
     """Rebuild Silver, the six dimensions, the fact and the reporting view.
 
+    ``feeds`` are raw feeds or Bronze tables; Silver's rules take either.  The
+    view is stored in the catalog and outlasts the session wherever the catalog does.
     Silver is written once; the dimensions and the fact read the stored Silver
     tables, so the feeds are cleaned a single time.
     """
@@ -53,9 +57,17 @@ def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> Sto
     dims = stored_dimensions(warehouse, layer, build_dimensions(silver_i))
     rows = gold.gold_rows(silver_i, silver_l, silver_m, dims)
     fact = warehouse.publish(gold.fact_cyber_incident(rows), layer, "fact_cyber_incident")
-    view = gold.star_reporting_view(fact, dims)
-    view.createOrReplaceTempView(VIEW_NAME)
-    return StoredBuild(build_id, fact, dims, view)
+    warehouse.create_layer(GOLD)
+    view = f"{GOLD}.{VIEW_NAME}"
+    query = gold.star_view_sql(f"{layer}.fact_cyber_incident", dims, lambda dim: f"{layer}.{dim.name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    return StoredBuild(build_id, fact, dims, spark.table(view))
+
+
+def refresh_from_bronze(spark: SparkSession, warehouse: Warehouse) -> StoredBuild:
+    """Rebuild Silver and Gold from the Bronze tables, so that every loaded record counts."""
+    incidents, losses, market = (spark.table(f"{BRONZE}.{feed}").drop(LOAD_COLUMN) for feed in (INCIDENTS, FINANCIAL, MARKET))
+    return full_refresh(spark, Feeds(incidents, losses, market), warehouse)
 
 
 def stored_dimensions(warehouse: Warehouse, layer: str, dims: Dimensions) -> Dimensions:

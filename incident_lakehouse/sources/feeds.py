@@ -16,6 +16,7 @@ from ..session import prepare_session
 
 # Table names below a data root.
 INCIDENT_FEED = "incident_feed"
+INCIDENT_UPDATES = "incident_updates"
 LOSS_FEED = "loss_feed"
 MARKET_FEED = "market_feed"
 LANDED_FILES = "landed_files"

@@ -1,157 +1,121 @@
-"""Validation of landed CSV files against their feed's layout.
-
-Files are read by Spark's CSV reader (header skipped per file, quoted fields
-may span lines, LF or CRLF) in ``PERMISSIVE`` mode with a corrupt-record
-column, so a record with too few or too many fields is flagged instead of
-failing the job.  A record is bad when its field count differs from the feed's
-or when a non-empty ``created_at``/``updated_at`` is not an ISO-8601 time.
-Per-file counts come from ``_metadata.file_path``; a header-only file has no
-records, so outcomes are built from the file list, not from the records.
+"""Landed CSV files, as rows of text: split into records, bound to columns and checked.
+
+A landing area is a DataFrame with one row per file: ``path``, the object name,
+and ``content``, the file's text.  A table of that form serves as it is;
+:func:`landing_folder` reads a folder that way.  Names are only ever compared
+as text, so any character may stand in them, and no list of files passes
+through the driver.
+
+A record is bad when its field count differs from its feed's, when a quoted
+field is never closed, or when a non-empty ``created_at`` or ``updated_at`` is
+not an ISO-8601 time.  Blank lines are no records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from ..functions.cleaning import clean_text, parse_timestamp
-from ..plans.bronze import CSV_OPTIONS
-from ..schemas import FEED_COLUMNS, FEEDS, text_schema
+from ..functions.cleaning import parse_timestamp
+from ..schemas import FEED_COLUMNS
 from ..sources.notices import target_table
 
-CORRUPT = "_corrupt_record"
-FILE = "_file"
-
-
-def object_path(landing_root: str, name: str) -> str:
-    return f"{landing_root.rstrip('/')}/{name}"
+# A field as written: in quotes (doubled within, any line end allowed), or plain text up to a comma or line end.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}(?:"{_PLAIN})?+|{_PLAIN})'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_NEVER_CLOSED = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
 
 
-def existing_objects(spark: SparkSession, landing_root: str, names: Iterable[str]) -> set[str]:
-    """Names of the objects that exist below ``landing_root``.
+def landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files below a folder of shared storage, as ``path`` and ``content``.
 
-    Checked on the driver against the file system, a few at a time, for the
-    bounded list of names of one micro-batch.
+    Names that start with ``_`` or ``.`` are skipped, as Spark does for any input.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = file_system.makeQualified(path).toString() + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.expr(f"substring(path, {len(prefix) + 1})").alias("path"),
+                        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
-    def exists(name: str) -> bool:
-        path = jvm.org.apache.hadoop.fs.Path(object_path(landing_root, name))
-        fs = path.getFileSystem(conf)
-        return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isFile())
 
-    names = sorted(set(names))
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        flags = list(pool.map(exists, names))
-    return {n for n, ok in zip(names, flags) if ok}
+def _fields(record: Column) -> Column:
+    """The field texts of one record, without their quotes."""
+    def text(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"((?:[^"]++|"")*+)(?:"|\z)', "$1")
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
+    # Each match starts at a comma, so that an empty field is a match of its own.
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.transform(written, text)
 
-def read_records(spark: SparkSession, landing_root: str, feed: str | None, names: list[str]) -> DataFrame:
-    """Every data record of the named files of one feed, with its file name and checks.
 
-    Files of no known feed are read with a one-column layout, only to count
-    their records.
+def landed_records(files: DataFrame) -> DataFrame:
+    """One row per record of each file, the header at ``position`` 0; an empty file has one row without fields.
+
+    All columns of ``files`` but ``content`` stay.  Added are ``target_table``,
+    ``header`` (the first record's fields), ``position``, ``fields`` and ``unclosed``.
     """
-    columns = FEED_COLUMNS[feed] if feed else ["value", "created_at", "updated_at"]
-    schema = text_schema(columns).add(StructField(CORRUPT, StringType(), True))
-    paths = [object_path(landing_root, n) for n in names]
-    raw = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(paths))
-    prefix = qualified_root(spark, landing_root)
-    bad_time = reduce(lambda a, b: a | b, [
-        (F.length(c) > 0) & parse_timestamp(c).isNull()
-        for c in ("created_at", "updated_at")
-    ])
-    return raw.withColumns({
-        FILE: _relative(F.col("_metadata.file_path"), landing_root, prefix),
-        "_bad": F.col(CORRUPT).isNotNull() | bad_time,
-    })
+    kept = [c for c in files.columns if c != "content"]
+    text = F.regexp_replace("content", r"\A\x{FEFF}", "")
+    split = files.select(
+        *kept, target_table(F.col("path")).alias("target_table"),
+        F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1)), lambda r: r != "").alias("_records"))
+    rows = split.select(*kept, "target_table", _fields(F.get("_records", F.lit(0))).alias("header"),
+                        F.posexplode_outer("_records").alias("position", "_record"))
+    return rows.select(*kept, "target_table", "header", "position", _fields(F.col("_record")).alias("fields"),
+                       F.col("_record").rlike(_NEVER_CLOSED).alias("unclosed"))
 
 
-def qualified_root(spark: SparkSession, landing_root: str) -> str:
-    """The landing root as the fully qualified URI prefix that file paths carry."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing_root.rstrip("/"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().toString().rstrip("/") + "/"
+def _per_feed(value) -> Column:
+    """``value(columns)`` of the feed named by ``target_table``; NULL without one."""
+    return reduce(lambda chain, feed: chain.when(F.col("target_table") == feed, value(FEED_COLUMNS[feed])),
+                  FEED_COLUMNS, F.when(F.lit(False), None))
 
 
-def _relative(file_path, landing_root: str, prefix: str):
-    """Object name of a read file: its decoded path below the landing root."""
-    decoded = F.url_decode(file_path)
-    variants = {prefix, prefix.replace("file:///", "file:/"), prefix.replace("file:/", "file:///", 1)}
-    out = decoded
-    for p in sorted(variants, key=len, reverse=True):
-        out = F.when(decoded.startswith(p), F.substring(decoded, len(p) + 1, 1 << 30)).otherwise(out)
-    return out
+def bind_by_header(records: DataFrame) -> DataFrame:
+    """Put fields into feed order by their names in the header.
 
+    ``header_fits`` says whether the header names each column of the feed once
+    and nothing else; records of other files keep their order, as do records
+    with a field too many or too few.
+    """
+    names = _per_feed(lambda columns: F.array(*[F.lit(c) for c in columns]))
+    fits = F.coalesce(F.sort_array("header") == F.sort_array(names), F.lit(False))
+    ordered = F.transform(names, lambda n: F.get("fields", F.array_position("header", n).cast("int") - 1))
+    return records.withColumns({
+        "header_fits": fits,
+        "fields": F.when(fits & (F.size("fields") == F.size("header")), ordered).otherwise(F.col("fields")),
+    })
 
-@dataclass(frozen=True)
-class Checked:
-    """Per-file outcome and the records of the files that exist."""
 
-    outcomes: DataFrame
-    records: dict[str, DataFrame]
+def flag_bad(records: DataFrame) -> DataFrame:
+    """Add ``bad``: whether a record breaks its feed's layout; NULL for files of no feed."""
+    times = {f"_{name}": _per_feed(lambda columns, name=name: F.get("fields", F.lit(columns.index(name))))
+             for name in ("created_at", "updated_at")}
+    bad_time = reduce(lambda a, b: a | b, [
+        F.coalesce(F.length(c) > 0, F.lit(False)) & parse_timestamp(c).isNull() for c in times])
+    wrong_width = F.size("fields") != _per_feed(lambda columns: F.lit(len(columns)))
+    return records.withColumns(times).withColumn(
+        "bad", F.when(F.col("target_table").isNotNull(), wrong_width | F.col("unclosed") | bad_time)).drop(*times)
 
 
-def check_files(spark: SparkSession, landing_root: str, names: list[str]) -> Checked:
-    """Route, count and validate the named landed files.
+def file_outcomes(records: DataFrame, *also: str) -> DataFrame:
+    """One row per file: its target, data rows, bad rows and whether it may be loaded whole.
 
-    ``outcomes`` has one row per name: ``file_name``, ``target_table``,
-    ``exists``, ``data_rows``, ``bad_rows`` (NULL without a target or file) and
-    ``status``.
+    ``also`` names further columns that are the same in all records of a file.
     """
-    listing = spark.createDataFrame([(n,) for n in sorted(set(names))], "file_name string")
-    listing = listing.withColumn("target_table", target_table(F.col("file_name")))
-    routed = {feed: sorted(n for n in set(names) if _route(n) == feed) for feed in (*FEEDS, None)}
-    present = existing_objects(spark, landing_root, names)
-    counts, records = [], {}
-    for feed, feed_names in routed.items():
-        found = [n for n in feed_names if n in present]
-        if not found:
-            continue
-        rec = read_records(spark, landing_root, feed, found)
-        if feed:
-            records[feed] = rec
-        counts.append(rec.groupBy(F.col(FILE).alias("file_name")).agg(
-            F.count(F.lit(1)).alias("data_rows"),
-            F.count(F.when(F.col("_bad"), F.lit(1))).alias("bad_rows"),
-        ))
-    exists = spark.createDataFrame([(n, True) for n in sorted(present)], "file_name string, exists boolean")
-    out = listing.join(exists, "file_name", "left").withColumn("exists", F.coalesce("exists", F.lit(False)))
-    if counts:
-        out = out.join(reduce(DataFrame.unionByName, counts), "file_name", "left")
-    else:
-        out = out.withColumns({"data_rows": F.lit(None).cast("long"), "bad_rows": F.lit(None).cast("long")})
-    known = F.col("target_table").isNotNull() & F.col("exists")
-    out = out.select(
-        "file_name", "target_table", "exists",
-        F.when(F.col("exists"), F.coalesce("data_rows", F.lit(0))).cast("long").alias("data_rows"),
-        F.when(known, F.coalesce("bad_rows", F.lit(0))).cast("long").alias("bad_rows"),
-    ).withColumn("status", F.when(F.col("bad_rows") == 0, F.lit("SUCCESS")).otherwise(F.lit("FAILED")))
-    return Checked(out, records)
-
-
-def _route(name: str) -> str | None:
-    for feed in FEEDS:
-        if feed in name:
-            return feed
-    return None
-
-
-def validate_landed(spark: SparkSession, landing_root: str, paths: DataFrame) -> DataFrame:
-    """One row per landed file: target table, data rows, bad rows and status.
-
-    ``paths`` lists the object names (column ``path``) below ``landing_root``.
-    """
-    names = [r.path for r in paths.select("path").distinct().toLocalIterator()]
-    checked = check_files(spark, landing_root, names)
-    return checked.outcomes.select(F.col("file_name").alias("path"), "target_table", "data_rows", "bad_rows",
-                                   "status")
+    data = F.col("position") > 0
+    counted = records.groupBy("path", "target_table", *also).agg(
+        F.count_if(data).alias("data_rows"),
+        F.when(F.col("target_table").isNotNull(), F.count_if(data & F.col("bad"))).alias("bad_rows"))
+    return counted.withColumn("status", F.when(F.col("bad_rows") == 0, "SUCCESS").otherwise("FAILED"))
+
+
+def validate_landed(files: DataFrame) -> DataFrame:
+    """One row per landed file: target table, data rows, bad rows and status."""
+    return file_outcomes(flag_bad(landed_records(files.select("path", "content"))))
