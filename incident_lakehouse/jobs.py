@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, bronze, gold, quality, refresh, silver
+from .plans import analytics, bronze, gold, incidents, quality, refresh, silver
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
@@ -322,6 +322,17 @@ def incident_merge_increment(spark: SparkSession, root: str) -> DataFrame:
     return merged.drop("versions")
 
 
+def incident_grain_fact(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident, from the latest record of each feed."""
+    b = _build(spark, root)
+    return incidents.incident_grain_fact(b.silver_incidents, b.silver_losses, b.silver_market)
+
+
+def attack_step_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Which attack step follows which, in how many incidents."""
+    return incidents.attack_step_transitions(_build(spark, root).silver_incidents)
+
+
 # Full refresh and stable keys ---------------------------------------------------
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:

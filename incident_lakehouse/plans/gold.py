@@ -183,7 +183,7 @@ def attach_company(rows: DataFrame, members: DataFrame) -> DataFrame:
     return joined.drop(*[f"_l_{c}" for c in (*_MATCH, "salt")], *[f"_r_{c}" for c in (*_MATCH, "salt")])
 
 
-def _derived(rows: DataFrame, at: Column | None) -> DataFrame:
+def derive_measures(rows: DataFrame, at: Column | None = None) -> DataFrame:
     loss, records, hours = ref("total_loss_usd"), ref("data_compromised_records"), ref("downtime_hours")
     d_inc, d_dis, d_dcl = ref("incident_date"), ref("discovery_date"), ref("disclosure_date")
     sql = {
@@ -220,7 +220,7 @@ def gold_rows(
         rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
         rows = lookup_key(rows, dims.attack.df, "attack_key", list(ATTACK_ATTRIBUTES))
         rows = lookup_key(rows, dims.source_quality.df, "source_quality_key", list(SOURCE_QUALITY_ATTRIBUTES))
-    return _derived(rows, at)
+    return derive_measures(rows, at)
 
 
 def fact_cyber_incident(rows: DataFrame) -> DataFrame:
