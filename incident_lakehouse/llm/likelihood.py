@@ -32,9 +32,9 @@ from incident_lakehouse.session import materialize
 END = b"\n"  # no word can hold it
 SMOOTHING = 0.1
 KNOWN_SHARE = 1e-6
-HEAD_WORDS = 1024
-HEAD_CLASSES = 32
-SPELLINGS = 48
+HEAD_WORDS = 2048
+HEAD_CLASSES = 48
+SPELLINGS = 64
 TRAINING_DOCUMENTS = 4000
 TOKENS_AT_ONCE = 1 << 21
 

@@ -13,7 +13,7 @@ from heapq import heapify, heapreplace
 
 import numpy as np
 
-HIDDEN = 24
+HIDDEN = 32
 WINDOW = 32
 TRAINING_LANES = 64
 MOST_LANES = 512

@@ -47,6 +47,12 @@ def test_probabilities_of_all_next_words_add_up(spark, monkeypatch):
     assert isclose(first[:3].sum() + sum(first[3 + k] * (share[k] + unseen[k]) for k in range(likelihood.SPELLINGS)), 1, rel_tol=1e-5)
 
 
+def test_two_thousand_words_have_an_output_of_their_own():
+    counts = np.arange(3000, 0, -1.0)
+    vocab = likelihood.Vocabulary([b"w%d" % i for i in range(3000)], counts, int(counts.sum()), 3000, np.ones((likelihood.SPELLINGS, 2)))
+    assert vocab.numbers[:2048].tolist() == list(range(2048)) and vocab.numbers[2048:].min() >= 2048
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, mid_root):
     got = likelihood.likelihood_query(spark, mid_root)
     held = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
