@@ -35,7 +35,8 @@ KNOWN_SHARE = 1e-6
 HEAD_WORDS = 2048
 HEAD_CLASSES = 48
 SPELLINGS = 64
-TRAINING_DOCUMENTS = 4000
+STARTING_DOCUMENTS = 4000
+TOKENS_A_FIT = 1 << 21
 TOKENS_AT_ONCE = 1 << 21
 
 
@@ -134,8 +135,14 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary([w for _, w in found], np.array([n for n, _ in found], float), tokens, distinct, rest)
 
 
-def train(docs: DataFrame, vocab: Vocabulary, most: int = TRAINING_DOCUMENTS) -> Network:
-    """Fit a network to about ``most`` texts (all, if there are fewer), chosen by a hash of their id and text."""
+def train(docs: DataFrame, vocab: Vocabulary, most: int = STARTING_DOCUMENTS) -> Network:
+    """Fit a network to all texts.
+
+    A fit to about ``most`` of them, chosen by a hash of their id and text, is the
+    start.  From there tasks go on, each with an even share of all texts, and the
+    weights that they reach are averaged by their tokens.  Weights that start far
+    from a fit would not average well.
+    """
     head = vocab.counts[:HEAD_WORDS] if len(vocab.counts) else np.ones(1)
     shares = np.cumsum(head) / head.sum()
     ends = np.unique(np.searchsorted(shares, np.linspace(0, 1, HEAD_CLASSES + 1)[1:-1]) + 1)
@@ -145,7 +152,46 @@ def train(docs: DataFrame, vocab: Vocabulary, most: int = TRAINING_DOCUMENTS) ->
     texts = [vocab.numbered(*vocab.read(t.as_py())) for t in sample.column(0)]
     if texts:
         network.train(texts)
-    return network
+    sent = docs.sparkSession.sparkContext.broadcast((vocab, network))
+    numbered = docs.select(F.col("text").cast("binary")).mapInArrow(_numbered(sent), "numbers binary")
+    dealt = numbered.repartition(-(-vocab.tokens // TOKENS_A_FIT) or 1)
+    # Fits are stored, so that none is made twice.
+    fitted = materialize(dealt.mapInArrow(_fitted(sent), "tokens long, weights array<float>"), "fitted_weights")
+    each = fitted.select("tokens", F.posexplode("weights").alias("at", "weight"))
+    mean = each.groupBy("at").agg((F.sum(F.col("tokens") * F.col("weight").cast("double")) / F.sum("tokens")).alias("weight")).toArrow()
+    return network.filled(mean.column("weight").to_numpy()[np.argsort(mean.column("at").to_numpy())]) if len(mean) else network
+
+
+def _numbered(sent):
+    """The network's numbers of each text's words, two bytes each."""
+
+    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab, _ = sent.value
+        for batch in rows:
+            yield pa.record_batch([pa.array([vocab.numbered(*vocab.read(t.as_py())).astype(np.uint16).tobytes() for t in batch.column(0)], pa.binary())], ["numbers"])
+
+    return number
+
+
+def _fitted(sent):
+    """The weights after a task's texts, and the number of their tokens."""
+
+    def fit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, start = sent.value
+        network, texts, held, tokens = start.filled(start.flat()), [], 0, 0
+        for batch in rows:
+            for numbers in batch.column(0):
+                texts.append(np.frombuffer(numbers.as_py(), np.uint16).astype(np.int32))
+                held += len(texts[-1])
+                if held >= 2 * TOKENS_A_FIT:  # more than an even share: long texts
+                    network.train(texts)
+                    texts, held, tokens = [], 0, tokens + held
+        if texts:
+            network.train(texts)
+        if tokens + held:
+            yield pa.record_batch([pa.array([tokens + held]), pa.array([network.flat()], pa.list_(pa.float32()))], ["tokens", "weights"])
+
+    return fit
 
 
 RARE = T.ArrayType(T.StructType().add("word", "binary").add("n", "long"))

@@ -40,6 +40,15 @@ class Network:
             "words": small(frequent, HIDDEN) * 0.1, "word_bias": np.log(counts[:frequent] + 0.5)}
         return cls(ends, {k: v.astype(np.float32) for k, v in weights.items()})
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def filled(self, flat: np.ndarray) -> Network:
+        """A network of this shape with the weights of such a row."""
+        parts = np.split(flat, np.cumsum([w.size for w in self.weights.values()])[:-1])
+        return Network(self.ends, {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(self.weights.items(), parts)})
+
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after one more word in each lane, with what the way back needs."""
         given, kept = self.weights["input"][words], state @ self.weights["state"]
@@ -113,17 +122,22 @@ class Network:
         _, by_state = self.output(np.stack(before)[there], words[there], back)
         slope = np.zeros((*words.shape, HIDDEN), np.float32)
         slope[there] = by_state
-        back["input"], back["state"] = np.zeros_like(self.weights["input"]), np.zeros_like(self.weights["state"])
+        by_step = np.zeros((2, *words.shape, 3 * HIDDEN), state.dtype)  # by what the word gives, and by what is kept of the state
         later = np.zeros_like(state)  # by the state after the word
         for at in range(len(words) - 1, -1, -1):
             _, reset, update, new, kept = after[at]
             by_new = later * (1 - update) * (1 - new * new)
             by_gates = np.concatenate([by_new * kept * reset * (1 - reset), later * (before[at] - new) * update * (1 - update)], 1)
             by_kept = np.concatenate([by_gates, by_new * reset], 1)
-            np.add.at(back["input"], np.maximum(words[at], 0), np.concatenate([by_gates, by_new], 1))
-            back["state"] += before[at].T @ by_kept
+            by_step[0, at], by_step[1, at] = np.concatenate([by_gates, by_new], 1), by_kept
             later = later * update + by_kept @ self.weights["state"].T + slope[at]
             later[starts[at]] = 0
+        by_input, by_state = by_step.reshape(2, -1, 3 * HIDDEN)
+        back["input"], back["state"] = np.zeros_like(self.weights["input"]), np.concatenate(before).T @ by_state
+        read = np.maximum(words, 0).ravel()
+        order = np.argsort(read, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(read[order]) > 0])
+        back["input"][read[order][first]] = np.add.reduceat(by_input[order], first)
         return back, state
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:

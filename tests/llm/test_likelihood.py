@@ -53,6 +53,14 @@ def test_two_thousand_words_have_an_output_of_their_own():
     assert vocab.numbers[:2048].tolist() == list(range(2048)) and vocab.numbers[2048:].min() >= 2048
 
 
+def test_all_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(i, "red green blue grey " * 100) for i in range(400)], "doc_id long, text string")
+    vocab = likelihood.vocabulary(likelihood.count_words(docs))
+    text = [vocab.numbered(*vocab.read(b"red green blue grey " * 100))]
+    untrained = likelihood.train(docs.limit(0), vocab).score(text)[0]
+    assert likelihood.train(docs, vocab, most=1).score(text)[0] > untrained / 4
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, mid_root):
     got = likelihood.likelihood_query(spark, mid_root)
     held = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
