@@ -84,11 +84,6 @@ def _with_cells(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*part.columns, lists], ["node", "label", "copies", "vector", "cells"])
 
 
-HOME = np.arange(TABLES * (1 + NEIGHBOURS)) % (1 + NEIGHBOURS) == 0
-#: Places where two vectors can meet: at least one of them is at home there.
-MEET = HOME[:, None] | HOME[None, :]
-
-
 def _linked(key: int, mine: tuple, other: tuple | None, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs with a cosine of ``least`` or more that meet in this cell first; without ``other``, pairs within ``mine``."""
     (x, my_cells), (y, its_cells) = mine, other or mine
@@ -102,7 +97,7 @@ def _linked(key: int, mine: tuple, other: tuple | None, least: float) -> tuple[n
     for at in range(0, len(i), PAIRS_AT_ONCE // 16):
         some = slice(at, at + PAIRS_AT_ONCE // 16)
         a, b = my_cells[i[some]], its_cells[j[some]]
-        shared = (a[:, :, None] == b[:, None, :]) & MEET
+        shared = a[:, :, None] == b[:, None, :]
         first[some] = np.where(shared, a[:, :, None], np.iinfo(np.int64).max).min((1, 2)) == key
     return i[first], j[first]
 

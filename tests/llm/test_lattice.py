@@ -38,6 +38,12 @@ def test_nearest_points_are_in_the_lattice_and_nearest():
     assert (((x[:, None] - points[:, None] - lattice.STEPS) ** 2).sum(2) >= off[:, None] - 1e-9).all()
 
 
+def test_vectors_that_meet_only_in_a_neighbouring_cell_of_both_are_linked():
+    x, mine, other = np.ones((1, 8)) / np.sqrt(8), np.arange(12)[None], np.arange(100, 112)[None]
+    mine[0, 1] = other[0, 2] = 77
+    assert [len(i) for i in lattice._linked(77, (x, mine), (x, other), 0.98)] == [1, 1]
+
+
 @pytest.mark.parametrize("block_rows", [2048, 16])
 def test_links_match_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(lattice, "BLOCK_ROWS", block_rows)
