@@ -29,7 +29,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([^-]+)-----END \1-----")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: The n or r of an escaped line break belongs to no run.
+ENCODED = re.compile(r"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/_-]{40,}={0,2}")
+BREAK = re.compile(r"(?:(?:\\+[nr]|[\r\n])[ \t]*)+")
+WRAPPED = re.compile(rf"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/_-]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
 
 #: Characters that can stand in a hex or base64 run become "x", the others a space.
 RUNS = bytes(120 if chr(i).isascii() and (chr(i).isalnum() or chr(i) in "+/_-") else 32 for i in range(256))
@@ -97,6 +100,34 @@ def key_kind(run: str) -> str | None:
     return None
 
 
+def wrapped_keys(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    """Private keys that go over several of the base64 lines between ``start`` and ``end``."""
+    breaks = [m.span() for m in BREAK.finditer(text, start, end)]
+    lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]))
+    found, at = [], 0
+    while at < len(lines):
+        head, last = text[lines[at][0]: lines[at][0] + 8], at + 1
+        if head.startswith("b3Blbn"):  # an OpenSSH key file: up to the first line of another length
+            width = lines[at][1] - lines[at][0]
+            while last < len(lines) and lines[last - 1][1] - lines[last - 1][0] == width >= lines[last][1] - lines[last][0]:
+                last += 1
+        elif head.startswith("M") and len(head) == 8:  # DER: its first bytes tell its length
+            first = base64.urlsafe_b64decode(head.replace("+", "-").replace("/", "_"))
+            count = first[1] & 0x7F if first[1] & 0x80 else 0
+            if first[0] == 0x30 and count <= 4:
+                size = 2 + count + (int.from_bytes(first[2: 2 + count], "big") if count else first[1])
+                need = -(-size * 4 // 3) - (lines[at][1] - lines[at][0])
+                while need > 0 and last < len(lines):
+                    need -= lines[last][1] - lines[last][0]
+                    last += 1
+        if last > at + 1 and (kind := key_kind("".join(text[a:b] for a, b in lines[at:last]))):
+            found.append((kind, lines[at][0], lines[last - 1][1]))
+            at = last
+        else:
+            at += 1
+    return found
+
+
 def is_signed_token(header: str) -> bool:
     """True if a token's first part decodes to a JSON object that names its algorithm."""
     for data in decoded(header):
@@ -124,15 +155,20 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
     runs = raw.translate(RUNS)
     if b"x" * HEX_LEAST in runs:
         spans += [("hex", *m.span()) for m in HEX.finditer(text) if m.end() - m.start() >= HEX_LEAST]
-    armoured: list[tuple[int, int]] = []
+    covered: list[tuple[int, int]] = []
     if b"PRIVATE KEY-----" in raw:
         for m in ARMOUR.finditer(text):
-            if kind := key_kind("".join(m[2].split())):
+            if kind := key_kind("".join(BREAK.sub("", m[2]).split())):
                 spans.append((kind, *m.span()))
-                armoured.append(m.span())
+                covered.append(m.span())
     if b"x" * 40 in runs:
+        for m in WRAPPED.finditer(text):
+            if not any(a <= m.start() < b for a, b in covered):
+                keys = wrapped_keys(text, *m.span())
+                spans += keys
+                covered += [(a, b) for _, a, b in keys]
         for m in ENCODED.finditer(text):
-            if not any(a <= m.start() < b for a, b in armoured) and (kind := key_kind(m[0])):
+            if not any(a <= m.start() < b for a, b in covered) and (kind := key_kind(m[0])):
                 spans.append((kind, *m.span()))
     if b"x" * 10 + b" " in runs and b"." in raw and (b"eyJ" in raw or b"ey" in raw or b"ew" in raw):
         spans += [("token", *m.span()) for m in TOKEN.finditer(text) if m[1].startswith("e") and is_signed_token(m[1])]
