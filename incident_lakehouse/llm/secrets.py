@@ -27,12 +27,18 @@ SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([^-]+)-----END \1-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:(?!-----)[\s\S])+)-----END \1-----")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-#: The n or r of an escaped line break belongs to no run.
-ENCODED = re.compile(r"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/_-]{40,}={0,2}")
+#: Characters of a hex or base64 run.  The n or r of an escaped line break belongs to no run.
+RUN = "A-Za-z0-9+/_-"
+ENCODED = re.compile(rf"(?:(?<!\\)|(?![nr]))[{RUN}]{{40,}}={{0,2}}")
 BREAK = re.compile(r"(?:(?:\\+[nr]|[\r\n])[ \t]*)+")
-WRAPPED = re.compile(rf"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/_-]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
+#: The first line is taken whole and only from its start, so that a long run that no break follows is read once.
+WRAPPED = re.compile(
+    rf"(?:(?<![{RUN}])(?:(?<!\\)|(?![nr]))|(?<=\\[nr]))[{RUN}]{{40,}}+(?:{BREAK.pattern}[{RUN}]+)+={{0,2}}")
+#: What an encrypted key file says of its cipher, before its body.
+CIPHER = re.compile(r"Proc-Type: 4,ENCRYPTED.*?DEK-Info: [A-Z0-9-]+,((?:[0-9A-Fa-f]{2}){8,16})(?![0-9A-Fa-f])", re.DOTALL)
+HEADER_LINE = re.compile(r"[A-Za-z-]+: .*")
 
 #: Characters that can stand in a hex or base64 run become "x", the others a space.
 RUNS = bytes(120 if chr(i).isascii() and (chr(i).isalnum() or chr(i) in "+/_-") else 32 for i in range(256))
@@ -100,6 +106,19 @@ def key_kind(run: str) -> str | None:
     return None
 
 
+def armoured_kind(body: str) -> str | None:
+    """``key`` or ``sshkey`` if what stands between the marks of a key file encodes a private key.
+
+    An encrypted key can't be parsed; its header must name a cipher and a start
+    value, and the body must be a whole number of cipher blocks.
+    """
+    lines = BREAK.sub("\n", body).split("\n")
+    data = "".join("".join(line.split()) for line in lines if not HEADER_LINE.fullmatch(line.strip()))
+    if CIPHER.search(body):
+        return "key" if any(d and len(d) % 8 == 0 for d in decoded(data)) else None
+    return key_kind(data)
+
+
 def wrapped_keys(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     """Private keys that go over several of the base64 lines between ``start`` and ``end``."""
     breaks = [m.span() for m in BREAK.finditer(text, start, end)]
@@ -158,7 +177,7 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
     covered: list[tuple[int, int]] = []
     if b"PRIVATE KEY-----" in raw:
         for m in ARMOUR.finditer(text):
-            if kind := key_kind("".join(BREAK.sub("", m[2]).split())):
+            if kind := armoured_kind(m[2]):
                 spans.append((kind, *m.span()))
                 covered.append(m.span())
     if b"x" * 40 in runs:
