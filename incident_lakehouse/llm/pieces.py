@@ -25,6 +25,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,12 +62,10 @@ class Pieces:
         self.text = [p.piece.replace("▁", " ") for p in proto.pieces]
         self.score = [p.score for p in proto.pieces]
         self.ids = {t: i for i, (t, p) in enumerate(zip(self.text, proto.pieces)) if p.type in (NORMAL, USER_DEFINED)}
-        self.trie: dict = {}  # a place holds the places after it by character, and its piece's id under ""
+        self.ends = Automaton()  # finds all pieces that end at a character, the longest first
         for text, i in self.ids.items():
-            place = self.trie
-            for char in text:
-                place = place.setdefault(char, {})
-            place[""] = i
+            self.ends.add_word(text, (i, len(text)))
+        self.ends.make_automaton()
         of_byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         if len(of_byte) != 256:
             raise ValueError("the model has no pieces for single bytes, so unknown characters would be lost")
@@ -75,6 +74,7 @@ class Pieces:
         raw = {i: bytes([b]) for b, i in of_byte.items()}
         self.raw = [raw.get(i, t.encode() if t in self.ids else b"") for i, t in enumerate(self.text)]
         self.apart: dict[int, bool] = {}
+        self.grown: dict[int, tuple | None] = {}
         self.words = MARKED_WORD if any(re.search(f"[{LETTERS}][{MARKS}]", t) for t in self.ids) else PLAIN_WORD
 
     def merged(self, word: str) -> list[str]:
@@ -95,34 +95,67 @@ class Pieces:
                     heappush(queue, (-self.score[i], a, parts[a] + parts[b]))
         return [p for p in parts if p]
 
+    def growth(self, piece: int) -> tuple | None:
+        """How merging makes a piece from its characters: the scores of the steps, with its first and last part after each.
+
+        None if merging its text ends in something else.
+        """
+        known = self.grown.get(piece, self)
+        if known is self:
+            parts, steps = list(self.text[piece]), []
+            steps.append((0.0, parts[0], parts[-1]))
+            while joined := [(self.score[i], -at) for at in range(len(parts) - 1) if (i := self.ids.get(parts[at] + parts[at + 1])) is not None]:
+                score, at = max(joined)
+                parts[-at: 2 - at] = [parts[-at] + parts[1 - at]]
+                steps.append((score, parts[0], parts[-1]))
+            known = self.grown[piece] = (*steps, (float("-inf"), "", "")) if len(parts) == 1 else None
+        return known
+
     def stay_apart(self, left: int, right: int) -> bool:
-        """True if merging the text of two pieces gives these pieces; ``left`` -1: the right one alone."""
+        """True if merging the text of two pieces gives these pieces; ``left`` -1: the right one alone.
+
+        Both pieces grow side by side, the better-scored step first.  They don't stay
+        apart if the parts at their border ever make a piece that scores better.
+        """
         key = (left + 1) << 32 | right
         known = self.apart.get(key)
         if known is None:
             if len(self.apart) >= PAIRS_KEPT:
                 self.apart.clear()
-            parts = [self.text[i] for i in (left, right) if i >= 0]
-            known = self.apart[key] = self.merged("".join(parts)) == parts
+            known = self.apart[key] = self.grow_apart(self.growth(left) if left >= 0 else (), self.growth(right))
         return known
 
+    def grow_apart(self, left: tuple | None, right: tuple | None) -> bool:
+        if left is None or right is None or not left:
+            return left is not None and right is not None
+        i = j = 0
+        while True:
+            before, after = left[i + 1][0], right[j + 1][0]
+            across = self.ids.get(left[i][2] + right[j][1])
+            if across is not None and before < self.score[across] >= after:
+                return False
+            if i + 2 == len(left) and j + 2 == len(right):
+                return True
+            if before >= after:
+                i += 1
+            else:
+                j += 1
+
     def encode(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted words.
 
-        For each prefix of the current word four things are kept: its score,
-        the start and the id of its last piece, and the places in the trie of
-        pieces of all pieces that may go on.
+        For each prefix of the current word three things are kept: its score, and
+        the start and the id of its last piece.
         """
-        best, start, last, going = [0.0], [0], [BYTES], [[]]
+        best, start, last = [0.0], [0], [BYTES]
         previous = ""
         for word in words:
             if self.merges and word.startswith("  "):  # pieces of spaces have equal scores, so pairs don't settle them
                 yield self.spelled([(p, self.ids.get(p, BYTES)) for p in self.merged(word)])
                 continue
             shared = len(os.path.commonprefix((previous, word)))
-            del best[shared + 1:], start[shared + 1:], last[shared + 1:], going[shared + 1:]
-            for end in range(shared, len(word)):
-                self.extend(word[end], end, best, start, last, going)
+            del best[shared + 1:], start[shared + 1:], last[shared + 1:]
+            self.extend(word, shared, best, start, last)
             parts, end = [], len(word)
             if last[-1] == DEAD:
                 parts, end = [(p, self.ids.get(p, BYTES)) for p in self.merged(word)][::-1], 0
@@ -132,28 +165,38 @@ class Pieces:
             yield self.spelled(parts[::-1])
             previous = word
 
-    def extend(self, char: str, at: int, best: list, start: list, last: list, going: list) -> None:
-        """Add the forward state after one more character."""
-        top, begin, piece, on = float("-inf"), at, DEAD, []
-        for first, place in (*going[at], (at, self.trie)) if last[at] != DEAD else going[at]:
-            place = place.get(char)
-            if place is None:
+    def extend(self, word: str, shared: int, best: list, start: list, last: list) -> None:
+        """Add the forward states of all prefixes longer than ``shared``."""
+        apart, merges = self.apart, self.merges
+        for at in range(shared, len(word)):
+            best.append(float("-inf"))
+            start.append(at)
+            last.append(DEAD)
+        at = shared
+        for end, (piece, size) in self.ends.iter(word):
+            if end < shared:
                 continue
-            on.append((first, place))
-            found = place.get("")
-            if found is None:
+            while at < end:
+                self.spell(word, at, best, last)
+                at += 1
+            first = end + 1 - size
+            before = last[first]
+            if before == DEAD:
                 continue
-            if not self.merges:
-                if best[first] + self.score[found] > top:
-                    top, begin, piece = best[first] + self.score[found], first, found
-            elif piece == DEAD and self.stay_apart(last[first], found):
-                top, begin, piece = 0.0, first, found
-        if char not in self.ids and last[at] != DEAD and best[at] + self.unknown_score > top:
-            top, begin, piece = best[at] + self.unknown_score, at, BYTES
-        best.append(top)
-        start.append(begin)
-        last.append(piece)
-        going.append(on)
+            if not merges:
+                if best[first] + self.score[piece] > best[end + 1]:
+                    best[end + 1], start[end + 1], last[end + 1] = best[first] + self.score[piece], first, piece
+            elif last[end + 1] == DEAD:
+                alone = apart.get((before + 1) << 32 | piece)
+                if self.stay_apart(before, piece) if alone is None else alone:
+                    best[end + 1], start[end + 1], last[end + 1] = 0.0, first, piece
+        for rest in range(at, len(word)):
+            self.spell(word, rest, best, last)
+
+    def spell(self, word: str, at: int, best: list, last: list) -> None:
+        """Spell a character in bytes if it has no piece of its own and nothing better ends there."""
+        if last[at + 1] == DEAD and last[at] != DEAD and word[at] not in self.ids:
+            best[at + 1], last[at + 1] = best[at] + self.unknown_score, BYTES
 
     def spelled(self, parts: list[tuple[str, int]]) -> list[int]:
         """Ids of the parts; characters without a piece give one id a byte."""
@@ -182,16 +225,16 @@ def _pieces(model: bytes) -> Pieces:
 
 
 class _Words:
-    """Encoded words: the ids of all words in a row, and where each word's ids are."""
+    """Encoded words: the ids of all words in a row, where each word's ids are, and how often each word came."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.place, self.ids, self.ends = pieces, {}, array("i"), array("q", [0])
+        self.pieces, self.place, self.ids, self.ends, self.uses = pieces, {}, array("i"), array("q", [0]), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         found = [self.pieces.words.findall(f" {t}") if t else [] for t in texts]
         if len(self.place) > WORDS_KEPT:
-            self.__init__(self.pieces)
+            self.forget()
         new = sorted({w for text in found for w in text}.difference(self.place))
         for word, ids in zip(new, self.pieces.encode(new)):
             self.place[word] = len(self.place)
@@ -199,11 +242,24 @@ class _Words:
             self.ends.append(len(self.ids))
         counts = np.fromiter(map(len, found), np.int64, len(found))
         places = np.fromiter((self.place[w] for text in found for w in text), np.int64, counts.sum())
+        self.uses = np.r_[self.uses, np.zeros(len(new), np.int64)] + np.bincount(places, minlength=len(self.place))
+        at, total = self.spans(places)
+        return np.array(self.ids)[at], np.diff(total[np.r_[0, np.cumsum(counts)]])
+
+    def spans(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of some words are, one word after the other, and where each word's end among these."""
         ends = np.array(self.ends)
         sizes = ends[places + 1] - ends[places]
         total = np.r_[0, np.cumsum(sizes)]
-        at = np.repeat(ends[places] - total[:-1], sizes) + np.arange(total[-1])
-        return np.array(self.ids)[at], np.diff(total[np.r_[0, np.cumsum(counts)]])
+        return np.repeat(ends[places] - total[:-1], sizes) + np.arange(total[-1]), total
+
+    def forget(self) -> None:
+        """Keep the half of the words that came most often; their counts fade, so that new words can take over."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: WORDS_KEPT // 2])
+        at, total = self.spans(kept)
+        words = list(self.place)
+        self.place = {words[i]: k for k, i in enumerate(kept.tolist())}
+        self.ids, self.ends, self.uses = array("i", np.array(self.ids)[at].tobytes()), array("q", total.tobytes()), self.uses[kept] // 2
 
 
 @lru_cache(maxsize=2)

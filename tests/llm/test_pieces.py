@@ -36,6 +36,16 @@ def test_ids_are_those_of_the_library_for_merges(model_file):
     assert got == library.encode(texts)
 
 
+def test_forgotten_words_are_encoded_again(model_file, monkeypatch):
+    own, rng = pieces.Pieces(open(model_file, "rb").read()), random.Random(4)
+    texts = ["often " * 9 + " ".join(made_up_texts(rng, "etaoin", 20)) for _ in range(30)]
+    whole = [pieces._Words(own).encode([t])[0].tolist() for t in texts]
+    monkeypatch.setattr(pieces, "WORDS_KEPT", 40)
+    few = pieces._Words(own)
+    assert [few.encode([t])[0].tolist() for t in texts] == whole
+    assert " often" in few.place and len(few.place) < 90
+
+
 def test_ids_are_those_of_the_library_for_scores(model_file):
     proto = sentencepiece_model_pb2.ModelProto()
     proto.ParseFromString(open(model_file, "rb").read())
