@@ -15,7 +15,7 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
-TRAINING_LANES = 64
+TRAINING_LANES = 256
 MOST_LANES = 512
 OUTPUTS_AT_ONCE = 1 << 15
 
