@@ -15,7 +15,9 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
-TRAINING_LANES = 256
+#: Texts side by side in training: the fewer there are to learn from, the more steps each word is worth.
+TRAINING_LANES = 64, 256
+STEPS = 200
 MOST_LANES = 512
 OUTPUTS_AT_ONCE = 1 << 15
 
@@ -95,7 +97,7 @@ class Network:
 
     def train(self, texts: list[np.ndarray], rate: float = 0.004) -> None:
         """One pass over the texts: truncated backpropagation, with the state carried from window to window."""
-        words, starts, _ = lanes(texts, TRAINING_LANES)
+        words, starts, _ = lanes(texts, int(np.clip(sum(map(len, texts)) // (WINDOW * STEPS), *TRAINING_LANES)))
         state, moments = np.zeros((words.shape[1], HIDDEN), np.float32), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
         count = -(-len(words) // WINDOW)
         for number in range(count):
