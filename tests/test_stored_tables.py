@@ -53,3 +53,33 @@ def test_repair_keeps_line_ends_and_valid_replacement_characters(spark):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(repair_text(F.col("t")), repair_text_lossy(F.col("t"))).collect()
     assert [r[0] for r in got] == ["phish  ", "café\n", texts[2]]
     assert [r[1] for r in got] == ["phish ", "café\n", "a � b "]
+
+
+def failing(df):
+    """The same columns, with rows that can't be computed."""
+    return df.withColumn(df.columns[0], F.raise_error(F.lit("made to fail")).cast(df.schema[0].dataType))
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = spark.range(3)
+    warehouse.publish(rows, "cyber_test", "kept")
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.publish(failing(rows), "cyber_test", "kept")
+    assert spark.table("cyber_test.kept").count() == Warehouse(spark, str(tmp_path)).read("cyber_test", "kept").count() == 3
+    for n in range(4, 8):
+        warehouse.publish(spark.range(n), "cyber_test", "kept")
+    assert spark.table("cyber_test.kept").count() == 7
+    assert len(warehouse.versions("cyber_test", "kept")) == 2
+    assert warehouse.read("cyber_test", "missing") is None
+
+
+def test_additions_count_whole_or_not_at_all(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.additions("cyber_test", "added") is None
+    warehouse.add(spark.range(2), "cyber_test", "added")
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.add(failing(spark.range(9)), "cyber_test", "added")
+    warehouse.add(spark.range(3), "cyber_test", "added")
+    for table in (spark.table("cyber_test.added"), warehouse.additions("cyber_test", "added")):
+        assert sorted((r.version, r.id) for r in table.collect()) == [(1, 0), (1, 1), (3, 0), (3, 1), (3, 2)]

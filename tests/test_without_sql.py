@@ -81,9 +81,8 @@ def test_latest_version_is_stable_and_merge_keeps_newer(spark, mid_root):
     older = silver.withColumn("updated_at", F.lit(None).cast("timestamp")).withColumn(
         "created_at", F.lit(None).cast("timestamp"))
     merged = quality.merge_latest(a, quality.latest_versions(older))
-    kept = merged.drop("versions").exceptAll(a.drop("versions"))
-    assert kept.count() == 0
-    assert merged.where(F.col("versions") < 2).count() == 0
+    assert merged.drop("change").exceptAll(a).count() == 0
+    assert merged.where("change <> 'unchanged'").count() == 0
     newer = silver.withColumn("updated_at", F.lit(dt.datetime(2100, 1, 1)))
     replaced = quality.merge_latest(a, quality.latest_versions(newer))
     assert replaced.where(F.col("updated_at") != F.lit(dt.datetime(2100, 1, 1))).count() == 0
