@@ -9,12 +9,9 @@ stored rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .plans import analytics, bronze, gold, incidents, quality, refresh, silver
+from .plans import analytics, bronze, companies, gold, incidents, quality, refresh, silver, stable_keys
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
@@ -63,7 +60,7 @@ def silver_market(spark: SparkSession, root: str) -> DataFrame:
 # Gold ---------------------------------------------------------------------
 
 def _publish_dim(spark: SparkSession, root: str, attr: str) -> DataFrame:
-    dim = getattr(_build(spark, root).dimensions, attr)
+    dim = getattr(build_dimensions(_build(spark, root).silver_incidents), attr)
     return Warehouse.of(spark).publish(dim.df, GOLD, dim.name)
 
 
@@ -333,6 +330,11 @@ def attack_step_transitions(spark: SparkSession, root: str) -> DataFrame:
     return incidents.attack_step_transitions(_build(spark, root).silver_incidents)
 
 
+def company_master_build(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per company, from all spellings of its name."""
+    return Warehouse.of(spark).publish(companies.company_master(_build(spark, root).silver_incidents), GOLD, "company_master")
+
+
 # Full refresh and stable keys ---------------------------------------------------
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -340,30 +342,17 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_refresh(spark, read_feeds(spark, root), Warehouse.of(spark)).view
 
 
-def stable_key_dimensions(spark: SparkSession, root: str, cutoff: str = "2020-01-01") -> DataFrame:
-    """Keyed dimensions maintained across two builds without moving any key.
+def stable_key_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of all dimension members after two builds, of which the second has later records as well.
 
-    The records created before ``cutoff`` form the first build; the whole feed
-    forms the second, which keeps every first-build key and numbers only new
-    members.  One row per member: dimension, key, attributes as JSON and
-    whether the member existed in the first build.
+    Members of the first build keep their keys in the second, which numbers only new ones.
     """
-    silver_i = _build(spark, root).silver_incidents
-    before = silver_i.where(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
-    first, second = build_dimensions(before), build_dimensions(silver_i)
-    parts = []
-    for old, new in zip(first.all()[1:], second.all()[1:]):
-        attrs = list(old.attributes)
-        members = new.df.select(*attrs)
-        extended = refresh.extend_dimension(old.df, members, old.key, attrs)
-        known = old.df.select(old.key, F.lit(True).alias("in_first_build"))
-        parts.append(extended.join(known, old.key, "left").select(
-            F.lit(old.name).alias("dimension"),
-            F.col(old.key).alias("member_key"),
-            F.to_json(F.struct(*attrs)).alias("member"),
-            F.coalesce(F.col("in_first_build"), F.lit(False)).alias("in_first_build"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    warehouse = _fresh_warehouse(spark)
+    records = read_feeds(spark, root).incidents
+    first = stable_keys.stable_dimensions(warehouse, silver.silver_incidents(records))
+    since = stable_keys.register_versions(warehouse, first)
+    later = records.unionByName(read_table(spark, root, INCIDENT_UPDATES))
+    return stable_keys.member_keys(stable_keys.stable_dimensions(warehouse, silver.silver_incidents(later)), since)
 
 
 # Bronze text repair ----------------------------------------------------------------

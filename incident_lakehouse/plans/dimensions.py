@@ -64,36 +64,33 @@ def company_members(silver_incidents: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(name: str, key: str, members: DataFrame, attributes: tuple[str, ...]) -> Dimension:
-    return Dimension(name, dense_key(members, key, attributes), key, attributes)
+def present_members(silver_incidents: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+    """Distinct attribute tuples that have at least one value."""
+    return silver_incidents.where(any_present(attributes)).select(*attributes).distinct()
 
 
-def dim_company(silver_incidents: DataFrame) -> Dimension:
-    return _keyed("dim_company", "company_key", company_members(silver_incidents), COMPANY_ATTRIBUTES)
+#: Key and attributes of each numbered dimension.
+NUMBERED = {
+    "dim_company": ("company_key", COMPANY_ATTRIBUTES),
+    "dim_country": ("country_key", COUNTRY_ATTRIBUTES),
+    "dim_industry": ("industry_key", INDUSTRY_ATTRIBUTES),
+    "dim_attack": ("attack_key", ATTACK_ATTRIBUTES),
+    "dim_source_quality": ("source_quality_key", SOURCE_QUALITY_ATTRIBUTES),
+}
 
 
-def dim_country(silver_incidents: DataFrame) -> Dimension:
-    members = silver_incidents.where(F.col("country_hq").isNotNull()).select("country_hq").distinct()
-    return _keyed("dim_country", "country_key", members, COUNTRY_ATTRIBUTES)
+def members_of(name: str, silver_incidents: DataFrame) -> DataFrame:
+    """The distinct members of a numbered dimension, without keys."""
+    return company_members(silver_incidents) if name == "dim_company" else present_members(silver_incidents, NUMBERED[name][1])
 
 
-def _any_present_members(silver_incidents: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
-    return silver_incidents.where(any_present(attributes)).select(*attributes).distinct()
+def _numbered(name: str, silver_incidents: DataFrame) -> Dimension:
+    key, attributes = NUMBERED[name]
+    return Dimension(name, dense_key(members_of(name, silver_incidents), key, attributes), key, attributes)
 
 
 def dim_industry(silver_incidents: DataFrame) -> Dimension:
-    members = _any_present_members(silver_incidents, INDUSTRY_ATTRIBUTES)
-    return _keyed("dim_industry", "industry_key", members, INDUSTRY_ATTRIBUTES)
-
-
-def dim_attack(silver_incidents: DataFrame) -> Dimension:
-    members = _any_present_members(silver_incidents, ATTACK_ATTRIBUTES)
-    return _keyed("dim_attack", "attack_key", members, ATTACK_ATTRIBUTES)
-
-
-def dim_source_quality(silver_incidents: DataFrame) -> Dimension:
-    members = _any_present_members(silver_incidents, SOURCE_QUALITY_ATTRIBUTES)
-    return _keyed("dim_source_quality", "source_quality_key", members, SOURCE_QUALITY_ATTRIBUTES)
+    return _numbered("dim_industry", silver_incidents)
 
 
 def dim_date(silver_incidents: DataFrame) -> Dimension:
@@ -135,11 +132,11 @@ class Dimensions:
 
     @cached_property
     def company(self) -> Dimension:
-        return dim_company(self._silver)
+        return _numbered("dim_company", self._silver)
 
     @cached_property
     def country(self) -> Dimension:
-        return dim_country(self._silver)
+        return _numbered("dim_country", self._silver)
 
     @cached_property
     def industry(self) -> Dimension:
@@ -147,11 +144,11 @@ class Dimensions:
 
     @cached_property
     def attack(self) -> Dimension:
-        return dim_attack(self._silver)
+        return _numbered("dim_attack", self._silver)
 
     @cached_property
     def source_quality(self) -> Dimension:
-        return dim_source_quality(self._silver)
+        return _numbered("dim_source_quality", self._silver)
 
     def all(self) -> list[Dimension]:
         return [self.date, self.company, self.country, self.industry, self.attack, self.source_quality]

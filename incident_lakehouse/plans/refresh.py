@@ -79,20 +79,22 @@ def stored_dimensions(warehouse: Warehouse, layer: str, dims: Dimensions) -> Dim
     return Dimensions.of(**stored)
 
 
-def extend_dimension(existing: DataFrame, members: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Keep the keys of ``existing`` members and number new ``members`` after them.
+def new_members(existing: DataFrame, members: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Number the distinct ``members`` that ``existing`` lacks, after its largest key.
 
-    New members are the distinct attribute tuples of ``members`` not yet in
-    ``existing`` (NULL equal to NULL, found with a NULL-safe anti join).  Only
-    they are numbered, by :func:`~incident_lakehouse.operators.keys.dense_key`,
-    and shifted past the largest existing key.
+    Attributes are compared one by one, NULL equal to NULL.  The new members are
+    numbered in attribute order, by :func:`~incident_lakehouse.operators.keys.dense_key`.
     """
     attrs = list(attributes)
     fresh = members.select(*attrs).distinct().alias("n").join(
         existing.select(*attrs).alias("e"), on=_null_safe(attrs), how="left_anti")
     top = existing.agg(F.max(key)).first()[0] or 0
-    added = dense_key(fresh, "_n", attrs).select((F.col("_n") + F.lit(top)).cast("long").alias(key), *attrs)
-    return existing.select(key, *attrs).unionByName(added)
+    return dense_key(fresh, "_n", attrs).select((F.col("_n") + F.lit(top)).cast("long").alias(key), *attrs)
+
+
+def extend_dimension(existing: DataFrame, members: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Keep the keys of ``existing`` members and number new ``members`` after them."""
+    return existing.select(key, *attributes).unionByName(new_members(existing, members, key, attributes))
 
 
 def _null_safe(attrs: Sequence[str]):

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
+from ..session import materialize
 from ..sources.feeds import Feeds
 from . import gold, silver
 from .dimensions import Dimensions, build_dimensions
@@ -34,14 +35,19 @@ class Build:
     def silver_market(self) -> DataFrame:
         return silver.silver_market(self.feeds.market, self.at)
 
+    @cached_property
+    def gold_input(self) -> DataFrame:
+        """The incident columns that Gold reads, cleaned and stored once for all dimensions and the fact."""
+        return materialize(self.silver_incidents.select(*gold.INCIDENT_INPUT), "gold_input")
+
     @cached_property
     def dimensions(self) -> Dimensions:
         """The six keyed dimensions; each is built and written on first use."""
-        return build_dimensions(self.silver_incidents)
+        return build_dimensions(self.gold_input)
 
     @cached_property
     def gold_rows(self) -> DataFrame:
-        return gold.gold_rows(self.silver_incidents, self.silver_losses, self.silver_market,
+        return gold.gold_rows(self.gold_input, self.silver_losses, self.silver_market,
                               self.dimensions, self.at)
 
     @cached_property
