@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, bronze, companies, gold, incidents, quality, refresh, silver, stable_keys
+from .plans import analytics, bronze, companies, gold, incident_store, incidents, quality, refresh, silver, stable_keys
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
 from .schemas import FINANCIAL, INCIDENTS, MARKET
-from .session import materialize, prepare_session, scratch_path
+from .session import prepare_session, scratch_path
 from .sources import notices
 from .sources.feeds import (
     FILE_NOTICES,
@@ -25,6 +25,7 @@ from .sources.feeds import (
     LANDED_FILES,
     LOSS_FEED,
     MARKET_FEED,
+    Feeds,
     read_feeds,
     read_table,
     table_path,
@@ -304,19 +305,27 @@ def fact_key_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version per incident id, merged into the current-state table."""
-    latest = quality.latest_versions(_build(spark, root).silver_incidents)
-    return Warehouse.of(spark).publish(latest, SILVER, "incidents_current")
+    """Latest version per incident id, merged into a current-state table that starts empty."""
+    return quality.merge_delivery(_fresh_warehouse(spark), _build(spark, root).silver_incidents).drop("change")
 
 
 def incident_merge_increment(spark: SparkSession, root: str) -> DataFrame:
     """Merge the later delivery of incident records into the stored current state; say what changed."""
-    warehouse = Warehouse.of(spark)
-    current = incident_latest_version(spark, root)
-    delivered = silver.silver_incidents(read_table(spark, root, INCIDENT_UPDATES))
-    merged = materialize(quality.merge_latest(current, quality.latest_versions(delivered)), "merged")
-    warehouse.publish(merged.drop("change"), SILVER, "incidents_current")
-    return merged.drop("versions")
+    warehouse = _fresh_warehouse(spark)
+    quality.merge_delivery(warehouse, _build(spark, root).silver_incidents)
+    return quality.merge_delivery(warehouse, silver.silver_incidents(read_table(spark, root, INCIDENT_UPDATES))).drop("versions")
+
+
+def gold_change_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored fact at incident grain up to date with later records and all announced files."""
+    warehouse = _fresh_warehouse(spark)
+    b = _build(spark, root)
+    incident_store.apply_delivery(warehouse, b.silver_incidents, b.silver_losses, b.silver_market)
+    ingest_announced(spark, root, warehouse)
+    landed = Build(Feeds(*[ingest.read_bronze(spark, feed) for feed in (INCIDENTS, FINANCIAL, MARKET)]))
+    updates = silver.silver_incidents(read_table(spark, root, INCIDENT_UPDATES))
+    return incident_store.apply_delivery(
+        warehouse, landed.silver_incidents.unionByName(updates), landed.silver_losses, landed.silver_market)
 
 
 def incident_grain_fact(spark: SparkSession, root: str) -> DataFrame:

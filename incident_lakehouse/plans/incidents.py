@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import UNICODE_WHITESPACE
 from .gold import derive_measures
-from .quality import latest_versions
 
 _INCIDENT = ["company_name", "country_hq", "industry_primary", "attack_vector_primary", "incident_date",
              "data_compromised_records", "downtime_hours"]
@@ -18,10 +19,38 @@ _DERIVED = ["days_to_discovery", "days_to_disclosure", "has_financial_impact", "
             "is_data_breach", "is_operational_disruption", "loss_severity_band", "record_breach_band", "severity_band"]
 
 
-def _latest(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Each id's latest row, cut to ``columns`` before any row is moved."""
-    latest = latest_versions(rows.select("incident_id", *columns, "created_at", "updated_at"))
-    return latest.select("incident_id", *columns)
+#: Each feed's record in a state, with the columns that the fact needs of it.
+RECORDS = {"incident": [*_INCIDENT, "discovery_date", "disclosure_date"], "loss": _LOSS, "market": _MARKET}
+
+
+def latest_records(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> DataFrame:
+    """One row per id of any feed: its latest ``incident``, ``loss`` and ``market`` records, NULL without one.
+
+    A record is led by its times and a hash, so the latest one is a maximum.  Maxima
+    of parts merge into the maximum of all: states can be joined with later ones.
+    """
+    parts = []
+    for name, rows in zip(RECORDS, (incidents, losses, market)):
+        values = F.struct(*RECORDS[name])
+        record = F.struct(F.col("updated_at"), F.col("created_at"), F.xxhash64(values).alias("tie"), values.alias("values"))
+        parts.append(rows.where("incident_id IS NOT NULL").select("incident_id", record.alias(name)))
+    return merged_records(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+
+
+def merged_records(states: DataFrame, *by: str, **more: Column) -> DataFrame:
+    """Merge the rows of each id; ``by`` are columns that depend on the id, ``more`` further aggregates."""
+    return states.groupBy(*by, "incident_id").agg(*[F.max(name).alias(name) for name in RECORDS], *[c.alias(name) for name, c in more.items()])
+
+
+def grain_fact(states: DataFrame, *also: str) -> DataFrame:
+    """The fact's columns from the records of each id; ids without an incident record are left out."""
+    known = states.where("incident IS NOT NULL").select(
+        "incident_id", *also, *[F.col(f"{name}.values.{c}").alias(c) for name, columns in RECORDS.items() for c in columns],
+        F.col("loss").isNotNull().alias("has_financial_impact"), F.col("market").isNotNull().alias("has_market_impact"))
+    return derive_measures(known).select("incident_id", *also, *FACT_VALUES)
+
+
+FACT_VALUES = [*_INCIDENT, *_LOSS, *_MARKET, *_DERIVED]
 
 
 def incident_grain_fact(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> DataFrame:
@@ -30,12 +59,7 @@ def incident_grain_fact(incidents: DataFrame, losses: DataFrame, market: DataFra
     Records that were sent again or revised count once, so sums over this table
     are sums over incidents.  Impact records of unknown incidents are left out.
     """
-    rows = (_latest(incidents, [*_INCIDENT, "discovery_date", "disclosure_date"])
-            .join(_latest(losses, _LOSS).withColumn("_loss", F.lit(True)), "incident_id", "left")
-            .join(_latest(market, _MARKET).withColumn("_market", F.lit(True)), "incident_id", "left"))
-    known = rows.withColumns({"has_financial_impact": F.col("_loss").isNotNull(),
-                              "has_market_impact": F.col("_market").isNotNull()})
-    return derive_measures(known).select("incident_id", *_INCIDENT, *_LOSS, *_MARKET, *_DERIVED)
+    return grain_fact(latest_records(incidents, losses, market))
 
 
 def attack_step_transitions(incidents: DataFrame) -> DataFrame:

@@ -127,6 +127,32 @@ class Warehouse:
         paths = [self.version_path(layer, table, n) for n in self.versions(layer, table)]
         return self.spark.read.option("basePath", self.path(layer, table)).parquet(*paths) if paths else None
 
+    def replace_parts(self, df: DataFrame, layer: str, table: str, part: str) -> None:
+        """Store new contents for those parts of a table that ``df`` has rows of; all change at once, the others stay.
+
+        ``part`` is a column of whole numbers with few distinct values.
+        """
+        self.create_layer(layer)
+        self._write(df, layer, table, [part])
+        fields = [f for f in df.schema.fields if f.name != part]
+        now = f"{layer}.{table}_{self.versions(layer, table)[-1]:06d}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {now}")
+        self.spark.sql(f"CREATE TABLE {now} ({columns}, `{part}` INT) USING parquet PARTITIONED BY (`{part}`) LOCATION '{self.path(layer, table)}'")
+        places = " ".join(f"PARTITION (`{part}` = {n}) LOCATION '{path}'" for n, path in self.parts(layer, table, part).items())
+        if places:
+            self.spark.sql(f"ALTER TABLE {now} ADD {places}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM {now}")
+
+    def parts(self, layer: str, table: str, part: str) -> dict[int, str]:
+        """The folder of each part: that of the newest complete version which holds it."""
+        found = {}
+        for version in self.versions(layer, table):
+            folder, files = self._folder(self.version_path(layer, table, version))
+            names = [s.getPath().getName() for s in files.listStatus(folder)]
+            found |= {int(n.split("=")[1]): f"{self.version_path(layer, table, version)}/{n}" for n in names if n.startswith(f"{part}=")}
+        return found
+
     def open_table(self, layer: str, table: str, schema: StructType, partition: str) -> None:
         """Make a table of loads known by name, creating it empty from ``schema`` where it has no files yet.
 
