@@ -247,7 +247,8 @@ def approx_loss_quantiles_by_industry(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_distinct_companies_by_industry(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_distinct_companies_by_industry(_build(spark, root).silver_incidents)
+    b = _build(spark, root)
+    return analytics.approx_distinct_companies_by_industry(b.silver_incidents, b.silver_losses)
 
 
 def data_type_breakdown(spark: SparkSession, root: str) -> DataFrame:

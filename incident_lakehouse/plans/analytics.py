@@ -445,10 +445,17 @@ def approx_loss_quantiles_by_industry(view: DataFrame) -> DataFrame:
     return _approx_quantiles(view, "total_loss_usd", "double")
 
 
-def approx_distinct_companies_by_industry(silver_incidents: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct company names per industry."""
-    return silver_incidents.groupBy("industry_primary").agg(
-        F.approx_count_distinct("company_name", DISTINCT_RSD).cast("double").alias("approx_companies"),
+def approx_distinct_companies_by_industry(silver_incidents: DataFrame, silver_losses: DataFrame) -> DataFrame:
+    """HyperLogLog++ estimate of the companies that lost data or money, per industry.
+
+    A row shows a loss if it counts compromised records, or if its incident has a
+    loss record with a total above 0.  ``rows`` counts all rows of the industry.
+    """
+    lost = silver_losses.where("incident_id IS NOT NULL AND total_loss_usd > 0").select("incident_id").distinct().withColumn("_lost", F.lit(True))
+    rows = silver_incidents.select("incident_id", "industry_primary", "company_name", "data_compromised_records").join(lost, "incident_id", "left")
+    shown = F.coalesce(F.col("_lost"), F.lit(False)) | F.coalesce(F.col("data_compromised_records") > 0, F.lit(False))
+    return rows.groupBy("industry_primary").agg(
+        F.approx_count_distinct(F.when(shown, F.col("company_name")), DISTINCT_RSD).cast("double").alias("approx_companies"),
         F.count(F.lit(1)).alias("rows"),
     )
 

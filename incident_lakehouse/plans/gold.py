@@ -10,15 +10,13 @@ Plan shape:
   partitioned once and the market join reuses that partitioning.  Rows with a
   NULL id can never match, so they are spread over partitions by a
   deterministic salt instead of piling into the partition of NULL.
-* Each dimension lookup broadcasts the dimension only when its counted size is
-  small (:mod:`incident_lakehouse.operators.lookup`); otherwise it shuffles and
-  adaptive execution splits skewed partitions.
+* Spark picks the join of each dimension lookup (:mod:`incident_lakehouse.operators.lookup`).
 * The reporting view's descriptive columns equal the attributes that the key
   lookups matched (a key resolves exactly when the member equals the row's
   attributes), so the view is projected from the same rows that produce the
   fact instead of joining the fact back to every dimension.  Only the company
   lookup changes rows (a NULL and a false public flag both match, doubling the
-  row), and its matched member is carried along.
+  row).  It needs no more than the few companies that have both.
   :func:`star_reporting_view` is the literal star join; tests hold the two equal.
 """
 
@@ -33,13 +31,14 @@ from ..functions import bands
 from ..functions.cleaning import ref
 from ..functions.dates import date_key_sql
 from ..operators.lookup import lookup_key
+from ..session import materialize
 from .dimensions import (
     ATTACK_ATTRIBUTES,
+    COMPANY_ATTRIBUTES,
     DATE_ROLES,
     INDUSTRY_ATTRIBUTES,
     SOURCE_QUALITY_ATTRIBUTES,
     Dimensions,
-    company_members,
     Dimension,
 )
 from .silver import loaded_at
@@ -135,52 +134,41 @@ def impact_rows(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> D
     }).drop("_has_f", "_has_m")
 
 
-def _company_match(df: DataFrame, prefix: str, derive_bands: bool) -> DataFrame:
-    """Add the company lookup columns: name, ticker NULL as '', flag NULL as false, bands."""
-    rev = bands.revenue_band("company_revenue_usd") if derive_bands else F.col("revenue_band")
-    emp = bands.employee_size_band("employee_count") if derive_bands else F.col("employee_size_band")
-    return df.withColumns({
-        f"{prefix}name": F.col("company_name"),
-        f"{prefix}ticker": F.coalesce(F.col("stock_ticker"), F.lit("")),
-        f"{prefix}public": F.coalesce(F.col("is_public_company"), F.lit(False)),
-        f"{prefix}rev": rev,
-        f"{prefix}emp": emp,
-    })
+_COMPANY = {"_name": "company_name", "_ticker": "coalesce(stock_ticker, '')", "_revenue": "revenue_band", "_size": "employee_size_band"}
 
 
-_MATCH = ["name", "ticker", "public", "rev", "emp"]
+def split_companies(rows: DataFrame) -> DataFrame:
+    """Companies that occur without a public flag and with a false one, by name, ticker and bands.
+
+    The lookup reads a NULL flag as false, so their rows match both members.  Such
+    companies are few; they are stored, so that Spark knows how few when it plans the join.
+    """
+    named = rows.where("company_name IS NOT NULL AND is_public_company IS NOT TRUE").selectExpr(
+        *[f"{sql} AS {name}" for name, sql in _COMPANY.items()], "is_public_company IS NULL AS _unknown")
+    both = named.groupBy(*_COMPANY).agg(F.min("_unknown").alias("_some_known"), F.max("_unknown").alias("_some_unknown"))
+    return materialize(both.where("_some_unknown AND NOT _some_known").select(*_COMPANY), "split_companies")
 
 
-def attach_company(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Left-join each row to every company member it matches.
+def attach_company(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Add the company member that each row matches, as ``member_*`` columns.
 
-    A row's NULL public flag reads as false on both sides, so a company with
-    both NULL and false members matches twice and the row doubles, as the
-    lookup rule implies.  The matched member's attributes (and key, when keyed) are
-    kept as ``member_*`` columns.
+    A member has the row's own attributes.  Only a row of a ``split`` company
+    without a true flag matches two, and doubles.  Nameless rows have no member.
     """
     # Rows without a company name never match; a content-hash salt spreads them.
-    name_salt = (F.when(F.col("company_name").isNull(),
-                        F.pmod(F.xxhash64(*[F.col(c) for c in INCIDENT_INPUT]), F.lit(NULL_ID_SPREAD)))
-                 .otherwise(F.lit(0)).cast("int"))
-    left = _company_match(rows, "_l_", derive_bands=True).withColumn("_l_salt", name_salt)
-    keep = [c for c in ("company_key",) if c in members.columns]
-    right = _company_match(members, "_r_", derive_bands=False).select(
-        *[F.col(f"_r_{c}") for c in _MATCH],
-        (F.length(F.col("company_name")) * F.lit(0)).cast("int").alias("_r_salt"),
-        *keep,
-        F.col("company_name").alias("member_company_name"),
-        F.col("stock_ticker").alias("member_stock_ticker"),
-        F.col("is_public_company").alias("member_is_public_company"),
-        F.col("revenue_band").alias("member_revenue_band"),
-        F.col("employee_size_band").alias("member_employee_size_band"),
-    )
-    cond = None
-    for c in (*_MATCH, "salt"):
-        term = F.col(f"_l_{c}") == F.col(f"_r_{c}")
-        cond = term if cond is None else cond & term
-    joined = left.join(right, cond, "left")
-    return joined.drop(*[f"_l_{c}" for c in (*_MATCH, "salt")], *[f"_r_{c}" for c in (*_MATCH, "salt")])
+    salt = (F.when(F.col("company_name").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in INCIDENT_INPUT]), F.lit(NULL_ID_SPREAD)))
+            .otherwise(F.lit(0)).cast("int"))
+    banded = rows.withColumns({"revenue_band": bands.revenue_band("company_revenue_usd"), "employee_size_band": bands.employee_size_band("employee_count")})
+    keyed = banded.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _COMPANY.items()]).withColumn("_company_salt", salt)
+    others = split.select("*", (F.length("_name") * F.lit(0)).cast("int").alias("_company_salt"), F.lit(True).alias("_split"))
+    flag = F.col("is_public_company")
+    flags = F.when(F.col("_split") & ~F.coalesce(flag, F.lit(False)), F.array(F.lit(None).cast("boolean"), F.lit(False))).otherwise(F.array(flag))
+    matched = keyed.join(others, [*_COMPANY, "_company_salt"], "left").withColumn("member_is_public_company", F.explode(flags))
+    named = F.col("company_name").isNotNull()
+    return matched.withColumns({"member_company_name": F.col("company_name"), **{
+        f"member_{c}": F.when(named, F.col(c)) for c in ("stock_ticker", "revenue_band", "employee_size_band")},
+        "member_is_public_company": F.when(named, F.col("member_is_public_company")),
+    }).drop(*_COMPANY, "_company_salt", "_split", "revenue_band", "employee_size_band")
 
 
 def derive_measures(rows: DataFrame, at: Column | None = None) -> DataFrame:
@@ -211,11 +199,13 @@ def gold_rows(
     at: Column | None = None,
 ) -> DataFrame:
     """Rows at fact grain with Silver attributes, matched company and, given dims, keys."""
-    rows = impact_rows(incidents, losses, market)
-    if dims is None:
-        rows = attach_company(rows, company_members(incidents))
-    else:
-        rows = attach_company(rows, dims.company.df)
+    companies = incidents.select(
+        "company_name", "stock_ticker", "is_public_company", bands.revenue_band("company_revenue_usd").alias("revenue_band"),
+        bands.employee_size_band("employee_count").alias("employee_size_band")) if dims is None else dims.company.df
+    rows = attach_company(impact_rows(incidents, losses, market), split_companies(companies))
+    if dims is not None:
+        members = dims.company.df.select("company_key", *[F.col(c).alias(f"member_{c}") for c in COMPANY_ATTRIBUTES])
+        rows = lookup_key(rows, members, "company_key", [f"member_{c}" for c in COMPANY_ATTRIBUTES])
         rows = lookup_key(rows, dims.country.df, "country_key", ["country_hq"], null_safe=False)
         rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
         rows = lookup_key(rows, dims.attack.df, "attack_key", list(ATTACK_ATTRIBUTES))

@@ -42,13 +42,22 @@ def test_approx_quantiles_are_within_rank_tolerance(spark, mid_root):
 
 
 def test_approx_distinct_companies_within_six_percent(spark, mid_root):
-    silver = Build(read_feeds(spark, mid_root)).silver_incidents
-    exact = {r[0]: (r[1], r[2]) for r in silver.groupBy("industry_primary").agg(
-        F.count_distinct("company_name"), F.count(F.lit(1))).collect()}
-    for r in analytics.approx_distinct_companies_by_industry(silver).collect():
-        companies, rows = exact[r.industry_primary]
-        assert r.rows == rows
-        assert abs(r.approx_companies - companies) <= 0.06 * companies + 1e-9
+    """Only companies that lost records or money count; one made-up industry has none of them."""
+    build = Build(read_feeds(spark, mid_root))
+    unhurt = build.silver_incidents.limit(3).withColumns({
+        "industry_primary": F.lit("unhurt"), "data_compromised_records": F.lit(0).cast("long"), "incident_id": F.lit(None).cast("string")})
+    incidents = build.silver_incidents.unionByName(unhurt)
+    hurt = {r[0] for r in build.silver_losses.where("total_loss_usd > 0").select("incident_id").collect()} - {None}
+    companies, rows = defaultdict(set), defaultdict(int)
+    for r in incidents.select("industry_primary", "incident_id", "company_name", "data_compromised_records").collect():
+        rows[r[0]] += 1
+        if r[2] is not None and (r[1] in hurt or (r[3] or 0) > 0):
+            companies[r[0]].add(r[2])
+    got = {r.industry_primary: r for r in analytics.approx_distinct_companies_by_industry(incidents, build.silver_losses).collect()}
+    assert {k: r.rows for k, r in got.items()} == rows and got["unhurt"].approx_companies == 0
+    for industry, r in got.items():
+        exact = len(companies[industry])
+        assert abs(r.approx_companies - exact) <= 0.06 * exact + 1e-9
 
 
 def test_latest_version_matches_brute_force(spark, mid_root):
