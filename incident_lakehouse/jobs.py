@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, bronze, companies, gold, incident_store, incidents, quality, refresh, silver, stable_keys
+from .plans import analytics, bronze, companies, detection, gold, incident_store, incidents, quality, refresh, silver, stable_keys, summaries
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
@@ -267,6 +267,16 @@ def volatility_shift_by_sector(spark: SparkSession, root: str) -> DataFrame:
     return analytics.volatility_shift_by_sector(_build(spark, root).silver_market)
 
 
+def undiscovered_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return detection.undiscovered_share(_build(spark, root).silver_incidents)
+
+
+def rolling_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store monthly summaries of each industry; return those of the twelve months up to each one."""
+    stored = Warehouse.of(spark).publish(summaries.monthly_summaries(_view(spark, root)), GOLD, "monthly_summary")
+    return summaries.rolling_summary(stored)
+
+
 # Quality and integrity -----------------------------------------------------
 
 def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
