@@ -109,6 +109,14 @@ class Warehouse:
             files.delete(folder, True)
         return stored
 
+    def retire(self, layer: str) -> None:
+        """Forget a layer and remove the versions in it that this process wrote."""
+        self.spark.sql(f"DROP SCHEMA IF EXISTS {layer} CASCADE")  # its tables are external, so no file goes with them
+        for path in [p for p in self._written if p.startswith(f"{self.root}/{layer}/")]:
+            for version in self._written.pop(path):
+                folder, files = self._folder(version)
+                files.delete(folder, True)
+
     def add(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows to a table of additions: all of them or, if the write fails, none."""
         self.create_layer(layer)

@@ -61,9 +61,22 @@ def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> Sto
     view = f"{GOLD}.{VIEW_NAME}"
     query = gold.star_view_sql(f"{layer}.fact_cyber_incident", dims, lambda dim: f"{layer}.{dim.name}")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    _retire_builds(warehouse, layer)
     return StoredBuild(build_id, fact, dims, spark.table(view))
 
 
+#: Gold layers of the builds of this process, oldest first, by warehouse.
+_builds: dict[str, list[str]] = {}
+
+
+def _retire_builds(warehouse: Warehouse, newest: str, kept: int = 3) -> None:
+    """Remove this process's older builds; the last few stay for those who still read them."""
+    own = _builds.setdefault(warehouse.root, [])
+    own.append(newest)
+    while len(own) > kept:
+        warehouse.retire(own.pop(0))
+
+
 def refresh_from_bronze(spark: SparkSession, warehouse: Warehouse) -> StoredBuild:
     """Rebuild Silver and Gold from the Bronze tables, so that every loaded record counts."""
     incidents, losses, market = (spark.table(f"{BRONZE}.{feed}").drop(LOAD_COLUMN) for feed in (INCIDENTS, FINANCIAL, MARKET))

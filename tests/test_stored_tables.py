@@ -83,3 +83,14 @@ def test_additions_count_whole_or_not_at_all(spark, tmp_path):
     warehouse.add(spark.range(3), "cyber_test", "added")
     for table in (spark.table("cyber_test.added"), warehouse.additions("cyber_test", "added")):
         assert sorted((r.version, r.id) for r in table.collect()) == [(1, 0), (1, 1), (3, 0), (3, 1), (3, 2)]
+
+
+def test_a_retired_layer_takes_only_its_own_files_along(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    (tmp_path / "cyber_old" / "numbers").mkdir(parents=True)
+    (tmp_path / "cyber_old" / "numbers" / "note.txt").write_text("not written by a warehouse")
+    warehouse.publish(spark.range(2), "cyber_old", "numbers")
+    warehouse.publish(spark.range(2), "cyber_test", "numbers_kept")
+    warehouse.retire("cyber_old")
+    assert [p.name for p in (tmp_path / "cyber_old" / "numbers").iterdir()] == ["note.txt"]
+    assert not spark.catalog.tableExists("cyber_old.numbers") and spark.table("cyber_test.numbers_kept").count() == 2
