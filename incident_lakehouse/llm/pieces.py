@@ -22,6 +22,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -235,13 +236,13 @@ class _Words:
         found = [self.pieces.words.findall(f" {t}") if t else [] for t in texts]
         if len(self.place) > WORDS_KEPT:
             self.forget()
-        new = sorted({w for text in found for w in text}.difference(self.place))
+        new = sorted(set(chain.from_iterable(found)).difference(self.place))
         for word, ids in zip(new, self.pieces.encode(new)):
             self.place[word] = len(self.place)
             self.ids.extend(ids)
             self.ends.append(len(self.ids))
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        places = np.fromiter((self.place[w] for text in found for w in text), np.int64, counts.sum())
+        places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(found)), np.int64, counts.sum())
         self.uses = np.r_[self.uses, np.zeros(len(new), np.int64)] + np.bincount(places, minlength=len(self.place))
         at, total = self.spans(places)
         return np.array(self.ids)[at], np.diff(total[np.r_[0, np.cumsum(counts)]])
