@@ -33,9 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, creating a default.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; it is used as
-    is.  Only when nothing is configured does the job fall back to a folder
-    under the session's warehouse directory, which is shared storage on a
-    cluster as well.
+    is.  Only a local session may do without: it gets a folder below its
+    warehouse directory, which on a cluster need not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,8 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
