@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, bronze, companies, detection, gold, incident_store, incidents, quality, refresh, silver, stable_keys, summaries
+from .plans import analytics, bronze, companies, detection, gold, incident_store, incidents, orphans, quality, refresh, silver, stable_keys, summaries
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
@@ -301,6 +301,11 @@ def orphan_impact_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_impact_rows(feeds[INCIDENTS], {FINANCIAL: feeds[FINANCIAL], MARKET: feeds[MARKET]})
 
 
+def orphan_id_links(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents that orphaned loss and market records most likely belong to, by ids at most one edit apart."""
+    return orphans.orphan_links(orphan_impact_rows(spark, root), _build(spark, root).silver_incidents)
+
+
 def company_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.company_flag_conflicts(_build(spark, root).silver_incidents)
 
