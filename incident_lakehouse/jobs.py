@@ -288,6 +288,11 @@ def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.cast_failure_report(_raw_feeds(spark, root))
 
 
+def frequent_cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Values that cleaning most often fails to read, for the feeds' owners to mend."""
+    return quality.frequent_cast_failures(_raw_feeds(spark, root))
+
+
 def loss_quality_flags_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.loss_quality_flags_summary(_build(spark, root).silver_losses)
 

@@ -87,3 +87,11 @@ def test_refresh_stores_one_build_and_keeps_the_earlier_view_on_failure(spark, f
     with pytest.raises(Exception, match="made to fail"):
         refresh.full_refresh(spark, broken, warehouse)
     assert rows(spark.table("cyber_gold.incident_360_reporting_v").drop("gold_loaded_at")) == want
+
+
+def test_frequent_failures_name_the_values(spark):
+    texts = ["N/A"] * 150 + [" N/A\t"] * 10 + ["n/a"] * 2 + ["~5000"] + [f"~{i}" for i in range(37)] + ["7", "", " ", None] * 50
+    losses = spark.createDataFrame([tuple(t if c == "total_loss_usd" else "yes" if c == "notes" else None for c in FINANCIAL_COLUMNS) for t in texts], text_schema(FINANCIAL_COLUMNS))
+    # Of 200 failures, two are exactly one hundredth.
+    assert rows(quality.frequent_cast_failures({FINANCIAL: losses})) == [("financial_impact", "total_loss_usd", "N/A", 160, 200)]
+    assert ("financial_impact", "total_loss_usd", "n/a", 2, 200) in rows(quality.frequent_cast_failures({FINANCIAL: losses}, share=0.009))
