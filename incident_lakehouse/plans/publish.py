@@ -119,17 +119,29 @@ class Warehouse:
 
     def add(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows to a table of additions: all of them or, if the write fails, none."""
-        self.create_layer(layer)
         self._write(df, layer, table, [])
+        self.name_additions(layer, table)
+
+    def name_additions(self, layer: str, table: str) -> None:
+        """Let the table's name stand for all additions that are stored here."""
+        self.create_layer(layer)
         name, path = f"{layer}.{table}", self.path(layer, table)
-        if not self.spark.catalog.tableExists(name) or self.spark.table(name).columns != [*df.columns, VERSION]:
+        fields = [f for f in self.additions(layer, table).schema.fields if f.name != VERSION]
+        if not self._stands_for(name, path) or self.spark.table(name).columns != [*[f.name for f in fields], VERSION]:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
             self.spark.sql(f"CREATE TABLE {name} ({columns}, {VERSION} INT) USING parquet PARTITIONED BY ({VERSION}) LOCATION '{path}'")
-        for number in self.versions(layer, table):
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({VERSION} = {number}) LOCATION '{self.version_path(layer, table, number)}'")
+        places = " ".join(f"PARTITION ({VERSION} = {n}) LOCATION '{self.version_path(layer, table, n)}'" for n in self.versions(layer, table))
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
         self.spark.catalog.refreshTable(name)
 
+    def _stands_for(self, name: str, path: str) -> bool:
+        """Whether a table of this name exists and lies in this folder."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        place = self.spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()
+        return place is not None and place.data_type.endswith(path)
+
     def additions(self, layer: str, table: str) -> DataFrame | None:
         """All rows of a table of additions, with the number of each one's ``version``; None if there is no such table yet."""
         paths = [self.version_path(layer, table, n) for n in self.versions(layer, table)]

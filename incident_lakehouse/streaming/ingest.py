@@ -78,14 +78,15 @@ def bronze_rows(records: DataFrame, feed: str) -> DataFrame:
     return named.select(*[(parse_timestamp(c) if c in times else empty_as_null(c)).alias(c) for c in columns])
 
 
-def _store(target: IngestionTarget, records: DataFrame, log: DataFrame, load: str) -> None:
+def store_load(target: IngestionTarget, records: DataFrame, log: DataFrame, load: str) -> None:
     """Write the records of good files to Bronze, then the log rows."""
     for feed in FEEDS:
         target.warehouse.write_load(bronze_rows(records, feed), BRONZE, feed, LOAD_COLUMN, load)
     target.warehouse.write_load(log, BRONZE, LOG, LOAD_COLUMN, load)
 
 
-def _log_rows(outcomes: DataFrame, target: IngestionTarget, pipeline: str, run: str, reason: Column) -> DataFrame:
+def log_rows(outcomes: DataFrame, target: IngestionTarget, pipeline: str, run: str, reason: Column) -> DataFrame:
+    """Outcomes of files as rows of the ingestion log; those with a ``reason`` have failed."""
     ok = reason.isNull()
     values = {
         "log_id": F.expr("uuid()"),
@@ -131,8 +132,8 @@ def process_batch(spark: SparkSession, notices: DataFrame, batch_id: int, target
                   F.concat(F.lit("object not found in landing area: "), "file_name"))
             .otherwise(_rejected()))
         log = messages.join(outcomes.drop("path", "target_table"), "message_id", "left")
-        _store(target, records.join(good, "message_id", "left_semi"),
-               _log_rows(log, target, STREAM, str(batch_id), reason), load)
+        store_load(target, records.join(good, "message_id", "left_semi"),
+               log_rows(log, target, STREAM, str(batch_id), reason), load)
     finally:
         for cached in (outcomes, records, messages):
             cached.unpersist()
@@ -181,8 +182,8 @@ def backfill(notices: DataFrame, target: IngestionTarget) -> DataFrame:
         good = outcomes.where(F.col("status") == "SUCCESS").select("path")
         wrong_header = F.when(F.col("target_table").isNotNull() & ~F.col("header_fits"),
                               F.concat(F.lit("header does not name the columns of "), "target_table"))
-        _store(target, records.join(good, "path", "left_semi"),
-               _log_rows(outcomes.withColumns({"file_name": F.col("path"), "message_id": F.lit(None)}),
+        store_load(target, records.join(good, "path", "left_semi"),
+               log_rows(outcomes.withColumns({"file_name": F.col("path"), "message_id": F.lit(None)}),
                          target, BACKFILL, run, F.coalesce(wrong_header, _rejected())), run)
     finally:
         records.unpersist()

@@ -93,15 +93,32 @@ def bind_by_header(records: DataFrame) -> DataFrame:
     })
 
 
+def _fault(kind: str, column: str = "") -> Column:
+    return F.struct(F.lit(kind).alias("fault"), F.lit(column).alias("column_name"))
+
+
+def list_faults(records: DataFrame) -> DataFrame:
+    """Add ``faults``: how a record breaks its feed's layout; NULL for files of no feed.
+
+    A fault names its kind and column.  ``field_count`` stands alone, for a record with a
+    field too many or too few, or whose last field is never closed, so that they can't be
+    counted.  Otherwise each wrong record time is a ``bad_time``.
+    """
+    names = ("created_at", "updated_at")
+    times = {f"_{name}": _per_feed(lambda columns, name=name: F.get("fields", F.lit(columns.index(name)))) for name in names}
+    bad_times = F.array(*[
+        F.when(F.coalesce(F.length(f"_{name}") > 0, F.lit(False)) & parse_timestamp(f"_{name}").isNull(), _fault("bad_time", name))
+        for name in names])
+    uncounted = (F.size("fields") != _per_feed(lambda columns: F.lit(len(columns)))) | F.col("unclosed")
+    return records.withColumns(times).withColumn("faults", F.when(
+        F.col("target_table").isNotNull(),
+        F.when(uncounted, F.array(_fault("field_count"))).otherwise(F.array_compact(bad_times)))).drop(*times)
+
+
 def flag_bad(records: DataFrame) -> DataFrame:
     """Add ``bad``: whether a record breaks its feed's layout; NULL for files of no feed."""
-    times = {f"_{name}": _per_feed(lambda columns, name=name: F.get("fields", F.lit(columns.index(name))))
-             for name in ("created_at", "updated_at")}
-    bad_time = reduce(lambda a, b: a | b, [
-        F.coalesce(F.length(c) > 0, F.lit(False)) & parse_timestamp(c).isNull() for c in times])
-    wrong_width = F.size("fields") != _per_feed(lambda columns: F.lit(len(columns)))
-    return records.withColumns(times).withColumn(
-        "bad", F.when(F.col("target_table").isNotNull(), wrong_width | F.col("unclosed") | bad_time)).drop(*times)
+    return list_faults(records).withColumn(
+        "bad", F.when(F.col("target_table").isNotNull(), F.size("faults") > 0)).drop("faults")
 
 
 def file_outcomes(records: DataFrame, *also: str) -> DataFrame:
