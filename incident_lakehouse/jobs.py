@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, bronze, companies, detection, gold, incident_store, incidents, orphans, quality, refresh, silver, stable_keys, summaries
+from .plans import analytics, bronze, companies, detection, gold, incident_store, incidents, losses, orphans, quality, refresh, silver, stable_keys, summaries
 from .plans.dimensions import build_dimensions
 from .plans.publish import GOLD, SILVER, Warehouse
 from .plans.warehouse import Build
@@ -30,7 +30,7 @@ from .sources.feeds import (
     read_table,
     table_path,
 )
-from .streaming import ingest, landing, running_kpis, silver_stream
+from .streaming import ingest, landing, quarantine, running_kpis, silver_stream
 
 
 def _build(spark: SparkSession, root: str) -> Build:
@@ -385,6 +385,19 @@ def stable_key_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return stable_keys.member_keys(stable_keys.stable_dimensions(warehouse, silver.silver_incidents(later)), since)
 
 
+# Losses over time, and missing ones ---------------------------------------------------
+
+def loss_development_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Known losses of each incident year, as of the end of every year since."""
+    b = _build(spark, root)
+    return losses.loss_development(b.silver_incidents, b.silver_losses)
+
+
+def missing_loss_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """An estimated total beside the stated one, for every loss record."""
+    return losses.estimate_losses(_build(spark, root).silver_losses)
+
+
 # Bronze text repair ----------------------------------------------------------------
 
 def repair_text_lossy(spark: SparkSession, root: str) -> DataFrame:
@@ -459,6 +472,13 @@ def landing_backfill(spark: SparkSession, root: str) -> DataFrame:
     return ingest.backfill(read_table(spark, root, FILE_NOTICES), _landing_target(spark, root, _fresh_warehouse(spark)))
 
 
+def bad_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store the bad records of landed files, load files mended since the last run; the faults still open."""
+    target = _landing_target(spark, root, Warehouse.of(spark))
+    quarantine.review_landed(target)
+    return quarantine.open_faults(target)
+
+
 # Streaming -------------------------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
