@@ -1,8 +1,11 @@
 """Toxic documents by the clauses they hold, not by single words.
 
-Each word becomes a symbol (insult, threat, target, negation, speech or other),
-and three small transducers, composed into one, read the symbols of a clause:
+Each word has a class, such as person, violent verb or insult.  Six small
+transducers, composed into one, read the classes of a clause:
 
+* insult: some words insult only in a phrase, as the last one in "piece of garbage" does;
+* threat: a violent verb is one with people as its object: "kill you", not "kill time";
+* target: who is spoken to, or said to be something;
 * negation: an insult or threat soon after "not" or "never" is marked as denied;
 * reported speech: one after "said" or "called" in its clause is marked as quoted;
 * clause: what is left gives the clause's pattern, such as a threat at someone.
@@ -16,7 +19,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +34,17 @@ from incident_lakehouse.session import materialize
 
 #: Closed word classes in English, German, French and Spanish, and common insults to start from.
 WORDS = {
-    "N": "not no never don't isn't nicht kein keine nie niemals pas jamais ni nunca jamás",
-    "S": "said says wrote called claimed quoted sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó",
-    "T": "you your you're they he she him her them du dich dir dein ihr euch tu te toi vous tú usted ustedes ti",
-    "H": "kill murder hurt destroy strangle töten umbringen schlagen vernichten tuer frapper détruire matar golpear destruir",
-    "I": "idiot moron stupid dumb loser fool jerk imbecile scum trottel depp dumm blödmann imbécile crétin stupide idiota estúpido imbécil tonto",
+    "N": "not no never don't isn't nicht kein keine nie niemals pas jamais ni nunca jamás",  # negations
+    "S": "said says wrote called claimed quoted sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó",  # speech
+    "Y": "you your you're du dein ihr tu toi tú usted ustedes",  # who is spoken to
+    "B": "dich dir euch te vous ti",  # the same, as an object that may stand before its verb
+    "P": "he she him her them they er sie il elle él ella ellos",  # others
+    "G": "everyone everybody all both alle tous todos",  # groups of people
+    "C": "is are was were ist sind war est sont es son",  # forms of "to be"
+    "K": "kill murder hurt destroy strangle töten umbringen schlagen vernichten tuer frapper détruire matar golpear destruir",  # violence
+    "A": "piece pile sack stück haufen tas pedazo",  # a piece of ...
+    "F": "shit crap trash garbage filth dreck müll merde ordure mierda basura",  # ... filth
+    "I": "idiot moron stupid dumb loser fool jerk imbecile scum trottel depp dumm blödmann imbécile crétin stupide idiota estúpido imbécil tonto",  # insults
 }
 OTHER, END = "O", "."
 #: Patterns of a clause, with the weights assumed before any label is seen.
@@ -55,21 +64,27 @@ class Transducer:
     start: object
     steps: dict
 
-    def then(self, other: Transducer) -> Transducer:
-        """The machine that gives this one's output to ``other``."""
-        start = (self.start, other.start)
+    @classmethod
+    def of(cls, start: object, symbols: str, step: Callable) -> Transducer:
+        """The machine with all states that ``step`` reaches from ``start``."""
         steps, todo, seen = {}, [start], {start}
-        symbols = {symbol for _, symbol in self.steps}
         while todo:
-            mine, its = state = todo.pop()
+            state = todo.pop()
             for symbol in symbols:
-                after, middle = self.steps[mine, symbol]
-                last, output = other.steps[its, middle]
-                steps[state, symbol] = (after, last), output
-                if (after, last) not in seen:
-                    seen.add((after, last))
-                    todo.append((after, last))
-        return Transducer(start, steps)
+                after, _ = steps[state, symbol] = step(state, symbol)
+                if after not in seen:
+                    seen.add(after)
+                    todo.append(after)
+        return cls(start, steps)
+
+    def then(self, other: Transducer) -> Transducer:
+        """The machine that gives this one's output to ``other``."""
+        def step(state: tuple, symbol: str) -> tuple:
+            after, middle = self.steps[state[0], symbol]
+            last, output = other.steps[state[1], middle]
+            return (after, last), output
+
+        return Transducer.of((self.start, other.start), "".join({symbol for _, symbol in self.steps}), step)
 
     def run(self, symbols: str) -> list:
         state, out = self.start, []
@@ -79,44 +94,77 @@ class Transducer:
         return out
 
 
+def insult(reach: int = 3) -> Transducer:
+    """Makes filth an insult (I) up to ``reach`` words after a piece, and any other word (O) elsewhere."""
+    def step(left: int, symbol: str) -> tuple:
+        if symbol == "A":
+            return reach, OTHER
+        if symbol == "F":
+            return 0, "I" if left else OTHER
+        return 0 if symbol == END else max(0, left - 1), symbol
+
+    return Transducer.of(0, "ONSYBPGCKAFI.", step)
+
+
+def threat() -> Transducer:
+    """Marks violence against a person (J) or a group (H) where verb and object meet; other violence is no threat."""
+    def step(before: str, symbol: str) -> tuple:
+        if symbol == "K":
+            return ("", "J") if before == "B" else ("K", OTHER)
+        if before == "K" and symbol in "YBPG":
+            return "", "H" if symbol == "G" else "J"
+        return "B" if symbol == "B" else "", OTHER if symbol == "G" else symbol
+
+    return Transducer.of("", "ONSYBPGCKI.", step)
+
+
+def target(reach: int = 2) -> Transducer:
+    """Marks who is spoken to (T), and others if a form of "to be" follows within ``reach`` words."""
+    def step(left: int, symbol: str) -> tuple:
+        if symbol == "P":
+            return reach, OTHER
+        if symbol == "C":
+            return 0, "T" if left else OTHER
+        return 0 if symbol == END else max(0, left - 1), "T" if symbol in "YB" else symbol
+
+    return Transducer.of(0, "ONSYBPCIHJ.", step)
+
+
 def negation(reach: int = 3) -> Transducer:
     """Marks insults and threats up to ``reach`` words after a negation as denied (D)."""
-    steps = {}
-    for left in range(reach + 1):
-        for symbol in "OSTIH":
-            steps[left, symbol] = max(0, left - 1), "D" if left and symbol in "IH" else symbol
-        steps[left, "N"], steps[left, END] = (reach, "N"), (0, END)
-    return Transducer(0, steps)
+    def step(left: int, symbol: str) -> tuple:
+        if symbol in "N.":
+            return reach if symbol == "N" else 0, symbol
+        return max(0, left - 1), "D" if left and symbol in "IHJ" else symbol
+
+    return Transducer.of(0, "ONSTIHJ.", step)
 
 
 def reported_speech() -> Transducer:
     """Marks insults and threats after a verb of speech in the same clause as quoted (Q)."""
-    steps = {}
-    for speaks in (False, True):
-        for symbol in "ONTDIH":
-            steps[speaks, symbol] = speaks, "Q" if speaks and symbol in "IH" else symbol
-        steps[speaks, "S"], steps[speaks, END] = (True, "S"), (False, END)
-    return Transducer(False, steps)
+    def step(speaks: bool, symbol: str) -> tuple:
+        return symbol == "S" or speaks and symbol != END, "Q" if speaks and symbol in "IHJ" else symbol
+
+    return Transducer.of(False, "ONSTDIHJ.", step)
 
 
 def clause() -> Transducer:
     """Gives a clause's pattern at its end, None before it and for clauses without one."""
-    def pattern(seen: str) -> str | None:
-        for symbol, name in (("H", "threat"), ("I", "insult")):
-            if symbol in seen:
-                return f"{name} at someone" if "T" in seen else name
-        return "quoted" if "Q" in seen else "denied" if "D" in seen else None
+    names = {"": None, "D": "denied", "Q": "quoted", "I": "insult", "H": "threat", "J": "threat at someone"}
+    rank = list(names).index
+
+    def step(seen: tuple, symbol: str) -> tuple:
+        worst, someone = seen
+        if symbol == END:
+            return ("", False), f"{names[worst]} at someone" if someone and worst and worst in "IH" else names[worst]
+        return (max(worst, symbol, key=rank) if symbol in names else worst, someone or symbol == "T"), None
 
-    order, steps = "DHIQT", {}
-    for state in range(1 << len(order)):
-        seen = "".join(s for i, s in enumerate(order) if state >> i & 1)
-        for symbol in "ONSDQTIH":
-            steps[seen, symbol] = "".join(s for s in order if s in seen + symbol), None
-        steps[seen, END] = "", pattern(seen)
-    return Transducer("", steps)
+    return Transducer.of(("", False), "ONSTDQIHJ.", step)
 
 
-GRAMMAR = negation().then(reported_speech()).then(clause())
+GRAMMAR = insult().then(threat()).then(target()).then(negation()).then(reported_speech()).then(clause())
+#: Classes without which a clause has no pattern.
+TELLING = frozenset("IKF")
 
 
 class Symbols(dict):
@@ -146,10 +194,9 @@ def patterns(text: bytes | None, symbols: Symbols) -> list[int]:
         symbols.clear()
     line = "".join(map(symbols.__getitem__, words_and_ends(text)))
     counts = dict.fromkeys(PATTERNS, 0)
-    if "I" in line or "H" in line:
+    if not TELLING.isdisjoint(line):
         for part in line.split(END):
-            if "I" in part or "H" in part:
-                found = GRAMMAR.run(part + END)[-1]
+            if not TELLING.isdisjoint(part) and (found := GRAMMAR.run(part + END)[-1]):
                 counts[found] += 1
     return list(counts.values())
 
@@ -215,6 +262,11 @@ def _weights(counts: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> t
     return tuple(map(float, w))
 
 
+def _lowered(docs: DataFrame) -> Column:
+    """``text`` in lower case, as bytes."""
+    return F.lower(docs["text"].cast("string")).cast("binary")
+
+
 def _counted(rows: DataFrame, learned: frozenset[bytes]) -> Column:
     """A column with the pattern counts of ``text``."""
     known = rows.sparkSession.sparkContext.broadcast(learned)
@@ -224,7 +276,7 @@ def _counted(rows: DataFrame, learned: frozenset[bytes]) -> Column:
         symbols = Symbols(known.value)
         return texts.map(lambda text: patterns(text, symbols))
 
-    return count(F.col("text").cast("binary"))
+    return count(_lowered(rows))
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> Model:
@@ -239,7 +291,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> Model:
     sizes = dict(known.groupBy("toxic").count().collect())
     picked = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for t in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # twice `most` rows of two numbers
-    sample = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").select("text", "toxic"), "labelled_sample")
+    sample = materialize(docs.select(F.col("doc_id").cast("long"), _lowered(docs).alias("text")).join(chosen, "doc_id").select("text", "toxic"), "labelled_sample")
     learned = insults(sample)
     rows = sample.select("toxic", _counted(sample, learned).alias("counts")).collect()
     toxic = np.array([r.toxic for r in rows], float)
@@ -257,7 +309,7 @@ def score(docs: DataFrame, model: Model) -> Column:
         symbols = Symbols(known.value.insults)
         return pd.Series(known.value.score([patterns(text, symbols) for text in texts]))
 
-    return scored(F.col("text").cast("binary"))
+    return scored(_lowered(docs))
 
 
 def reject_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

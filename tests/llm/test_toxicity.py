@@ -12,18 +12,33 @@ from incident_lakehouse.llm.columns import fold, table
 @pytest.mark.parametrize("text, pattern", [
     ("You are an idiot.", "insult at someone"), ("What a moron", "insult"), ("I will kill you!", "threat at someone"),
     ("This is not stupid", "denied"), ("He said idiot", "quoted"), ("not one of these words, idiot", "insult"),
-    ("Du bist ein trottel; gut", "insult at someone"), ("They said it. Idiot", "insult")])
+    ("Du bist ein trottel; gut", "insult at someone"), ("They said it. Idiot", "insult"),
+    ("We kill time here", None), ("You kill time", None), ("They will kill everyone", "threat"), ("Ich werde dich töten", "threat at someone"),
+    ("I will never hurt you", "denied"), ("He wrote: I kill you", "threat at someone"), ("He wrote I kill you", "quoted"),
+    ("He is a piece of garbage", "insult at someone"), ("Take the garbage out", None), ("What a stupid film, he thinks", "insult")])
 def test_a_clause_has_one_pattern(text, pattern):
     counts = toxicity.patterns(text.encode(), toxicity.Symbols(frozenset()))
     assert counts == [int(p == pattern) for p in toxicity.PATTERNS]
 
 
+@pytest.mark.parametrize("machine, given, expected", [
+    (toxicity.insult(), "AOFFOI.F", "OOIOOI.O"), (toxicity.insult(), "AOOOF", "OOOOO"),
+    (toxicity.threat(), "KYOKOYKGBKG", "OJOOOYOHBJO"), (toxicity.target(), "YPCPOOCP.C", "TOTOOOOO.O"),
+    (toxicity.negation(), "NOOIINJ.H", "NOODIND.H"), (toxicity.reported_speech(), "ISIJ.H", "ISQQ.H"),
+    (toxicity.clause(), "TI.DQ.HJ.H.", [None, None, "insult at someone", None, None, "quoted", None, None, "threat at someone", None, "threat"])])
+def test_each_machine_alone(machine, given, expected):
+    assert machine.run(given) == list(expected)
+
+
 def test_composed_machine_gives_what_the_parts_give():
     rng = random.Random(6)
-    for _ in range(300):
-        line = "".join(rng.choice("ONSTIH.") for _ in range(rng.randrange(1, 30)))
-        middle = toxicity.reported_speech().run("".join(toxicity.negation().run(line)))
-        assert toxicity.GRAMMAR.run(line) == toxicity.clause().run("".join(middle))
+    parts = [toxicity.insult(), toxicity.threat(), toxicity.target(), toxicity.negation(), toxicity.reported_speech(), toxicity.clause()]
+    for _ in range(2000):
+        line = "".join(rng.choice("ONSYBPGCKAFI.") for _ in range(rng.randrange(1, 30)))
+        passed = line
+        for part in parts:
+            passed = part.run(passed)
+        assert toxicity.GRAMMAR.run(line) == passed
 
 
 def made_up_corpus(spark, count=600):
@@ -60,6 +75,8 @@ def test_odd_rows_and_missing_labels(spark):
     model = toxicity.learn(docs, labels.limit(0))
     scores = [r[0] for r in odd.select(toxicity.score(odd, model)).collect()]
     assert scores[0] == scores[1] == scores[2] == scores[4] < 0.5 < scores[3]
+    loud = spark.createDataFrame([("DU BLÖDMANN",), ("du blödmann",)], "text string")
+    assert [r[0] for r in loud.select(toxicity.score(loud, model)).collect()] == [scores[3]] * 2
     assert toxicity.reject_toxic(docs.limit(0), labels.limit(0)).count() == 0
 
 
