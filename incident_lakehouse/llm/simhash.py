@@ -35,6 +35,8 @@ from incident_lakehouse.session import materialize
 FANOUT = 8
 PAIRS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 1 << 18
+#: Fingerprints with the same two blocks that one task compares at once; larger groups are cut up.
+GROUP_CODES = 1 << 15
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 4, seed: int = 42) -> int:
@@ -153,18 +155,26 @@ def _join_whole(levels: list, level: int, labels: np.ndarray, a: np.ndarray, b:
     _join(labels, tops[heads], nodes)
 
 
-def near_links(codes: DataFrame, distance: int) -> DataFrame:
+def near_links(codes: DataFrame, distance: int, group_codes: int = GROUP_CODES) -> DataFrame:
     """Links that connect all distinct fingerprints within ``distance`` bits of each other.
 
     ``codes`` has one long column ``bits`` without repeats.  Returns ``a``,
     ``b``: within a task each class of near codes is linked to one member, so
-    the output never grows with the square of a class.
+    the output never grows with the square of a class.  A group of more than
+    ``group_codes`` fingerprints is cut into parts by a hash, and each pair of parts
+    becomes a group of its own, so all still meet but no task holds them all.
     """
     edges = np.linspace(0, 64, distance + 3).round().astype(int)
     masks = [((1 << int(hi - lo)) - 1) << int(lo) for lo, hi in zip(edges[:-1], edges[1:])]
     signed = [int(np.uint64(x | y).astype(np.int64)) for x, y in combinations(masks, 2)]
     keys = F.array(*[F.struct(F.lit(i).cast("byte").alias("block"), F.col("bits").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(signed)])
-    dealt = codes.select("bits", F.explode(keys).alias("key")).select("key.block", "key.part", "bits").repartition("block", "part")
+    met = codes.select("bits", F.explode(keys).alias("key")).select("key.block", "key.part", "bits")
+    large = materialize(met.groupBy("block", "part").count().where(F.col("count") > group_codes).select(
+        "block", "part", F.ceil(F.col("count") / group_codes).alias("cuts")), "large_groups")
+    own = F.pmod(F.xxhash64("bits"), F.col("cuts"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda other: F.xxhash64("part", F.least(own, other), F.greatest(own, other)))
+    groups = F.when(F.col("cuts").isNull(), F.array("part")).otherwise(pairs)
+    dealt = met.join(large, ["block", "part"], "left").select("block", F.explode(groups).alias("part"), "bits").repartition("block", "part")
 
     def found(block: np.ndarray, part: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
         codes = bits.view(np.uint64)

@@ -42,8 +42,8 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.fingerprint(None) == simhash.fingerprint(b" \n") == 0
 
 
-@pytest.mark.parametrize("spread", [3, 12, 64])
-def test_near_links_connect_exactly_the_near_codes(spark, spread):
+@pytest.mark.parametrize("spread, group_codes", [(3, 1 << 15), (12, 1 << 15), (64, 1 << 15), (12, 25)])
+def test_near_links_connect_exactly_the_near_codes(spark, spread, group_codes):
     rng = np.random.default_rng(spread)
     centres = rng.integers(0, 1 << 63, 30, dtype=np.uint64) * np.uint64(2)
     codes = set()
@@ -55,7 +55,7 @@ def test_near_links_connect_exactly_the_near_codes(spark, spread):
     arr = np.array(codes)
     near = np.bitwise_count((arr[:, None] ^ arr[None, :]).view(np.uint64)) <= 4
     want = classes(codes, [(codes[i], codes[j]) for i, j in np.argwhere(near) if i < j])
-    found = simhash.near_links(spark.createDataFrame([(c,) for c in codes], "bits long"), 4)
+    found = simhash.near_links(spark.createDataFrame([(c,) for c in codes], "bits long"), 4, group_codes)
     roots = {r.node: r.root for r in components(found).collect()}
     assert {c: roots.get(c, c) for c in codes} == want
 
