@@ -7,7 +7,9 @@ holds the listed keys; the second one the other keys of the corpus that the
 first lets through by mistake; the third the listed keys that the second lets
 through, and so on until none is left.  For every key of the corpus the cascade
 then answers exactly, though it takes only a few bits a listed key, and so the
-pages themselves are judged where they are, without a join.
+pages themselves are judged where they are, without a join.  Lists too long for
+filters of bounded size are cut by a hash of their keys; the pages then pass one
+cascade after the other.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +31,7 @@ from incident_lakehouse.session import materialize
 
 #: Rules of the standing list: host, start of the path, verdict.
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
-#: Filters are sent to every task; lists that would need more are refused.
+#: Filters are sent to every task, no more than about this many bytes at once.
 MOST_BYTES = 256 << 20
 
 
@@ -105,14 +108,17 @@ def cascade(keys: DataFrame) -> Cascade:
     while sizes[0]:
         mistakes = min(0.5, sizes[0] / math.sqrt(2) / max(1, sizes[1])) if not filters else 0.5
         new = Filter(sizes[0], mistakes, len(filters))
-        if sum(f.words.nbytes for f in [*filters, new]) > MOST_BYTES:
-            raise ValueError(f"the list needs filters of more than {MOST_BYTES >> 20} MB; cut it into several lists")
         filters.append(new.fill(inside))
         outside = materialize(outside.where(_check(filters)("one", "two")), "bloom_mistakes")
         inside, outside, sizes = outside, inside, [outside.count(), sizes[0]]
     return Cascade(filters)
 
 
+def _filter_bytes(listed: int, others: int) -> int:
+    """About the size of a cascade: its first filter, and those after it, which take some more bits a listed key."""
+    return math.ceil(listed * (max(1.0, math.log2(math.sqrt(2) * max(1, others) / max(1, listed))) + 4) / math.log(2) / 8)
+
+
 def parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty if it is null or has no ``://``."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -129,44 +135,62 @@ def keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.transform(F.array_sort(pairs), lambda p: p["key"])
 
 
-def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
+def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", most_bytes: int = MOST_BYTES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page by its ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block).  A rule fits
     its host and all hosts below it if the path starts with its own; the longest
     one that fits wins, and of a key listed both ways, block.  URLs that no rule
-    fits get a null ``rule`` and the verdict ``otherwise``.
+    fits get a null ``rule`` and the verdict ``otherwise``.  Filters of more than
+    about ``most_bytes`` are built and used in several turns.
     """
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None) or [0]
     host, path = parts(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path"))
-    known = known.withColumn("keys", keys(F.col("host"), F.col("path"), lengths))
+    own_keys = keys(F.col("host"), F.col("path"), lengths)
     listed = rules.groupBy(F.concat("host", "path").alias("key")).agg(F.max(F.col("verdict") == "block").alias("block"))
-    universe = known.select(F.explode("keys").alias("key")).distinct().join(listed, "key", "left")
+    universe = known.select(F.explode(own_keys).alias("key")).distinct().join(listed, "key", "left")
     universe = materialize(universe.select(*_hashes(F.col("key")), "block"), "url_keys")
-    lists = [cascade(universe.select("one", "two", F.coalesce(F.col("block") == blocked, F.lit(False)).alias("listed"))) for blocked in (True, False)]
-    sent = pages.sparkSession.sparkContext.broadcast(lists)
+    all_keys, blocked, allowed = universe.agg(F.count("*"), F.count_if("block"), F.count_if(~F.col("block"))).first()
+    turns = max(1, math.ceil(sum(_filter_bytes(n, all_keys - n) for n in (blocked, allowed)) / most_bytes))
+    one, two = F.transform("keys", lambda k: _hashes(k)[0]), F.transform("keys", lambda k: _hashes(k)[1])
+    known = known.withColumn("found", F.lit(0))
+    for turn in range(turns):
+        here = universe.where(F.pmod("two", F.lit(turns)) == turn)
+        lists = [cascade(here.select("one", "two", F.coalesce(F.col("block") == block, F.lit(False)).alias("listed"))) for block in (True, False)]
+        sent = pages.sparkSession.sparkContext.broadcast(lists)
+        found = _first_listed(sent, turn, turns)(one, two)
+        earlier = (F.col("found") != 0) & ((F.col("here") == 0) | (F.abs("found") < F.abs("here")))
+        known = known.withColumn("keys", own_keys).withColumn("here", found).withColumn("found", F.when(earlier, F.col("found")).otherwise(F.col("here")))
+        if turn + 1 < turns:
+            known = materialize(known.select("page_id", "host", "path", "found"), "judged_urls")
+            sent.destroy()
+    rule = F.when(F.col("found") != 0, F.element_at("keys", F.abs(F.when(F.col("found") != 0, F.col("found")).otherwise(1))))
+    verdict = F.when(F.col("found") > 0, "block").when(F.col("found") < 0, "allow").otherwise(otherwise)
+    return known.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+
+
+def _first_listed(lists: Broadcast, turn: int, turns: int):
+    """Place of a row's first key that is listed in this turn, from 1; negative if it is allowed, 0 if there is none."""
 
     @F.pandas_udf(T.IntegerType())
     def first(one: pd.Series, two: pd.Series) -> pd.Series:
-        """Place of the first listed key, from 1; negative if it is allowed, 0 if there is none."""
         sizes = one.map(len).to_numpy(dtype=np.int64)
         if not sizes.sum():
             return pd.Series(np.zeros(len(sizes), np.int32))
         flat = [np.concatenate(x.tolist()).astype(np.int64) for x in (one, two)]
-        block, allow = (known.has(*flat) for known in sent.value)
         row = np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
+        if turns > 1:  # a cascade is exact for the keys of its own turn only
+            mine = flat[1] % turns == turn
+            flat, row, place = [x[mine] for x in flat], row[mine], place[mine]
+        block, allow = (known.has(*flat) for known in lists.value)
         found = np.flatnonzero(block | allow)[::-1]
         out = np.zeros(len(sizes), np.int32)
         out[row[found]] = np.where(block[found], place[found], -place[found])  # the last to be written is the first of its row
         return pd.Series(out)
 
-    one, two = F.transform("keys", lambda k: _hashes(k)[0]), F.transform("keys", lambda k: _hashes(k)[1])
-    found = known.withColumn("found", first(one, two))
-    rule = F.when(F.col("found") != 0, F.element_at("keys", F.abs(F.when(F.col("found") != 0, F.col("found")).otherwise(1))))
-    verdict = F.when(F.col("found") > 0, "block").when(F.col("found") < 0, "allow").otherwise(otherwise)
-    return found.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+    return first
 
 
 def _hashes(key: Column) -> tuple[Column, Column]:

@@ -24,9 +24,9 @@ ODD = [None, "", "no scheme.com/en/", "http://", "HTTP://WWW.Example.COM/en/x?y#
        "http://x.net?/es/", "https://É.net/es/ü", "a://b://c.net/fr/", "http://..com//", "http://x.net/es/" + "long" * 20000, "http://net/fr/\nline"]
 
 
-def judged(spark, addresses, rules):
+def judged(spark, addresses, rules, **options):
     pages = spark.createDataFrame([(i % 50, u, "h") for i, u in enumerate(addresses)], "page_id long, url string, host string")
-    got = urls.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
+    got = urls.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), **options)
     return [(r.host, r.path, r.rule, r.verdict) for r in got.collect()]
 
 
@@ -35,13 +35,15 @@ def test_standing_rules_on_odd_addresses(spark):
     assert judged(spark, [], urls.RULES) == []
 
 
-def test_many_rules(spark):
+@pytest.mark.parametrize("most_bytes", [urls.MOST_BYTES, 150])
+def test_many_rules(spark, most_bytes):
     rng = random.Random(11)
     hosts = [".".join(rng.choice("abcd") for _ in range(rng.randrange(1, 5))) for _ in range(300)]
     rules = [(h, rng.choice(["/", "/a", "/a/b/", "/cc/"]), rng.choice(["allow", "block"])) for h in hosts]
     rules = list({(h, p): (h, p, v) for h, p, v in rules}.values())
     addresses = [f"http://{rng.choice('abcdefgh')}.{rng.choice(hosts)}/{rng.choice(['', 'a', 'a/b/c', 'cc/', 'zz'])}" for _ in range(2000)]
-    assert judged(spark, addresses, rules) == [plain(u, rules) for u in addresses]
+    got = judged(spark, addresses, rules, most_bytes=most_bytes)
+    assert sorted(got, key=str) == sorted((plain(u, rules) for u in addresses), key=str)
 
 
 @pytest.mark.parametrize("listed", [0, 1, 40, 3000])
