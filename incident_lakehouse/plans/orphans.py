@@ -3,6 +3,10 @@
 Two ids are at most one edit apart only if they have a form in common: the id
 itself, or the id without one of its characters.  So ids meet in a join on their
 forms, and each pair that meets is compared; no id is compared with all others.
+
+An id has a form more than it has characters, so the forms take many times the
+room of the ids.  Both sides of the join are therefore dealt out by form, and none
+is sent whole to every task, however small its ids were when Spark measured them.
 """
 
 from __future__ import annotations
@@ -27,8 +31,9 @@ def orphan_links(orphans: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     known = incidents.where("incident_id IS NOT NULL").select("incident_id").distinct().withColumn("_known", F.lower("incident_id"))
     lost = orphans.select("feed", F.col("incident_id").alias("orphan_id"), F.col("rows").alias("records"), F.lower("incident_id").alias("_lost"))
-    met = lost.withColumn("_form", F.explode(forms(F.col("_lost")))).join(known.withColumn("_form", F.explode(forms(F.col("_known")))), "_form")
-    edits = F.levenshtein("_lost", "_known", 1).cast("long")
+    known_forms = known.select("incident_id", F.explode(forms(F.col("_known"))).alias("_form"))
+    met = lost.withColumn("_form", F.explode(forms(F.col("_lost")))).join(known_forms.hint("merge"), "_form")
+    edits = F.levenshtein("_lost", F.lower("incident_id"), 1).cast("long")
     near = met.withColumn("edits", edits).where("edits >= 0").select("feed", "orphan_id", "incident_id", "edits", "records").distinct()
     own = Window.partitionBy("feed", "orphan_id")
     nearest = near.withColumn("_least", F.min("edits").over(own)).where("edits = _least")

@@ -32,3 +32,10 @@ def test_links_equal_a_comparison_with_every_incident(spark):
     got = orphan_links(spark.createDataFrame(orphans, "feed string, incident_id string, rows long"), spark.createDataFrame([(i,) for i in incidents], "incident_id string"))
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows)) and set(rows) == want
+
+
+def test_forms_are_never_sent_whole_to_every_task(spark):
+    orphans = spark.createDataFrame([("market_impact", "CYB-0", 1)], "feed string, incident_id string, rows long")
+    links = orphan_links(orphans, spark.createDataFrame([("CYB-01",), ("CYB-77",)], "incident_id string"))
+    assert [r.incident_id for r in links.collect()] == ["CYB-01"]
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
