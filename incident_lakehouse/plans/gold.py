@@ -10,6 +10,10 @@ Plan shape:
   partitioned once and the market join reuses that partitioning.  Rows with a
   NULL id can never match, so they are spread over partitions by a
   deterministic salt instead of piling into the partition of NULL.
+* Keys are looked up before duplicates multiply the rows.  The company, attack and
+  source-quality dimensions can be nearly as large as the incidents, so their lookups
+  would shuffle whole rows; instead each gets rows of a number and the attributes in
+  question, and the keys found return to the incidents by that number.
 * Spark picks the join of each dimension lookup (:mod:`incident_lakehouse.operators.lookup`).
 * The reporting view's descriptive columns equal the attributes that the key
   lookups matched (a key resolves exactly when the member equals the row's
@@ -23,6 +27,7 @@ Plan shape:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +45,7 @@ from .dimensions import (
     SOURCE_QUALITY_ATTRIBUTES,
     Dimensions,
     Dimension,
+    any_present,
 )
 from .silver import loaded_at
 
@@ -96,6 +102,9 @@ INCIDENT_INPUT = [
     *INDUSTRY_ATTRIBUTES, *ATTACK_ATTRIBUTES, *SOURCE_QUALITY_ATTRIBUTES, *INCIDENT_MEASURES,
 ]
 
+# Number of a stored incident row.
+ROW = "_row"
+
 # Buckets over which rows with a NULL incident id are spread.
 NULL_ID_SPREAD = 256
 
@@ -122,7 +131,8 @@ def _matching_salt() -> Column:
 
 def impact_rows(incidents: DataFrame, losses: DataFrame, market: DataFrame) -> DataFrame:
     """Every incident row with each financial and market row of its id (left outer)."""
-    i = incidents.select(*INCIDENT_INPUT).withColumn("_salt", _null_id_salt(INCIDENT_INPUT))
+    numbered = ROW in incidents.columns
+    i = (incidents if numbered else incidents.select(*INCIDENT_INPUT)).withColumn("_salt", _null_id_salt([ROW] if numbered else INCIDENT_INPUT)).drop(ROW)
     f = (losses.where(F.col("incident_id").isNotNull())
          .select("incident_id", *LOSS_MEASURES, _matching_salt().alias("_salt"), F.lit(True).alias("_has_f")))
     m = (market.where(F.col("incident_id").isNotNull())
@@ -156,7 +166,8 @@ def attach_company(rows: DataFrame, split: DataFrame) -> DataFrame:
     without a true flag matches two, and doubles.  Nameless rows have no member.
     """
     # Rows without a company name never match; a content-hash salt spreads them.
-    salt = (F.when(F.col("company_name").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in INCIDENT_INPUT]), F.lit(NULL_ID_SPREAD)))
+    content = [F.col(c) for c in INCIDENT_INPUT if c in rows.columns]
+    salt = (F.when(F.col("company_name").isNull(), F.pmod(F.xxhash64(*content), F.lit(NULL_ID_SPREAD)))
             .otherwise(F.lit(0)).cast("int"))
     banded = rows.withColumns({"revenue_band": bands.revenue_band("company_revenue_usd"), "employee_size_band": bands.employee_size_band("employee_count")})
     keyed = banded.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _COMPANY.items()]).withColumn("_company_salt", salt)
@@ -171,6 +182,34 @@ def attach_company(rows: DataFrame, split: DataFrame) -> DataFrame:
     }).drop(*_COMPANY, "_company_salt", "_split", "revenue_band", "employee_size_band")
 
 
+def number_rows(incidents: DataFrame) -> DataFrame:
+    """The incident columns that Gold reads, stored once with a number for each row."""
+    return materialize(incidents.select(*INCIDENT_INPUT, F.monotonically_increasing_id().alias(ROW)), "gold_input")
+
+
+def attach_keys(incidents: DataFrame, dims: Dimensions) -> DataFrame:
+    """Add the matched company member and the key of each dimension to rows of :func:`number_rows`."""
+    company = [f"member_{c}" for c in COMPANY_ATTRIBUTES]
+    named = incidents.where("company_name IS NOT NULL").select(
+        ROW, "company_name", "stock_ticker", "is_public_company", "company_revenue_usd", "employee_count")
+    members = dims.company.df.select("company_key", *[F.col(c).alias(f"member_{c}") for c in COMPANY_ATTRIBUTES])
+    matched = lookup_key(attach_company(named, split_companies(dims.company.df)).select(ROW, *company), members, "company_key", company)
+    found = [matched.select(ROW, "company_key", "member_is_public_company")]
+    for dim in (dims.attack, dims.source_quality):
+        present = incidents.where(any_present(dim.attributes)).select(ROW, *dim.attributes)
+        found.append(lookup_key(present, dim.df, dim.key, dim.attributes).select(ROW, dim.key))
+    rows = reduce(lambda left, keys: left.join(keys, ROW, "left"), found, incidents)
+    rows = lookup_key(rows, dims.country.df, "country_key", ["country_hq"], null_safe=False)
+    rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
+    is_named = F.col("company_name").isNotNull()
+    return rows.withColumns({
+        "member_company_name": F.col("company_name"),
+        "member_stock_ticker": F.when(is_named, F.col("stock_ticker")),
+        "member_revenue_band": F.when(is_named, bands.revenue_band("company_revenue_usd")),
+        "member_employee_size_band": F.when(is_named, bands.employee_size_band("employee_count")),
+    })
+
+
 def derive_measures(rows: DataFrame, at: Column | None = None) -> DataFrame:
     loss, records, hours = ref("total_loss_usd"), ref("data_compromised_records"), ref("downtime_hours")
     d_inc, d_dis, d_dcl = ref("incident_date"), ref("discovery_date"), ref("disclosure_date")
@@ -199,18 +238,13 @@ def gold_rows(
     at: Column | None = None,
 ) -> DataFrame:
     """Rows at fact grain with Silver attributes, matched company and, given dims, keys."""
+    if dims is not None:
+        numbered = incidents if ROW in incidents.columns else number_rows(incidents)
+        return derive_measures(impact_rows(attach_keys(numbered, dims), losses, market), at)
     companies = incidents.select(
         "company_name", "stock_ticker", "is_public_company", bands.revenue_band("company_revenue_usd").alias("revenue_band"),
-        bands.employee_size_band("employee_count").alias("employee_size_band")) if dims is None else dims.company.df
-    rows = attach_company(impact_rows(incidents, losses, market), split_companies(companies))
-    if dims is not None:
-        members = dims.company.df.select("company_key", *[F.col(c).alias(f"member_{c}") for c in COMPANY_ATTRIBUTES])
-        rows = lookup_key(rows, members, "company_key", [f"member_{c}" for c in COMPANY_ATTRIBUTES])
-        rows = lookup_key(rows, dims.country.df, "country_key", ["country_hq"], null_safe=False)
-        rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
-        rows = lookup_key(rows, dims.attack.df, "attack_key", list(ATTACK_ATTRIBUTES))
-        rows = lookup_key(rows, dims.source_quality.df, "source_quality_key", list(SOURCE_QUALITY_ATTRIBUTES))
-    return derive_measures(rows, at)
+        bands.employee_size_band("employee_count").alias("employee_size_band"))
+    return derive_measures(attach_company(impact_rows(incidents, losses, market), split_companies(companies)), at)
 
 
 def fact_cyber_incident(rows: DataFrame) -> DataFrame:
@@ -240,9 +274,9 @@ def _view_descriptive() -> list[str]:
     return [f"{_VIEW_SQL.get(c, ref(c))} AS {c}" for c in VIEW_DESCRIPTIVE_COLUMNS]
 
 
-def reporting_view(rows: DataFrame) -> DataFrame:
-    """The 76-column reporting view from :func:`gold_rows` built with dimensions."""
-    return rows.selectExpr(*_view_descriptive(), *KEY_COLUMNS, "gold_loaded_at")
+def reporting_view(rows: DataFrame, *also: str) -> DataFrame:
+    """The 76-column reporting view from :func:`gold_rows` built with dimensions, and columns that are wanted ``also``."""
+    return rows.selectExpr(*_view_descriptive(), *KEY_COLUMNS, "gold_loaded_at", *also)
 
 
 def reporting_rows(

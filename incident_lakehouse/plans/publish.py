@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..session import checkpoint_root
+from ..session import COMPRESSION, checkpoint_root
 
 BRONZE = "cyber_bronze"
 SILVER = "cyber_silver"
@@ -74,7 +74,7 @@ class Warehouse:
         """Store a new version; its number is used by no earlier write, complete or not."""
         number = max(self.versions(layer, table, complete=False), default=0) + 1
         path = self.version_path(layer, table, number)
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
         self._written.setdefault(self.path(layer, table), []).append(path)
         return path
 
@@ -188,7 +188,7 @@ class Warehouse:
     def write_load(self, df: DataFrame, layer: str, table: str, partition: str, load: str) -> None:
         """Store one load of an opened table; the same load written again replaces itself."""
         name = f"{layer}.{table}"
-        df.write.mode("overwrite").parquet(f"{self._newest(layer, table)}/{partition}={load}")
+        df.write.mode("overwrite").parquet(f"{self._newest(layer, table)}/{partition}={load}", compression=COMPRESSION)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition}` = '{load}')")
         self.spark.catalog.refreshTable(name)
 

@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from ..session import materialize
 from ..sources.feeds import Feeds
 from . import gold, silver
 from .dimensions import Dimensions, build_dimensions
@@ -38,7 +37,7 @@ class Build:
     @cached_property
     def gold_input(self) -> DataFrame:
         """The incident columns that Gold reads, cleaned and stored once for all dimensions and the fact."""
-        return materialize(self.silver_incidents.select(*gold.INCIDENT_INPUT), "gold_input")
+        return gold.number_rows(self.silver_incidents)
 
     @cached_property
     def dimensions(self) -> Dimensions:

@@ -55,6 +55,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/incident_lakehouse/{name}/{uuid.uuid4().hex}"
 
 
+#: How stored tables are compressed: tighter than Spark's default, to spare disk and network.
+COMPRESSION = "zstd"
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
@@ -62,7 +66,7 @@ def materialize(df, name: str):
     recomputing them, and a lost executor cannot change them.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)
 
 

@@ -52,3 +52,22 @@ def test_shuffled_incident_joins_hash_on_the_salt(spark, small_root):
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
     assert joins
     assert all("_salt" in line for line in joins), joins
+
+
+def test_lookups_of_large_dimensions_carry_no_measures(spark, small_root):
+    """With dimensions too large to broadcast, rows dealt out by attributes hold little else."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.reporting_view_build(spark, small_root)._jdf.queryExecution().sparkPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    joins, nodes = [], [plan]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if "Join" in node.nodeName():
+            joins.append((node.leftKeys().mkString(), node.left().output().mkString(",")))
+    lookups = [rows for keys, rows in joins if any(c in keys for c in ("attack_chain", "quality_grade", "member_company_name"))]
+    assert len(lookups) == 3
+    assert not any("total_loss_usd" in rows or "downtime_hours" in rows for rows in lookups)
