@@ -30,6 +30,7 @@ from .publish import BRONZE, GOLD, SILVER, Warehouse
 from .warehouse import Build
 
 VIEW_NAME = "incident_360_reporting_v"
+VIEW_ROWS = "incident_360_reporting"
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,13 @@ class StoredBuild:
     view: DataFrame
 
 
-def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> StoredBuild:
+def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse, store_view: bool = True) -> StoredBuild:
     """Rebuild Silver, the six dimensions, the fact and the reporting view.
 
     ``feeds`` are raw feeds or Bronze tables; Silver's rules take either.  The
     view is stored in the catalog and outlasts the session wherever the catalog does.
+    With ``store_view`` its rows are stored beside the fact, so that reading it joins
+    nothing; without, it joins the fact to its dimensions whenever it is read.
     Silver is written once; the dimensions and the fact read the stored Silver
     tables, so the feeds are cleaned a single time.
     """
@@ -56,10 +59,14 @@ def full_refresh(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> Sto
     layer = f"{GOLD}_build_{build_id}"
     dims = stored_dimensions(warehouse, layer, build_dimensions(silver_i))
     rows = gold.gold_rows(silver_i, silver_l, silver_m, dims)
+    if store_view:
+        # These rows have all columns of the fact, which is taken from them instead of being joined again.
+        rows = warehouse.publish(gold.reporting_view(rows, "is_public_company"), layer, VIEW_ROWS)
     fact = warehouse.publish(gold.fact_cyber_incident(rows), layer, "fact_cyber_incident")
     warehouse.create_layer(GOLD)
     view = f"{GOLD}.{VIEW_NAME}"
-    query = gold.star_view_sql(f"{layer}.fact_cyber_incident", dims, lambda dim: f"{layer}.{dim.name}")
+    query = (f"SELECT {', '.join(gold.VIEW_COLUMNS)} FROM {layer}.{VIEW_ROWS}" if store_view
+             else gold.star_view_sql(f"{layer}.fact_cyber_incident", dims, lambda dim: f"{layer}.{dim.name}"))
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
     _retire_builds(warehouse, layer)
     return StoredBuild(build_id, fact, dims, spark.table(view))
@@ -80,7 +87,7 @@ def _retire_builds(warehouse: Warehouse, newest: str, kept: int = 3) -> None:
 def refresh_from_bronze(spark: SparkSession, warehouse: Warehouse) -> StoredBuild:
     """Rebuild Silver and Gold from the Bronze tables, so that every loaded record counts."""
     incidents, losses, market = (spark.table(f"{BRONZE}.{feed}").drop(LOAD_COLUMN) for feed in (INCIDENTS, FINANCIAL, MARKET))
-    return full_refresh(spark, Feeds(incidents, losses, market), warehouse)
+    return full_refresh(spark, Feeds(incidents, losses, market), warehouse, store_view=False)
 
 
 def stored_dimensions(warehouse: Warehouse, layer: str, dims: Dimensions) -> Dimensions:

@@ -71,3 +71,16 @@ def test_lookups_of_large_dimensions_carry_no_measures(spark, small_root):
     lookups = [rows for keys, rows in joins if any(c in keys for c in ("attack_chain", "quality_grade", "member_company_name"))]
     assert len(lookups) == 3
     assert not any("total_loss_usd" in rows or "downtime_hours" in rows for rows in lookups)
+
+
+def test_a_stored_reporting_view_is_read_without_joins(spark, small_root):
+    from incident_lakehouse.plans import gold, refresh
+    from incident_lakehouse.plans.publish import Warehouse
+    from incident_lakehouse.session import scratch_path
+    from incident_lakehouse.sources.feeds import read_feeds
+
+    build = refresh.full_refresh(spark, read_feeds(spark, small_root), Warehouse(spark, scratch_path(spark, "warehouse")))
+    assert "Join" not in plan_text(build.view)
+    star = gold.star_reporting_view(build.fact, build.dimensions)
+    assert build.view.columns == star.columns
+    assert build.view.exceptAll(star).isEmpty() and star.exceptAll(build.view).isEmpty()
