@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .incidents import FACT_VALUES, RECORDS, grain_fact, latest_records, merged_records
+from .incidents import FACT_VALUES, RECORDS, grain_fact, grain_values, latest_records, merged_records
 from .publish import GOLD, Warehouse
 
 STORE = "incident_store"
@@ -51,8 +51,9 @@ def _write(warehouse: Warehouse, delivered: DataFrame, stored: DataFrame | None)
         states = delivered.unionByName(stored.select(*delivered.columns, "fact"), allowMissingColumns=True)
         merged = materialize(merged_records(states, "bucket", before=F.first("fact", ignorenulls=True)), "merged_incidents")
         change = F.when(F.col("before").isNull(), "inserted").when(F.col("before").eqNullSafe(F.col("fact")), "unchanged").otherwise("changed")
-    facts = grain_fact(merged).select("incident_id", F.struct(*FACT_VALUES).alias("fact"))
-    rows = merged.join(facts, "incident_id", "left").select("incident_id", *RECORDS, "fact", change.alias("change"), "bucket")
+    facts = grain_values(merged, *[c for c in merged.columns if c != "incident_id"]).withColumn(
+        "fact", F.when(F.col("incident").isNotNull(), F.struct(*FACT_VALUES)))
+    rows = facts.select("incident_id", *RECORDS, "fact", change.alias("change"), "bucket")
     warehouse.replace_parts(rows.repartition("bucket"), GOLD, STORE, "bucket")
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {GOLD}.{FACT} AS SELECT incident_id, fact.* FROM {GOLD}.{STORE} WHERE fact IS NOT NULL")
 

@@ -44,7 +44,12 @@ def merged_records(states: DataFrame, *by: str, **more: Column) -> DataFrame:
 
 def grain_fact(states: DataFrame, *also: str) -> DataFrame:
     """The fact's columns from the records of each id; ids without an incident record are left out."""
-    known = states.where("incident IS NOT NULL").select(
+    return grain_values(states.where("incident IS NOT NULL"), *also)
+
+
+def grain_values(states: DataFrame, *also: str) -> DataFrame:
+    """The fact's columns from the records of each id, which mean nothing for ids without an incident record."""
+    known = states.select(
         "incident_id", *also, *[F.col(f"{name}.values.{c}").alias(c) for name, columns in RECORDS.items() for c in columns],
         F.col("loss").isNotNull().alias("has_financial_impact"), F.col("market").isNotNull().alias("has_market_impact"))
     return derive_measures(known).select("incident_id", *also, *FACT_VALUES)

@@ -64,3 +64,18 @@ def test_a_failed_delivery_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         apply_delivery(warehouse, incidents.withColumn("country_hq", F.raise_error(F.lit("made to fail")).cast("string")), losses, market, buckets=2)
     assert as_set(spark.table("cyber_gold.incident_fact")) == kept
+
+
+def test_a_delivery_is_written_without_joining_it_to_itself(spark, small_root):
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    from incident_lakehouse import jobs
+    from incident_lakehouse.plans import incident_store, incidents
+
+    b, written = jobs._build(spark, small_root), []
+    delivered = incidents.latest_records(b.silver_incidents, b.silver_losses, b.silver_market).withColumn("bucket", F.lit(0))
+    warehouse = SimpleNamespace(replace_parts=lambda rows, *_: written.append(rows), spark=SimpleNamespace(sql=lambda _: None))
+    incident_store._write(warehouse, delivered, None)
+    assert "Join" not in written[0]._jdf.queryExecution().executedPlan().toString()
