@@ -12,8 +12,8 @@ Plan shape:
   deterministic salt instead of piling into the partition of NULL.
 * Keys are looked up before duplicates multiply the rows.  The company, attack and
   source-quality dimensions can be nearly as large as the incidents, so their lookups
-  would shuffle whole rows; instead each gets rows of a number and the attributes in
-  question, and the keys found return to the incidents by that number.
+  would shuffle whole rows; instead each gets rows of a number and a digest of the
+  attributes in question, and the keys found return to the incidents by that number.
 * Spark picks the join of each dimension lookup (:mod:`incident_lakehouse.operators.lookup`).
 * The reporting view's descriptive columns equal the attributes that the key
   lookups matched (a key resolves exactly when the member equals the row's
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..functions.cleaning import ref
 from ..functions.dates import date_key_sql
-from ..operators.lookup import lookup_key
+from ..operators.lookup import lookup_key, lookup_key_by_digest
 from ..session import materialize
 from .dimensions import (
     ATTACK_ATTRIBUTES,
@@ -193,14 +193,15 @@ def attach_keys(incidents: DataFrame, dims: Dimensions) -> DataFrame:
     named = incidents.where("company_name IS NOT NULL").select(
         ROW, "company_name", "stock_ticker", "is_public_company", "company_revenue_usd", "employee_count")
     members = dims.company.df.select("company_key", *[F.col(c).alias(f"member_{c}") for c in COMPANY_ATTRIBUTES])
-    matched = lookup_key(attach_company(named, split_companies(dims.company.df)).select(ROW, *company), members, "company_key", company)
-    found = [matched.select(ROW, "company_key", "member_is_public_company")]
+    matched = attach_company(named, split_companies(dims.company.df)).select(ROW, *company, F.col("member_is_public_company").alias("_flag"))
+    found = [lookup_key_by_digest(matched, members, "company_key", company).withColumnRenamed("_flag", "member_is_public_company")]
     for dim in (dims.attack, dims.source_quality):
         present = incidents.where(any_present(dim.attributes)).select(ROW, *dim.attributes)
-        found.append(lookup_key(present, dim.df, dim.key, dim.attributes).select(ROW, dim.key))
-    rows = reduce(lambda left, keys: left.join(keys, ROW, "left"), found, incidents)
-    rows = lookup_key(rows, dims.country.df, "country_key", ["country_hq"], null_safe=False)
+        found.append(lookup_key_by_digest(present, dim.df, dim.key, dim.attributes))
+    # Countries and industries are few: with their keys found first, a fact's rows move without the names.
+    rows = lookup_key(incidents, dims.country.df, "country_key", ["country_hq"], null_safe=False)
     rows = lookup_key(rows, dims.industry.df, "industry_key", list(INDUSTRY_ATTRIBUTES))
+    rows = reduce(lambda left, keys: left.join(keys, ROW, "left"), found, rows)
     is_named = F.col("company_name").isNotNull()
     return rows.withColumns({
         "member_company_name": F.col("company_name"),

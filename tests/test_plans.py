@@ -54,8 +54,8 @@ def test_shuffled_incident_joins_hash_on_the_salt(spark, small_root):
     assert all("_salt" in line for line in joins), joins
 
 
-def test_lookups_of_large_dimensions_carry_no_measures(spark, small_root):
-    """With dimensions too large to broadcast, rows dealt out by attributes hold little else."""
+def lookups_of_large_dimensions(spark, small_root) -> list[tuple[str, str]]:
+    """Output and types of the rows that look keys up where dimensions are too large to broadcast."""
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -67,12 +67,34 @@ def test_lookups_of_large_dimensions_carry_no_measures(spark, small_root):
         node = nodes.pop()
         nodes += [node.children().apply(i) for i in range(node.children().size())]
         if "Join" in node.nodeName():
-            joins.append((node.leftKeys().mkString(), node.left().output().mkString(",")))
-    lookups = [rows for keys, rows in joins if any(c in keys for c in ("attack_chain", "quality_grade", "member_company_name"))]
+            joins.append((node.leftKeys().mkString(), node.left().output().mkString(","), node.left().schema().simpleString()))
+    return [rows for keys, *rows in joins if any(c in keys for c in ("attack_chain", "quality_grade", "member_company_name"))]
+
+
+def test_lookups_of_large_dimensions_carry_no_measures(spark, small_root):
+    """With dimensions too large to broadcast, rows dealt out by attributes hold little else."""
+    lookups = [rows for rows, _ in lookups_of_large_dimensions(spark, small_root)]
     assert len(lookups) == 3
     assert not any("total_loss_usd" in rows or "downtime_hours" in rows for rows in lookups)
 
 
+def test_lookups_of_large_dimensions_carry_no_text(spark, small_root):
+    types = [types for _, types in lookups_of_large_dimensions(spark, small_root)]
+    assert len(types) == 3 and not any("string" in t for t in types)
+
+
+def test_lookups_by_digest_find_the_same_keys(spark):
+    from incident_lakehouse.operators.lookup import lookup_key, lookup_key_by_digest
+
+    values = [("a", None, 0.0), (None, "a", 0.0), ("a", "", None), ("", "a", None), ("ab", "c", float("nan")), ("a", "bc", float("nan")), (None, None, None)]
+    dim = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "key long, x string, y string, z double")
+    facts = spark.createDataFrame([(i, *v) for i, v in enumerate([*values, ("a", None, -0.0), ("new", None, None)])], "row long, x string, y string, z double")
+    got = lookup_key_by_digest(facts, dim, "key", ["x", "y", "z"])
+    want = lookup_key(facts, dim, "key", ["x", "y", "z"]).select("row", "key")
+    assert sorted(got.collect(), key=lambda r: r.row) == sorted(want.collect(), key=lambda r: r.row)
+    assert got.where("key is null").count() == 1
+
+
 def test_a_stored_reporting_view_is_read_without_joins(spark, small_root):
     from incident_lakehouse.plans import gold, refresh
     from incident_lakehouse.plans.publish import Warehouse
