@@ -33,7 +33,8 @@ from incident_lakehouse.llm.components import components
 from incident_lakehouse.session import materialize
 
 FANOUT = 8
-PAIRS_AT_ONCE = 1 << 16
+#: Pairs of tree nodes opened at once. Each may give the square of FANOUT new ones, all held until they are searched.
+PAIRS_AT_ONCE = 1 << 13
 ROWS_AT_ONCE = 1 << 18
 #: Fingerprints with the same two blocks that one task compares at once; larger groups are cut up.
 GROUP_CODES = 1 << 15

@@ -1,5 +1,7 @@
 """Near-duplicate groups against all pairs of fingerprints, and the cases with odd rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 import xxhash
@@ -74,3 +76,20 @@ def test_groups_and_kept_rows_with_odd_rows(spark):
         [(4, rows[1][1]), (1, None), (7, rows[8][1]), (7, rows[9][1]), (None, "no id at all")], key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_a_dense_group_is_searched_in_little_memory():
+    """Thousands of near copies make most pairs of nodes worth opening."""
+    rng = np.random.default_rng(0)
+    flips = np.zeros(5000, np.uint64)
+    for _ in range(8):
+        flips ^= np.uint64(1) << rng.integers(0, 64, len(flips)).astype(np.uint64)
+    codes = np.unique(flips)
+    codes = codes[np.argsort(simhash.gray_rank(codes))]
+    tracemalloc.start()
+    try:
+        simhash.near_classes(codes, np.array([len(codes)]), 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
