@@ -4,6 +4,9 @@ Words come as numbers: the frequent ones first, in the order of their frequency
 classes, then one number for each spelling class of all other words.  The output
 is the probability of the next word's class times that of the word in its class.
 For a spelling class the second factor is not the network's business.
+
+Weights and slopes of the two gates and the new state lie one after the other, and
+large arrays are changed in place: most of the time goes into moving memory.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ WINDOW = 32
 TRAINING_LANES = 64, 256
 STEPS = 200
 MOST_LANES = 512
-OUTPUTS_AT_ONCE = 1 << 15
+OUTPUTS_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -38,7 +41,7 @@ class Network:
             return rng.normal(scale=0.1, size=shape)
 
         weights = {
-            "input": small(len(counts), 3 * HIDDEN), "state": small(HIDDEN, 3 * HIDDEN), "classes": small(HIDDEN, len(shares)) * 0.1, "class_bias": shares - shares.max(),
+            "input": np.stack(np.split(small(len(counts), 3 * HIDDEN), 3, 1)), "state": np.stack(np.split(small(HIDDEN, 3 * HIDDEN), 3, 1)), "classes": small(HIDDEN, len(shares)) * 0.1, "class_bias": shares - shares.max(),
             "words": small(frequent, HIDDEN) * 0.1, "word_bias": np.log(counts[:frequent] + 0.5)}
         return cls(ends, {k: v.astype(np.float32) for k, v in weights.items()})
 
@@ -53,11 +56,19 @@ class Network:
 
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after one more word in each lane, with what the way back needs."""
-        given, kept = self.weights["input"][words], state @ self.weights["state"]
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])))
-        reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
-        return new + update * (state - new), reset, update, new, kept[:, 2 * HIDDEN:]
+        given, kept = np.take(self.weights["input"], words, 1), state @ self.weights["state"]
+        gates = given[:2]
+        gates += kept[:2]
+        np.exp(np.negative(gates, gates), gates)
+        gates += 1
+        reset, update = np.reciprocal(gates, gates)
+        new = given[2]
+        new += reset * kept[2]
+        np.tanh(new, new)
+        after = state - new
+        after *= update
+        after += new
+        return after, reset, update, new, kept[2]
 
     def classes_of(self, words: np.ndarray) -> np.ndarray:
         frequent = int(self.ends[-1])
@@ -65,35 +76,30 @@ class Network:
 
     def output(self, states: np.ndarray, words: np.ndarray, back: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each word after its state; with ``back``, also the slope of their sum by state."""
-        w, of, rows = self.weights, self.classes_of(words), np.arange(len(words))
-        scores = states @ w["classes"] + w["class_bias"]
-        scores -= scores.max(1, keepdims=True)
-        odds = np.exp(scores)
-        total = odds.sum(1)
-        logs, slope = scores[rows, of] - np.log(total), None
+        w, of = self.weights, self.classes_of(words)
+        order = np.argsort(of.astype(np.uint16), kind="stable")  # words of one class side by side
+        states, words, of = np.take(states, order, 0), words[order], of[order]
+        logs, odds, scale = _softmax(states, w["classes"], w["class_bias"], of)
         if back is not None:
-            off = -odds / total[:, None]
-            off[rows, of] += 1
-            slope, back["classes"], back["class_bias"] = off @ w["classes"].T, states.T @ off, off.sum(0)
+            by_state, back["classes"], back["class_bias"] = odds @ w["classes"].T * scale[:, None], (states * scale[:, None]).T @ odds, scale @ odds
             back["words"], back["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(of, kind="stable")
-        bounds = np.searchsorted(of[order], np.arange(len(self.ends) + 1))
-        for k, (low, high) in enumerate(zip(np.r_[0, self.ends[:-1]], self.ends)):
-            some = order[bounds[k]: bounds[k + 1]]
-            if high - low < 2 or not len(some):
+        bounds = np.searchsorted(of, np.arange(len(self.ends) + 1)).tolist()
+        ends = self.ends.tolist()
+        for k, (low, high) in enumerate(zip([0, *ends], ends)):
+            some = slice(bounds[k], bounds[k + 1])
+            if high - low < 2 or some.start == some.stop:
                 continue
-            part, own = states[some], np.arange(len(some))
-            scores = part @ w["words"][low:high].T + w["word_bias"][low:high]
-            scores -= scores.max(1, keepdims=True)
-            odds = np.exp(scores)
-            total = odds.sum(1)
-            logs[some] += scores[own, words[some] - low] - np.log(total)
+            more, odds, scale = _softmax(states[some], w["words"][low:high].T, w["word_bias"][low:high], words[some] - low)
+            logs[some] += more
             if back is not None:
-                off = -odds / total[:, None]
-                off[own, words[some] - low] += 1
-                slope[some] += off @ w["words"][low:high]
-                back["words"][low:high], back["word_bias"][low:high] = off.T @ part, off.sum(0)
-        return logs, slope
+                by_state[some] += odds @ w["words"][low:high] * scale[:, None]
+                back["words"][low:high], back["word_bias"][low:high] = odds.T @ (states[some] * scale[:, None]), scale @ odds
+        placed, slope = np.empty_like(logs), None
+        placed[order] = logs
+        if back is not None:
+            slope = np.empty_like(by_state)
+            slope[order] = by_state
+        return placed, slope
 
     def train(self, texts: list[np.ndarray], rate: float = 0.004) -> None:
         """One pass over the texts: truncated backpropagation, with the state carried from window to window."""
@@ -103,14 +109,23 @@ class Network:
         for number in range(count):
             some = slice(number * WINDOW, (number + 1) * WINDOW)
             slopes, state = self.slopes(words[some], starts[some], state)
-            size = max(1, (words[some] >= 0).sum())
-            pace = rate * (1 - number / count) * np.sqrt(1 - 0.99 ** (number + 1)) / (1 - 0.9 ** (number + 1))
+            # Plain numbers, since numpy's own would turn the weights into double precision.
+            size = max(1, int((words[some] >= 0).sum()))
+            pace = rate * (1 - number / count) * (1 - 0.99 ** (number + 1)) ** 0.5 / (1 - 0.9 ** (number + 1))
             for k, slope in slopes.items():
                 first, second = moments[k]
-                slope = slope / size
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope * slope - second)
-                self.weights[k] += (pace * first / (np.sqrt(second) + 1e-6)).astype(np.float32)
+                slope /= size
+                first *= 0.9
+                first += 0.1 * slope
+                slope *= slope
+                slope *= 0.01
+                second *= 0.99
+                second += slope
+                change = np.sqrt(second)
+                change += 1e-6
+                np.divide(first, change, change)
+                change *= pace
+                self.weights[k] += change
 
     def slopes(self, words: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slope of the log probability of a window by each weight, and the state after the window."""
@@ -124,22 +139,36 @@ class Network:
         _, by_state = self.output(np.stack(before)[there], words[there], back)
         slope = np.zeros((*words.shape, HIDDEN), np.float32)
         slope[there] = by_state
-        by_step = np.zeros((2, *words.shape, 3 * HIDDEN), state.dtype)  # by what the word gives, and by what is kept of the state
+        by_input = np.empty((3, *words.shape, HIDDEN), state.dtype)  # by what the word gives to either gate and the new state
+        by_kept = np.empty((*words.shape, HIDDEN), state.dtype)  # by what the new state keeps of the old one
+        back_from = self.weights["state"].transpose(0, 2, 1).copy()
         later = np.zeros_like(state)  # by the state after the word
         for at in range(len(words) - 1, -1, -1):
             _, reset, update, new, kept = after[at]
-            by_new = later * (1 - update) * (1 - new * new)
-            by_gates = np.concatenate([by_new * kept * reset * (1 - reset), later * (before[at] - new) * update * (1 - update)], 1)
-            by_kept = np.concatenate([by_gates, by_new * reset], 1)
-            by_step[0, at], by_step[1, at] = np.concatenate([by_gates, by_new], 1), by_kept
-            later = later * update + by_kept @ self.weights["state"].T + slope[at]
+            passed = later * update
+            by_reset, by_update, by_new = by_input[:, at]
+            np.subtract(later, passed, by_new)
+            np.subtract(before[at], new, by_update)
+            by_update *= passed
+            by_update *= 1 - update
+            by_new *= 1 - new * new
+            np.multiply(by_new, reset, by_kept[at])
+            np.multiply(by_kept[at], kept, by_reset)
+            by_reset *= 1 - reset
+            later = passed
+            later += by_reset @ back_from[0]
+            later += by_update @ back_from[1]
+            later += by_kept[at] @ back_from[2]
+            later += slope[at]
             later[starts[at]] = 0
-        by_input, by_state = by_step.reshape(2, -1, 3 * HIDDEN)
-        back["input"], back["state"] = np.zeros_like(self.weights["input"]), np.concatenate(before).T @ by_state
+        old = np.concatenate(before).T
+        back["state"] = np.stack([old @ by.reshape(-1, HIDDEN) for by in (*by_input[:2], by_kept)])
+        back["input"] = np.zeros_like(self.weights["input"])
         read = np.maximum(words, 0).ravel()
-        order = np.argsort(read, kind="stable")
+        order = np.argsort(read.astype(np.uint16), kind="stable")
         first = np.flatnonzero(np.r_[True, np.diff(read[order]) > 0])
-        back["input"][read[order][first]] = np.add.reduceat(by_input[order], first)
+        for own, by in zip(back["input"], by_input):
+            own[read[order][first]] = np.add.reduceat(np.take(by.reshape(-1, HIDDEN), order, 0), first)
         return back, state
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -160,6 +189,24 @@ class Network:
         return sums
 
 
+def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of the output ``taken`` after each state; its slope by each output's score, and a factor for each row of that."""
+    rows = np.arange(len(taken))
+    for by_row in (False, True):
+        odds = states @ weights
+        odds += bias
+        # One shift for all rows is quicker; it fails only where a row lies far below the others.
+        odds -= odds.max(1, keepdims=True) if by_row else odds.max()
+        logs = odds[rows, taken]
+        np.exp(odds, odds)
+        total = odds @ np.ones(odds.shape[1], odds.dtype)
+        if total.min() > 1e-25:
+            break
+    logs -= np.log(total)
+    odds[rows, taken] -= total
+    return logs, odds, -1 / total
+
+
 def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay texts end to end in lanes of about the same length: words (-1: none), starts of texts, and text numbers."""
     sizes = [len(t) for t in texts]

@@ -1,5 +1,7 @@
 """The network's slopes against differences, and scores of whole texts against one word at a time."""
 
+import tracemalloc
+
 import numpy as np
 
 from incident_lakehouse.llm import recurrent
@@ -66,3 +68,24 @@ def test_training_learns_a_sequence():
     for _ in range(10):
         net.train([text] * 8, 0.02)
     assert net.score([text])[0] > before / 4
+
+
+def test_a_state_far_below_the_others_has_its_own_probabilities():
+    net = network()
+    states = np.random.default_rng(4).normal(size=(2, HIDDEN)) * [[1], [200]]
+    together = net.output(states, np.array([2, 8]))[0]
+    apart = [net.output(states[i: i + 1], np.array([word]))[0][0] for i, word in enumerate((2, 8))]
+    np.testing.assert_allclose(together, apart)
+
+
+def test_outputs_are_worked_out_in_place():
+    """Most of the time goes into moving the scores of all outputs, so they are held once."""
+    net = Network.new(np.ones(500), np.array([1, 2]))
+    states, words = np.zeros((4000, HIDDEN), np.float32), np.arange(4000) % 500
+    tracemalloc.start()
+    try:
+        net.output(states, words, {})
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 4000 * 500 * 4
