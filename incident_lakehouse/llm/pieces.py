@@ -27,6 +27,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from ahocorasick import Automaton
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,7 @@ PLAIN_WORD = re.compile(rf" *[{LETTERS}]++(?=[ {MARKS}])| *[^ ]+| +")
 CHARS_AT_ONCE = 1 << 20
 WORDS_KEPT = 1 << 18
 PAIRS_KEPT = 1 << 18
+PIECES, TEXT = T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())
 
 
 class Pieces:
@@ -281,57 +283,66 @@ def _blocks(texts: pa.Array) -> Iterator[list[str | None]]:
     yield block
 
 
+def _sent(df: DataFrame, model_file: str) -> Broadcast[bytes]:
+    """A model file for all tasks.  It is read on the driver; its size is that of a vocabulary, whatever the data."""
+    with open(model_file, "rb") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def _encoded(rows: Iterator[pa.RecordBatch], model: Broadcast[bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches with ``pieces`` in the place of their last column, the texts."""
+    known = _words(model.value)
+    for batch in rows:
+        at = 0
+        for block in _blocks(batch.column(batch.num_columns - 1)):
+            ids, counts = known.encode(block)
+            ends = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in block] + [False]))
+            part = batch.slice(at, len(block))
+            at += len(block)
+            yield pa.record_batch([*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))], [*batch.schema.names[:-1], "pieces"])
+
+
+def _decoded(rows: Iterator[pa.RecordBatch], model: Broadcast[bytes], of: int) -> Iterator[pa.RecordBatch]:
+    """Batches with ``text`` put after their columns, decoded from column ``of``."""
+    known = _pieces(model.value)
+    for batch in rows:
+        texts = [None if ids is None else known.decode(ids) for ids in (x.values.tolist() if x.is_valid else None for x in batch.column(of))]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
 def encode(texts: DataFrame, model_file: str) -> DataFrame:
     """Put ``pieces`` (array of ids) in the place of a table's column ``text``.
 
-    A null text gives null, an empty one an empty array.  ``model_file`` is read
-    on the driver; its size is that of a vocabulary, whatever the data.
+    A null text gives null, an empty one an empty array.
     """
-    with open(model_file, "rb") as file:
-        model = texts.sparkSession.sparkContext.broadcast(file.read())
+    model = _sent(texts, model_file)
     others = [c for c in texts.columns if c not in ("text", "pieces")]
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _words(model.value)
-        for batch in rows:
-            at = 0
-            for block in _blocks(batch.column(len(others))):
-                ids, counts = known.encode(block)
-                ends = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in block] + [False]))
-                part = batch.slice(at, len(block))
-                at += len(block)
-                yield pa.record_batch([*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))], [*others, "pieces"])
-
-    schema = T.StructType([*texts.select(*others).schema, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
-    return texts.select(*others, F.col("text").cast("string")).mapInArrow(batches, schema)
+    schema = T.StructType([*texts.select(*others).schema, PIECES])
+    return texts.select(*others, F.col("text").cast("string")).mapInArrow(lambda rows: _encoded(rows, model), schema)
 
 
 def decode(pieces: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, decoded from ``pieces`` (null: null), to a table."""
-    with open(model_file, "rb") as file:
-        model = pieces.sparkSession.sparkContext.broadcast(file.read())
+    model = _sent(pieces, model_file)
     others = [c for c in pieces.columns if c != "text"]
     of = others.index("pieces")
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _pieces(model.value)
-        for batch in rows:
-            texts = [None if ids is None else known.decode(ids) for ids in (x.values.tolist() if x.is_valid else None for x in batch.column(of))]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*others, "text"])
-
-    schema = T.StructType([*pieces.select(*others).schema, T.StructField("text", T.StringType())])
-    return pieces.select(*others).mapInArrow(batches, schema)
+    schema = T.StructType([*pieces.select(*others).schema, TEXT])
+    return pieces.select(*others).mapInArrow(lambda rows: _decoded(rows, model, of), schema)
 
 
 def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Ids and decoded text of every document: ``doc_id``, ``n_pieces``, ``pieces``, ``text``.
 
+    Each task encodes and decodes in one Python worker.  Two steps would take two
+    workers a task, and each would keep a vocabulary and its encoded words.
     ``model_file`` defaults to the byte-pair model in the folder that the
     environment variable TOKENIZER_DIR names.
     """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = encode(docs.select("doc_id", "text"), model_file)
-    return decode(pieces, model_file).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "text")
+    model = _sent(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    schema = T.StructType([texts.schema["doc_id"], PIECES, TEXT])
+    both = texts.mapInArrow(lambda rows: _decoded(_encoded(rows, model), model, 1), schema)
+    return both.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "text")
 
 
 def pieces_query(spark: SparkSession, root: str) -> DataFrame:

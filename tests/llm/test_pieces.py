@@ -65,3 +65,12 @@ def test_every_text_comes_back(spark, model_file):
     assert [(r.doc_id, r.text) for r in got] == [(i % 40, t) for i, t in enumerate(texts)]
     assert all((r.pieces is None) == (t is None) for r, t in zip(got, texts))
     assert pieces.round_trip(docs.limit(0), model_file).count() == 0
+
+
+def test_one_worker_a_task_encodes_and_decodes(spark, model_file):
+    """A second one would hold a vocabulary and its encoded words once more."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "doc_id long, text string")
+    both = pieces.round_trip(docs, model_file)
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = pieces.decode(pieces.encode(docs, model_file), model_file)
+    assert apart.collect() == both.select(apart.columns).collect()
