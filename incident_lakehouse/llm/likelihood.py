@@ -136,7 +136,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train(docs: DataFrame, vocab: Vocabulary, most: int = STARTING_DOCUMENTS) -> Network:
-    """Fit a network to all texts.
+    """Fit a network to all texts of ``docs``."""
+    return fit(read(docs, vocab), vocab, most)
+
+
+def fit(texts: DataFrame, vocab: Vocabulary, most: int = STARTING_DOCUMENTS) -> Network:
+    """Fit a network to all of the texts that ``read`` returned.
 
     A fit to about ``most`` of them, chosen by a hash of their id and text, is the
     start.  From there tasks go on, each with an even share of all texts, and the
@@ -148,13 +153,11 @@ def train(docs: DataFrame, vocab: Vocabulary, most: int = STARTING_DOCUMENTS) ->
     ends = np.unique(np.searchsorted(shares, np.linspace(0, 1, HEAD_CLASSES + 1)[1:-1]) + 1)
     network = Network.new(np.r_[head, vocab.rest[:, 0]], np.unique(np.r_[ends[ends < len(head)], len(head)]))
     total = vocab.counts[vocab.place[END]] if END in vocab.place else 0
-    sample = docs.where(some_of(F.xxhash64("doc_id", "text"), most, total)).select(F.col("text").cast("binary")).toArrow()
-    texts = [vocab.numbered(*vocab.read(t.as_py())) for t in sample.column(0)]
-    if texts:
-        network.train(texts)
-    sent = docs.sparkSession.sparkContext.broadcast((vocab, network))
-    numbered = docs.select(F.col("text").cast("binary")).mapInArrow(_numbered(sent), "numbers binary")
-    dealt = numbered.repartition(-(-vocab.tokens // TOKENS_A_FIT) or 1)
+    sample = texts.where(some_of(F.col("key"), most, total)).select("numbers").toArrow()
+    if len(sample):
+        network.train([_unpacked(numbers) for numbers in sample.column(0)])
+    sent = texts.sparkSession.sparkContext.broadcast(network)
+    dealt = texts.select("numbers").repartition(-(-vocab.tokens // TOKENS_A_FIT) or 1)
     # Fits are stored, so that none is made twice.
     fitted = materialize(dealt.mapInArrow(_fitted(sent), "tokens long, weights array<float>"), "fitted_weights")
     each = fitted.select("tokens", F.posexplode("weights").alias("at", "weight"))
@@ -162,26 +165,20 @@ def train(docs: DataFrame, vocab: Vocabulary, most: int = STARTING_DOCUMENTS) ->
     return network.filled(mean.column("weight").to_numpy()[np.argsort(mean.column("at").to_numpy())]) if len(mean) else network
 
 
-def _numbered(sent):
-    """The network's numbers of each text's words, two bytes each."""
-
-    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, _ = sent.value
-        for batch in rows:
-            yield pa.record_batch([pa.array([vocab.numbered(*vocab.read(t.as_py())).astype(np.uint16).tobytes() for t in batch.column(0)], pa.binary())], ["numbers"])
-
-    return number
+def _unpacked(numbers: pa.Scalar) -> np.ndarray:
+    """The network's numbers of a text's words, which are stored in two bytes each."""
+    return np.frombuffer(numbers.as_py(), np.uint16).astype(np.int32)
 
 
 def _fitted(sent):
     """The weights after a task's texts, and the number of their tokens."""
 
     def fit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, start = sent.value
+        start = sent.value
         network, texts, held, tokens = start.filled(start.flat()), [], 0, 0
         for batch in rows:
             for numbers in batch.column(0):
-                texts.append(np.frombuffer(numbers.as_py(), np.uint16).astype(np.int32))
+                texts.append(_unpacked(numbers))
                 held += len(texts[-1])
                 if held >= 2 * TOKENS_A_FIT:  # more than an even share: long texts
                     network.train(texts)
@@ -195,41 +192,65 @@ def _fitted(sent):
 
 
 RARE = T.ArrayType(T.StructType().add("word", "binary").add("n", "long"))
-SCORED = T.StructType().add("row", "long").add("doc_id", "long").add("n_tokens", "long").add("known", "long").add("base", "double").add("model", "double").add("rare", RARE)
+SCORED = T.StructType().add("row", "long").add("doc_id", "long").add("n_tokens", "long").add("known", "long").add("base", "double").add("model", "double")
+READ = T.StructType([*SCORED, *T.StructType().add("rare", RARE).add("numbers", "binary").add("key", "long").add("learning", "boolean")])
 
 
-def _scored(sent):
-    """Sums over the known words of each text, its log10 probability up to the words of its spelling classes, and its other words."""
+def read(docs: DataFrame, vocab: Vocabulary, learn_from: Column | None = None) -> DataFrame:
+    """What counts alone tell of each text, and the network's numbers of its words.
 
-    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, network = sent.value
-        for whole in rows:
-            at, texts, out = 0, [], []
-            for row, doc_id, text in zip(*(whole.column(i) for i in range(3))):
+    ``known``, ``base`` and ``model`` are sums over its known words, ``rare`` has
+    its other words.  ``key`` is a hash of id and text, ``learning`` tells where
+    ``learn_from`` holds.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(vocab)
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = sent.value
+        for batch in rows:
+            start, held, sums, rare, numbers = 0, 0, [], [], []
+            for end, text in enumerate(batch.column(4), 1):
                 places, found = vocab.read(text.as_py())
                 there = places[places >= 0]
-                rare = Counter(found[i] for i in np.flatnonzero(places < 0).tolist())
-                texts.append(vocab.numbered(places, found))
-                out.append((row.as_py(), doc_id.as_py(), len(found), len(there), float(vocab.base[there].sum()), float(vocab.within[there].sum()), rare))
-                at += len(found)
-                if at >= TOKENS_AT_ONCE:
-                    yield _finished(out, network.score(texts))
-                    at, texts, out = 0, [], []
-            if out:
-                yield _finished(out, network.score(texts))
+                rare.append(Counter(found[i] for i in np.flatnonzero(places < 0).tolist()))
+                numbers.append(vocab.numbered(places, found).astype(np.uint16).tobytes())
+                sums.append((len(found), len(there), float(vocab.base[there].sum()), float(vocab.within[there].sum())))
+                held += len(found)
+                if held >= TOKENS_AT_ONCE or end == len(batch):
+                    row, doc_id, key, learning = batch.slice(start, len(sums)).columns[:4]
+                    columns = [pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+                    yield pa.record_batch([row, doc_id, *columns, _lists(rare), pa.array(numbers, pa.binary()), key, learning], READ.names)
+                    start, held, sums, rare, numbers = end, 0, [], [], []
+
+    learning = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"),
+        learning.alias("learning"), F.col("text").cast("binary")).mapInArrow(batches, READ)
+
+
+def _lists(rare: list[Counter[bytes]]) -> pa.Array:
+    """Words and their counts, a list for each text."""
+    found = pa.StructArray.from_arrays([
+        pa.array([w for words_ in rare for w in words_], pa.binary()), pa.array([n for words_ in rare for n in words_.values()], pa.int64())], ["word", "n"])
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), found)
 
-    return score
 
+def _scored(sent):
+    """``model`` becomes the log10 probability of a text up to the words of its spelling classes; the last column has its numbers."""
 
-def _finished(out: list[tuple], logs: np.ndarray) -> pa.RecordBatch:
-    """The rows of some texts, with the network's log probabilities added."""
-    *columns, rare = zip(*out)
-    columns[5] = np.array(columns[5]) + logs / np.log(10)
-    found = pa.StructArray.from_arrays([
-        pa.array([w for words_ in rare for w in words_], pa.binary()), pa.array([n for words_ in rare for n in words_.values()], pa.int64())], ["word", "n"])
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), found)
-    types = [pa.int64()] * 4 + [pa.float64()] * 2
-    return pa.record_batch([*(pa.array(c, t) for c, t in zip(columns, types)), lists], SCORED.names)
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in rows:
+            start, held, texts = 0, 0, []
+            for end, numbers in enumerate(whole.column(len(SCORED)), 1):
+                texts.append(_unpacked(numbers))
+                held += len(texts[-1])
+                if held >= TOKENS_AT_ONCE or end == len(whole):
+                    some = whole.slice(start, len(texts)).columns[:len(SCORED)]
+                    some[-1] = pa.array(some[-1].to_numpy() + sent.value.score(texts) / np.log(10))
+                    yield pa.record_batch(some, SCORED.names)
+                    start, held, texts = end, 0, []
+
+    return score
 
 
 def likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -240,15 +261,14 @@ def likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
     ``base_score`` (log10 probability by smoothed counts alone) and ``score``
     (by the model).  A null text is an empty one.
     """
-    learning = docs.where(learn_from)
-    counts = materialize(count_words(learning), "word_counts")
+    counts = materialize(count_words(docs.where(learn_from)), "word_counts")
     vocab = vocabulary(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((vocab, train(learning, vocab)))
-    # Row numbers are fixed by writing them.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    scored = materialize(rows.mapInArrow(_scored(sent), SCORED), "scored_texts")
+    # Texts are taken apart once, for learning and for scoring. Row numbers are fixed by writing them.
+    texts = materialize(read(docs, vocab, learn_from), "read_texts")
+    sent = docs.sparkSession.sparkContext.broadcast(fit(texts.where("learning"), vocab))
+    scored = materialize(texts.select(*SCORED.names, "numbers").mapInArrow(_scored(sent), SCORED), "scored_texts")
 
-    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.n")
+    rare = texts.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.n")
     share = F.coalesce(F.col("count"), F.lit(0)) + F.lit(SMOOTHING)
     sizes = F.array(*[F.lit(float(x)) for x in vocab.rest_totals])
     in_class = F.element_at(sizes, (F.crc32(F.substring("word", -2, 2)) % SPELLINGS + 1).cast("int"))

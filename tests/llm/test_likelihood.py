@@ -61,6 +61,18 @@ def test_all_texts_are_learned_from(spark):
     assert likelihood.train(docs, vocab, most=1).score(text)[0] > untrained / 4
 
 
+def test_texts_are_taken_apart_once(spark, monkeypatch):
+    """Learning and scoring share the numbers of the words, also where a batch is cut."""
+    monkeypatch.setattr(likelihood, "TOKENS_AT_ONCE", 7)
+    docs = spark.createDataFrame([(i, "red green " * (i % 5)) for i in range(40)], "doc_id long, text string").coalesce(1)
+    taken, read = [], likelihood.read
+    monkeypatch.setattr(likelihood, "read", lambda *given: taken.append(given) or read(*given))
+    got = likelihood.likelihood(docs, F.col("doc_id") > 9).collect()
+    assert len(taken) == 1
+    assert sorted((r.doc_id, r.n_tokens) for r in got) == [(i, 2 * (i % 5) + 1) for i in range(40)]
+    assert len({(r.n_tokens, round(r.score, 4)) for r in got}) == 5
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, mid_root):
     got = likelihood.likelihood_query(spark, mid_root)
     held = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
