@@ -14,13 +14,13 @@ looked up in the stored counts by a join; being rare, none is a hot key.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +38,7 @@ SPELLINGS = 64
 STARTING_DOCUMENTS = 4000
 TOKENS_A_FIT = 1 << 21
 TOKENS_AT_ONCE = 1 << 21
+BYTES_A_TOKEN = 4
 
 
 def spelling(word: bytes) -> int:
@@ -92,34 +93,72 @@ class Vocabulary:
     def read(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
         """Places of a text's words, with its end, among the known ones (-1: unknown), and the words themselves."""
         found = [*words(text), END]
-        return np.fromiter(map(self.place.get, found, [-1] * len(found)), np.int32, len(found)), found
+        return self.places(found), found
+
+    def places(self, found: list[bytes]) -> np.ndarray:
+        """Places of words among the known ones (-1: unknown)."""
+        return np.fromiter(map(self.place.get, found, [-1] * len(found)), np.int32, len(found))
 
     def numbered(self, places: np.ndarray, found: list[bytes]) -> np.ndarray:
-        """The network's numbers of a text's words."""
+        """The network's numbers of words."""
         unknown = np.flatnonzero(places < 0)
         numbers = self.numbers[places] if len(self.known) else np.zeros(len(places), np.int32)
         numbers[unknown] = [min(len(self.known), HEAD_WORDS) + spelling(found[i]) for i in unknown.tolist()]
         return numbers
 
 
+def taken_apart(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Some texts at a time: how many tokens each has, the tokens as places in a list of distinct words, and that list.
+
+    The words are those of ``words``; each text, also a null one, has END after them.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        # At least one text, and further ones up to a size.
+        end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + BYTES_A_TOKEN * TOKENS_AT_ONCE, "right")))
+        some = pc.fill_null(texts.slice(start, end - start), b"")
+        # These two know ASCII only and look at single bytes, so the text needn't be valid UTF-8.
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(some.view(pa.string())))
+        found, ends = parts.flatten().view(pa.binary()), np.cumsum(pc.list_value_length(parts).to_numpy())
+        coded = found.dictionary_encode()
+        distinct, places = coded.dictionary, coded.indices.to_numpy()
+        real = np.append(pc.binary_length(distinct).to_numpy() > 0, True)  # white space at either end of a text leaves an empty word
+        places = np.insert(places, ends, len(distinct))
+        of = np.repeat(np.arange(len(some)), np.diff(ends, prepend=0) + 1)
+        there = real[places]
+        yield np.bincount(of[there], minlength=len(some)), (np.cumsum(real) - 1)[places[there]], pa.concat_arrays([distinct.filter(pa.array(real[:-1])), pa.array([END], pa.binary())])
+        start = end
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts; each text adds one END.  Tasks add up their own words first."""
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: Counter[bytes] = Counter()
+        own, held = [], 0
         for batch in rows:
-            own[END] += len(batch)
-            for text in batch.column(0):
-                own.update(words(text.as_py()))
-                if len(own) > TOKENS_AT_ONCE // 2:
-                    yield pa.record_batch([pa.array(own.keys(), pa.binary()), pa.array(own.values(), pa.int64())], ["word", "count"])
-                    own.clear()
-        yield pa.record_batch([pa.array(own.keys(), pa.binary()), pa.array(own.values(), pa.int64())], ["word", "count"])
+            for _, places, distinct in taken_apart(batch.column(0)):
+                own.append(pa.record_batch([distinct, pa.array(np.bincount(places, minlength=len(distinct)), pa.int64())], ["word", "count"]))
+                held += len(distinct)
+                if held > TOKENS_AT_ONCE:
+                    own = _added(own)
+                    held = sum(map(len, own))
+                    if held > TOKENS_AT_ONCE // 2:
+                        yield from own
+                        own, held = [], 0
+        yield from _added(own)
 
     partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _added(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One count for each word."""
+    if len(counts) < 2:
+        return counts
+    return pa.Table.from_batches(counts).group_by("word").aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Read the frequent words and the totals of a stored word count."""
     by_class = (F.crc32(F.substring("word", -2, 2)) % SPELLINGS).cast("int")
@@ -208,19 +247,20 @@ def read(docs: DataFrame, vocab: Vocabulary, learn_from: Column | None = None) -
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = sent.value
         for batch in rows:
-            start, held, sums, rare, numbers = 0, 0, [], [], []
-            for end, text in enumerate(batch.column(4), 1):
-                places, found = vocab.read(text.as_py())
-                there = places[places >= 0]
-                rare.append(Counter(found[i] for i in np.flatnonzero(places < 0).tolist()))
-                numbers.append(vocab.numbered(places, found).astype(np.uint16).tobytes())
-                sums.append((len(found), len(there), float(vocab.base[there].sum()), float(vocab.within[there].sum())))
-                held += len(found)
-                if held >= TOKENS_AT_ONCE or end == len(batch):
-                    row, doc_id, key, learning = batch.slice(start, len(sums)).columns[:4]
-                    columns = [pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-                    yield pa.record_batch([row, doc_id, *columns, _lists(rare), pa.array(numbers, pa.binary()), key, learning], READ.names)
-                    start, held, sums, rare, numbers = end, 0, [], [], []
+            start = 0
+            for sizes, tokens, distinct in taken_apart(batch.column(4)):
+                found = distinct.to_pylist()
+                places = vocab.places(found)
+                known, numbers = places >= 0, vocab.numbered(places, found).astype(np.uint16)[tokens]
+                base, within = (np.where(known, x[places], 0) if len(x) else np.zeros(len(places)) for x in (vocab.base, vocab.within))
+                of, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+                sums = [np.bincount(of, x[tokens], len(sizes)) for x in (known, base, within)]
+                row, doc_id, key, learning = batch.slice(start, len(sizes)).columns[:4]
+                unknown = ~known[tokens]
+                yield pa.record_batch([
+                    row, doc_id, pa.array(sizes, pa.int64()), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]),
+                    _lists(of[unknown], tokens[unknown], distinct, len(sizes)), _binary(numbers, ends), key, learning], READ.names)
+                start += len(sizes)
 
     learning = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     return docs.select(
@@ -228,11 +268,18 @@ def read(docs: DataFrame, vocab: Vocabulary, learn_from: Column | None = None) -
         learning.alias("learning"), F.col("text").cast("binary")).mapInArrow(batches, READ)
 
 
-def _lists(rare: list[Counter[bytes]]) -> pa.Array:
-    """Words and their counts, a list for each text."""
-    found = pa.StructArray.from_arrays([
-        pa.array([w for words_ in rare for w in words_], pa.binary()), pa.array([n for words_ in rare for n in words_.values()], pa.int64())], ["word", "n"])
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rare)]).astype(np.int32), found)
+def _lists(of: np.ndarray, tokens: np.ndarray, distinct: pa.Array, count: int) -> pa.Array:
+    """Words and how often they occur, a list for each of ``count`` texts."""
+    pairs, times = np.unique(of * len(distinct) + tokens, return_counts=True)
+    texts, places = np.divmod(pairs, len(distinct))
+    found = pa.StructArray.from_arrays([distinct.take(pa.array(places)), pa.array(times, pa.int64())], ["word", "n"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(count + 1)).astype(np.int32), found)
+
+
+def _binary(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the numbers of each text."""
+    bounds = np.r_[0, ends * numbers.itemsize].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(numbers)])
 
 
 def _scored(sent):

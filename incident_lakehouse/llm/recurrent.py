@@ -6,7 +6,8 @@ is the probability of the next word's class times that of the word in its class.
 For a spelling class the second factor is not the network's business.
 
 Weights and slopes of the two gates and the new state lie one after the other, and
-large arrays are changed in place: most of the time goes into moving memory.
+large arrays are changed in place, some rows at a time, so that they stay in the
+processor's cache: most of the time goes into moving memory.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ TRAINING_LANES = 64, 256
 STEPS = 200
 MOST_LANES = 512
 OUTPUTS_AT_ONCE = 1 << 14
+ROWS_AT_ONCE = 1 << 10
+LOG2_E = float(np.log2(np.e))  # powers of two are quicker than those of e
 
 
 @dataclass
@@ -59,7 +62,7 @@ class Network:
         given, kept = np.take(self.weights["input"], words, 1), state @ self.weights["state"]
         gates = given[:2]
         gates += kept[:2]
-        np.exp(np.negative(gates, gates), gates)
+        np.exp2(np.multiply(gates, -LOG2_E, gates), gates)
         gates += 1
         reset, update = np.reciprocal(gates, gates)
         new = given[2]
@@ -78,27 +81,37 @@ class Network:
         """Log probability of each word after its state; with ``back``, also the slope of their sum by state."""
         w, of = self.weights, self.classes_of(words)
         order = np.argsort(of.astype(np.uint16), kind="stable")  # words of one class side by side
-        states, words, of = np.take(states, order, 0), words[order], of[order]
-        logs, odds, scale = _softmax(states, w["classes"], w["class_bias"], of)
+        words, of = words[order], of[order]
+        # Each state gets a one at its end, which the bias is the weight of.
+        with_one = np.ones((len(order), HIDDEN + 1), states.dtype)
+        with_one[:, :-1] = np.take(states, order, 0)
+        by_class, by_word = np.vstack([w["classes"], w["class_bias"]]) * LOG2_E, np.c_[w["words"], w["word_bias"]] * LOG2_E
+        logs = np.empty(len(order), states.dtype)
         if back is not None:
-            by_state, back["classes"], back["class_bias"] = odds @ w["classes"].T * scale[:, None], (states * scale[:, None]).T @ odds, scale @ odds
-            back["words"], back["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
+            by_state, slopes, word_slopes = np.empty((len(order), HIDDEN), states.dtype), np.zeros_like(by_class), np.zeros_like(by_word)
+        for at in range(0, len(order), ROWS_AT_ONCE):
+            some = slice(at, at + ROWS_AT_ONCE)
+            logs[some], odds, scale = _softmax(with_one[some], by_class, of[some], back is not None)
+            if back is not None:
+                np.multiply(odds @ w["classes"].T, scale, by_state[some])
+                slopes += (with_one[some] * scale).T @ odds
         bounds = np.searchsorted(of, np.arange(len(self.ends) + 1)).tolist()
         ends = self.ends.tolist()
         for k, (low, high) in enumerate(zip([0, *ends], ends)):
             some = slice(bounds[k], bounds[k + 1])
             if high - low < 2 or some.start == some.stop:
                 continue
-            more, odds, scale = _softmax(states[some], w["words"][low:high].T, w["word_bias"][low:high], words[some] - low)
+            more, odds, scale = _softmax(with_one[some], by_word[low:high].T, words[some] - low, back is not None)
             logs[some] += more
             if back is not None:
-                by_state[some] += odds @ w["words"][low:high] * scale[:, None]
-                back["words"][low:high], back["word_bias"][low:high] = odds.T @ (states[some] * scale[:, None]), scale @ odds
+                by_state[some] += odds @ w["words"][low:high] * scale
+                word_slopes[low:high] = odds.T @ (with_one[some] * scale)
         placed, slope = np.empty_like(logs), None
-        placed[order] = logs
+        placed[order] = logs / LOG2_E
         if back is not None:
             slope = np.empty_like(by_state)
             slope[order] = by_state
+            back |= {"classes": slopes[:-1], "class_bias": slopes[-1], "words": word_slopes[:, :-1], "word_bias": word_slopes[:, -1]}
         return placed, slope
 
     def train(self, texts: list[np.ndarray], rate: float = 0.004) -> None:
@@ -131,7 +144,8 @@ class Network:
         """Slope of the log probability of a window by each weight, and the state after the window."""
         before, after = [], []
         for word, start in zip(words, starts):
-            state = np.where(start[:, None], np.float32(0), state)
+            if start.any():
+                state = np.where(start[:, None], np.float32(0), state)
             before.append(state)
             after.append(self.step(np.maximum(word, 0), state))
             state = after[-1][0]
@@ -141,6 +155,7 @@ class Network:
         slope[there] = by_state
         by_input = np.empty((3, *words.shape, HIDDEN), state.dtype)  # by what the word gives to either gate and the new state
         by_kept = np.empty((*words.shape, HIDDEN), state.dtype)  # by what the new state keeps of the old one
+        by_old = np.zeros_like(self.weights["state"])
         back_from = self.weights["state"].transpose(0, 2, 1).copy()
         later = np.zeros_like(state)  # by the state after the word
         for at in range(len(words) - 1, -1, -1):
@@ -161,14 +176,17 @@ class Network:
             later += by_kept[at] @ back_from[2]
             later += slope[at]
             later[starts[at]] = 0
-        old = np.concatenate(before).T
-        back["state"] = np.stack([old @ by.reshape(-1, HIDDEN) for by in (*by_input[:2], by_kept)])
+            old = before[at].T
+            for own, by in zip(by_old, (by_reset, by_update, by_kept[at])):
+                own += old @ by
+        back["state"] = by_old
         back["input"] = np.zeros_like(self.weights["input"])
         read = np.maximum(words, 0).ravel()
         order = np.argsort(read.astype(np.uint16), kind="stable")
         first = np.flatnonzero(np.r_[True, np.diff(read[order]) > 0])
+        pairs = np.result_type(state.dtype, np.complex64)  # two numbers are added at once, which is quicker
         for own, by in zip(back["input"], by_input):
-            own[read[order][first]] = np.add.reduceat(np.take(by.reshape(-1, HIDDEN), order, 0), first)
+            own[read[order][first]] = np.add.reduceat(np.take(by.reshape(-1, HIDDEN), order, 0).view(pairs), first).view(state.dtype)
         return back, state
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -189,22 +207,24 @@ class Network:
         return sums
 
 
-def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log probability of the output ``taken`` after each state; its slope by each output's score, and a factor for each row of that."""
-    rows = np.arange(len(taken))
+def _softmax(states: np.ndarray, weights: np.ndarray, taken: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Binary log probability of the output ``taken`` after each state; with ``slopes``, its slope by each output's score, and a factor for each row of that."""
+    at = np.arange(len(taken)) * weights.shape[1] + taken
     for by_row in (False, True):
         odds = states @ weights
-        odds += bias
-        # One shift for all rows is quicker; it fails only where a row lies far below the others.
-        odds -= odds.max(1, keepdims=True) if by_row else odds.max()
-        logs = odds[rows, taken]
-        np.exp(odds, odds)
-        total = odds @ np.ones(odds.shape[1], odds.dtype)
-        if total.min() > 1e-25:
+        if by_row:  # only where the scores of a row are too large or too small to be taken as they are
+            odds -= odds.max(1, keepdims=True)
+        logs = np.take(odds, at)
+        with np.errstate(over="ignore"):
+            np.exp2(odds, odds)
+            total = odds @ np.ones(odds.shape[1], odds.dtype)
+        if 1e-25 < total.min() and total.max() < 1e25:
             break
-    logs -= np.log(total)
-    odds[rows, taken] -= total
-    return logs, odds, -1 / total
+    logs -= np.log2(total)
+    if not slopes:
+        return logs, None, None
+    odds.reshape(-1)[at] -= total
+    return logs, odds, (-1 / total)[:, None]
 
 
 def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

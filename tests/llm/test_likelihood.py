@@ -4,6 +4,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,19 @@ def test_texts_are_taken_apart_once(spark, monkeypatch):
     assert len({(r.n_tokens, round(r.score, 4)) for r in got}) == 5
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 21])
+def test_texts_are_taken_apart_by_columns(monkeypatch, at_once):
+    """The words are those of one text at a time, whatever the bytes and however many texts are taken together."""
+    monkeypatch.setattr(likelihood, "TOKENS_AT_ONCE", at_once)
+    # Made up for the test, with bytes that are not UTF-8.
+    texts = [b" a\x0bB\x1cc\xc2\xa0d  e\x00f\x85 \n", b"", None, b"\xc3\x89A \xff\xfe\xe2\x80\x83x\x1f y", b"  ", b"a a a"]
+    got = []
+    for sizes, places, distinct in likelihood.taken_apart(pa.array(texts, pa.binary())):
+        found = np.array(distinct.to_pylist(), object)[places]
+        got += [part.tolist() for part in np.split(found, np.cumsum(sizes)[:-1])]
+    assert got == [[*words(text), likelihood.END] for text in texts]
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, mid_root):
     got = likelihood.likelihood_query(spark, mid_root)
     held = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()

@@ -89,3 +89,16 @@ def test_outputs_are_worked_out_in_place():
     finally:
         tracemalloc.stop()
     assert peak < 2 * 4000 * 500 * 4
+
+
+def test_outputs_of_many_states_are_never_held_together():
+    """Scores of all outputs are worked out for some states at a time, which is quicker than moving them in and out of memory."""
+    net = Network.new(np.ones(500), np.array([1, 2]))
+    states, words = np.zeros((8000, HIDDEN), np.float32), np.arange(8000) % 500
+    tracemalloc.start()
+    try:
+        net.output(states, words, {})
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8000 * 500 * 4 / 2
